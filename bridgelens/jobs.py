@@ -161,3 +161,392 @@ def enrichment_amount_audit(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.enrichment import enrichment_amount_audit as build
 
     return build(Models(spark, base).enriched)
+
+
+# -------------------------------------------------------------------- flows
+
+
+def net_flow_hours(spark: SparkSession, base: str, hours: int) -> DataFrame:
+    from bridgelens.plans.flows import net_flow_table
+
+    return net_flow_table(Models(spark, base).edges, hours)
+
+
+def net_flow_1h(spark: SparkSession, base: str) -> DataFrame:
+    return net_flow_hours(spark, base, 1)
+
+
+def net_flow_3h(spark: SparkSession, base: str) -> DataFrame:
+    return net_flow_hours(spark, base, 3)
+
+
+def net_flow_6h(spark: SparkSession, base: str) -> DataFrame:
+    return net_flow_hours(spark, base, 6)
+
+
+def net_flow_12h(spark: SparkSession, base: str) -> DataFrame:
+    return net_flow_hours(spark, base, 12)
+
+
+def net_flow_24h(spark: SparkSession, base: str) -> DataFrame:
+    return net_flow_hours(spark, base, 24)
+
+
+def daily_netting(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.flows import daily_netting as build
+
+    return build(Models(spark, base).edges)
+
+
+def daily_netting_by_asset(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.flows import daily_netting as build
+
+    return build(Models(spark, base).edges, by=["asset"])
+
+
+def netting_medians(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.flows import netting_medians as build
+
+    return build(Models(spark, base).edges)
+
+
+def netting_summary_90d(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    from bridgelens.plans.flows import netting_summary
+
+    return netting_summary(Models(spark, base).edges, as_of, 90)
+
+
+def netting_grid(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    from bridgelens.plans.flows import netting_grid as build
+
+    return build(Models(spark, base).edges, as_of)
+
+
+# ------------------------------------------------------------------ pricing
+
+
+def price_groups(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.pricing import price_groups as build
+
+    return build(Tables(spark, base).token_symbols)
+
+
+def hourly_prices(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.pricing import hourly_prices as build
+
+    t = Tables(spark, base)
+    return build(t.price_ticks, t.assets, t.token_symbols)
+
+
+def latest_prices(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.pricing import latest_prices as build
+
+    return build(Tables(spark, base).price_ticks)
+
+
+# ------------------------------------------------------------------ bridges
+
+
+def bridge_net_flow_hourly(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from bridgelens.plans.bridges import bridge_net_flow, native_feed, other_feed
+    from bridgelens.plans.pricing import hourly_prices as prices
+
+    m = Models(spark, base)
+    t = m.tables
+    feeds = native_feed(m.current, t.assets, t.token_symbols, t.chain_registry).withColumn("bridge", F.lit("native"))
+    feeds = feeds.unionByName(other_feed(t.other_bridge_transfers, t.chain_registry).withColumn("bridge", F.lit("other")))
+    return bridge_net_flow(feeds, prices(t.price_ticks, t.assets, t.token_symbols))
+
+
+def ledger_net_flow(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.bridges import ledger_net_flow as build
+
+    return build(Tables(spark, base).bridge_ledger)
+
+
+def ledger_netting_means(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.bridges import ledger_net_flow as flows
+    from bridgelens.plans.bridges import ledger_netting_means as build
+
+    return build(flows(Tables(spark, base).bridge_ledger))
+
+
+# ---------------------------------------------------------------- liquidity
+
+
+def running_liquidity(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import running_liquidity as build
+
+    return build(Tables(spark, base).liquidity_events)
+
+
+def liquidity_ledger_daily(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import liquidity_ledger
+
+    return liquidity_ledger(Tables(spark, base).liquidity_events, "day")
+
+
+def liquidity_ledger_hourly(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import liquidity_ledger
+
+    return liquidity_ledger(Tables(spark, base).liquidity_events, "hour")
+
+
+def gap_filled_liquidity_daily(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import gap_filled_liquidity_daily as build
+
+    return build(Tables(spark, base).liquidity_events)
+
+
+def router_fee_accrual(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import router_fee_accrual as build
+
+    m = Models(spark, base)
+    return build(m.current, m.tables.assets)
+
+
+def lock_and_release(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import lock_and_release as build
+
+    m = Models(spark, base)
+    return build(m.current, m.tables.assets)
+
+
+def closing_balance_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import closing_balance_snapshots as build
+
+    return build(Tables(spark, base).balance_snapshots)
+
+
+def daily_tvl(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import daily_tvl as build
+    from bridgelens.plans.pricing import hourly_prices as prices
+
+    m = Models(spark, base)
+    t = m.tables
+    return build(t.liquidity_events, m.current, t.balance_snapshots, t.assets, t.token_symbols,
+                 prices(t.price_ticks, t.assets, t.token_symbols))
+
+
+def hourly_liquidity(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import hourly_liquidity as build
+    from bridgelens.plans.pricing import hourly_prices as prices
+
+    m = Models(spark, base)
+    t = m.tables
+    return build(t.liquidity_events, m.current, t.assets, t.token_symbols, prices(t.price_ticks, t.assets, t.token_symbols))
+
+
+def slow_path_volume(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import slow_path_volume as build
+    from bridgelens.plans.pricing import hourly_prices as prices
+
+    m = Models(spark, base)
+    t = m.tables
+    return build(m.current, t.assets, t.token_symbols, prices(t.price_ticks, t.assets, t.token_symbols))
+
+
+# ------------------------------------------------------------------ latency
+
+
+def latency_daily(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    from bridgelens.plans.latency import latency_daily as build
+
+    return build(Models(spark, base).enriched, as_of)
+
+
+def latency_labeled(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    from bridgelens.plans.latency import label_latency, latency_daily as build
+
+    m = Models(spark, base)
+    return label_latency(build(m.enriched, as_of), m.tables.chain_registry, m.token_dim)
+
+
+def latency_quantiles_approx(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    from bridgelens.plans.latency import latency_quantiles_approx as build
+
+    return build(Models(spark, base).enriched, as_of)
+
+
+# ------------------------------------------------------------------- volume
+
+
+def daily_volume(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.volume import daily_volume as build
+
+    return build(Models(spark, base).enriched)
+
+
+def hourly_volume(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.volume import hourly_volume as build
+
+    return build(Models(spark, base).enriched)
+
+
+def transfer_metrics_daily(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.volume import transfer_metrics_daily as build
+
+    return build(Models(spark, base).current)
+
+
+def unique_senders_approx(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.volume import unique_senders_approx as build
+
+    return build(Models(spark, base).current)
+
+
+# ------------------------------------------------------------------ routers
+
+
+def _balances_usd(t: Tables) -> DataFrame:
+    from bridgelens.plans.routers import router_balances_usd as build
+
+    return build(t.balance_snapshots, t.liquidity_events, t.assets, t.price_ticks)
+
+
+def router_balances_usd(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.sources.sinks import as_view
+
+    return as_view(_balances_usd(Tables(spark, base)), "router_balances_usd")
+
+
+def router_bids(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.routers import router_bids as build
+
+    return build(Tables(spark, base).router_status)
+
+
+def flatten_router_status(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.sources.monitoring import flatten_router_status as build
+
+    return build(Tables(spark, base).router_status)
+
+
+def router_activity(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from bridgelens.plans.routers import router_activity as build, router_bids as bids
+
+    m = Models(spark, base)
+    t = m.tables
+    return build(_balances_usd(t), bids(t.router_status), m.current, t.assets, as_of)
+
+
+def router_metrics(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    from bridgelens.plans.routers import router_metrics as build
+
+    m = Models(spark, base)
+    return build(m.enriched, _balances_usd(m.tables), m.tables.assets, as_of)
+
+
+def transfers_with_balances(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.routers import transfers_with_balances as build
+
+    m = Models(spark, base)
+    return build(m.enriched, _balances_usd(m.tables))
+
+
+def router_liquidity_totals(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.routers import router_liquidity_totals as build
+
+    return build(_balances_usd(Tables(spark, base)))
+
+
+# -------------------------------------------------------------------- pools
+
+
+def pool_tvl(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.pools import pool_tvl as build
+
+    t = Tables(spark, base)
+    return build(t.pools, t.assets, t.price_ticks)
+
+
+def pool_metrics(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    from bridgelens.plans.pools import pool_metrics as build, pool_tvl as tvl
+    from bridgelens.plans.routers import router_metrics as rm
+
+    m = Models(spark, base)
+    t = m.tables
+    return build(tvl(t.pools, t.assets, t.price_ticks), rm(m.enriched, _balances_usd(t), t.assets, as_of), as_of)
+
+
+# ------------------------------------------------------------ quotes, paths
+
+
+def quote_slippage(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.sources.monitoring import quote_slippage as build
+
+    return build(Tables(spark, base).quote_responses)
+
+
+def quote_probe_coverage(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.sources.monitoring import quote_probe_coverage as build
+
+    return build(Tables(spark, base).quote_responses)
+
+
+def pathway_coverage(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.quotes import pathway_coverage as build
+
+    m = Models(spark, base)
+    return build(m.tables.router_status, m.current)
+
+
+# ---------------------------------------------------------------- histories
+
+
+def slippage_history(spark: SparkSession, base: str) -> DataFrame:
+    """Run the history append over the landed replies into a fresh history and read it back."""
+    from bridgelens.sources.history import append_quotes, read_history
+
+    path = run_folder(spark, "slippage_history") + "/history"
+    append_quotes(Tables(spark, base).quote_responses, path)
+    return read_history(spark, path)
+
+
+def slippage_history_copy(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.sources.history import append_quotes, copy_new_rows, read_history
+
+    root = run_folder(spark, "slippage_history_copy")
+    append_quotes(Tables(spark, base).quote_responses, f"{root}/history")
+    copy_new_rows(read_history(spark, f"{root}/history"), f"{root}/copy")
+    return read_history(spark, f"{root}/copy")
+
+
+def slippage_curve(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.quotes import slippage_curve as build
+
+    return build(slippage_history(spark, base), Tables(spark, base).chain_registry)
+
+
+def snapshot_pools(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from bridgelens.sources.history import append_snapshot
+
+    path = run_folder(spark, "snapshot_pools") + "/pools_history"
+    return append_snapshot(Tables(spark, base).pools, path, as_of)
+
+
+def snapshot_balances(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from bridgelens.plans.liquidity import current_balances
+    from bridgelens.sources.history import append_snapshot
+
+    path = run_folder(spark, "snapshot_balances") + "/balances_history"
+    state = current_balances(Tables(spark, base).balance_snapshots).drop("snapshot_time")
+    return append_snapshot(state, path, as_of)
+
+
+def sync_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Sync the change log into a fresh current-state table (a second run finds nothing new)."""
+    from bridgelens.sources.sync import read_synced, sync_transfers as step
+
+    root = run_folder(spark, "sync_transfers")
+    changes = Tables(spark, base).transfers
+    step(spark, changes, root)
+    return read_synced(spark, step(spark, changes, root))
+
+
+def transfer_amount_rejects(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.sources.sync import amount_rejects
+
+    return amount_rejects(Tables(spark, base).transfers)

@@ -51,24 +51,18 @@ def net_flow(
     )
 
 
-def bucket_flows(
+def hourly_legs(
     edges: DataFrame,
-    widths: Sequence[int],
     by: Sequence[str] = (),
     ts: str = "ts",
     src: str = "src",
     dst: str = "dst",
     amount: str = "amount",
 ) -> DataFrame:
-    """Sent and received per (width, bucket, chain, *by) for several bucket widths in one scan.
-
-    The edges are aggregated to hourly legs once; every wider bucket is a sum
-    of hourly ones because widths are whole hours and restart at midnight.
-    The hourly table is small (chains x assets x hours), so expanding it per
-    width costs little.  Output columns: ``width, bucket (epoch seconds),
-    day (date of the bucket start), chain, *by, sent, received``.
-    """
-    hourly = (
+    """Sent and received per (hour epoch ``_h``, chain, *by): the finest grain every
+    wider bucket is summed from.  Partial aggregation runs before the shuffle,
+    so a hot chain or asset is combined map-side."""
+    return (
         flow_legs(
             edges.withColumn("_h", F.floor(F.unix_seconds(F.col(ts)) / 3600).cast("long") * 3600),
             src, dst, amount, ["_h", *by],
@@ -76,14 +70,40 @@ def bucket_flows(
         .groupBy("_h", "chain", *by)
         .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
     )
+
+
+def rebucket(hourly: DataFrame, widths: Sequence[int], keys: Sequence[str]) -> DataFrame:
+    """Sum hourly legs into every width of ``widths`` (hours, restarting at midnight).
+
+    Output: ``width, bucket`` (epoch seconds), ``day`` (date of the bucket
+    start), ``chain``, ``keys``, and ``sent``/``received`` with a missing side as 0.
+    """
     widened = hourly.withColumn("width", F.explode(F.array(*[F.lit(int(w)) for w in widths])))
-    bucket = F.col("_h") - F.pmod(F.col("_h"), F.lit(86400)) + F.floor(
-        F.pmod(F.col("_h"), F.lit(86400)) / (F.col("width") * 3600)
-    ).cast("long") * F.col("width") * 3600
+    sod = F.pmod(F.col("_h"), F.lit(86400))
+    bucket = F.col("_h") - sod + F.floor(sod / (F.col("width") * 3600)).cast("long") * F.col("width") * 3600
     return (
         widened.withColumn("bucket", bucket)
-        .groupBy("width", "bucket", "chain", *by)
+        .groupBy("width", "bucket", "chain", *keys)
         .agg(F.coalesce(F.sum("sent"), F.lit(0.0)).alias("sent"),
              F.coalesce(F.sum("received"), F.lit(0.0)).alias("received"))
         .withColumn("day", F.to_date(F.timestamp_seconds(F.col("bucket"))))
     )
+
+
+def bucket_flows(
+    edges: DataFrame,
+    widths: Sequence[int],
+    by: Sequence[str] = (),
+    ts: str = "ts",
+    src: str = "src",
+    dst: str = "dst",
+    amount: str = "amount",
+) -> DataFrame:
+    """Sent and received per (width, bucket, chain, *by) for several bucket widths in one scan.
+
+    The edges are aggregated to hourly legs once; every wider bucket is a sum
+    of hourly ones because widths are whole hours and restart at midnight.
+    The hourly table is small (chains x assets x hours), so expanding it per
+    width costs little.
+    """
+    return rebucket(hourly_legs(edges, by, ts, src, dst, amount), widths, by)
