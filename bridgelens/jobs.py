@@ -550,3 +550,84 @@ def transfer_amount_rejects(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.sources.sync import amount_rejects
 
     return amount_rejects(Tables(spark, base).transfers)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_source(base: str, table: str) -> str:
+    # A file stream reads a folder or a glob; the bracket turns a single
+    # Parquet file into a one-file glob.
+    path = f"{base.rstrip('/')}/{table}.parquet"
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def _lookups(m: Models):
+    from bridgelens.streaming.enrich import StaticLookups
+
+    t = m.tables
+    return StaticLookups.build(m.token_dim, t.chain_registry, t.price_ticks, m.enriched)
+
+
+def stream_transfer_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Run the upsert stream to the end of the input, once more as a restart, and read the table."""
+    from bridgelens.streaming.streams import stream_transfer_upsert as start
+    from bridgelens.streaming.tables import read_current
+
+    root = run_folder(spark, "stream_transfer_upsert")
+    for _ in range(2):
+        start(spark, _stream_source(base, "transfers"), f"{root}/table", f"{root}/checkpoint")
+    return read_current(spark, f"{root}/table")
+
+
+def stream_enrich_transfers(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.streaming.streams import stream_enrich_transfers as start
+    from bridgelens.streaming.tables import read_current
+
+    root = run_folder(spark, "stream_enrich_transfers")
+    lk = _lookups(Models(spark, base, f"{root}/models"))
+    for _ in range(2):
+        start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
+    return read_current(spark, f"{root}/table")
+
+
+def stream_router_balance(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.streaming.streams import stream_router_balance as start
+    from bridgelens.streaming.tables import read_current
+
+    root = run_folder(spark, "stream_router_balance")
+    for _ in range(2):
+        start(spark, _stream_source(base, "liquidity_events"), f"{root}/table", f"{root}/checkpoint")
+    return read_current(spark, f"{root}/table")
+
+
+def stream_slippage_history(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.sources.history import read_history
+    from bridgelens.streaming.streams import stream_slippage_history as start
+
+    root = run_folder(spark, "stream_slippage_history")
+    for _ in range(2):
+        start(spark, _stream_source(base, "quote_responses"), f"{root}/history", f"{root}/checkpoint")
+    return read_history(spark, f"{root}/history")
+
+
+def stream_net_flow(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.streaming.streams import net_flow_result, stream_net_flow as start
+    from bridgelens.streaming.tables import read_current
+
+    root = run_folder(spark, "stream_net_flow")
+    lk = _lookups(Models(spark, base, f"{root}/models"))
+    for _ in range(2):
+        start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
+    return net_flow_result(read_current(spark, f"{root}/table"))
+
+
+def stream_trailing_volume(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.streaming.streams import stream_trailing_volume as start
+    from bridgelens.streaming.tables import read_current
+
+    root = run_folder(spark, "stream_trailing_volume")
+    lk = _lookups(Models(spark, base, f"{root}/models"))
+    for _ in range(2):
+        start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
+    return read_current(spark, f"{root}/table")
