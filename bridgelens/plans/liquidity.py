@@ -76,7 +76,9 @@ def fast_volume(current: DataFrame, assets: DataFrame) -> DataFrame:
 def router_fee_accrual(current: DataFrame, assets: DataFrame, rate: float = FEE_RATE) -> DataFrame:
     """Daily fast volume, fee at ``rate`` and cumulative fee per key."""
     fv = fast_volume(current, assets).withColumn("day", F.to_date(F.timestamp_seconds("xcall_timestamp")))
-    w = Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    # A transfer without a call time has no day; it sorts last so it never
+    # leaks into the cumulative fee of a dated day.
+    w = Window.partitionBy(*KEY).orderBy(F.col("day").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     return (
         fv.groupBy(*KEY, "day")
         .agg(F.sum("amount").alias("router_volume"))
