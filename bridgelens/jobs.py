@@ -38,9 +38,10 @@ class Models:
 
     @cached_property
     def current(self) -> DataFrame:
+        """Current transfers, written once: every model below reads this table."""
         from bridgelens.plans.transfers import current_transfers
 
-        return current_transfers(self.tables.transfers)
+        return materialize(current_transfers(self.tables.transfers), f"{self.workdir}/current_transfers")
 
     @cached_property
     def token_dim(self) -> DataFrame:
@@ -55,7 +56,8 @@ class Models:
         from bridgelens.plans.enrichment import enrich_transfers_full
 
         t = self.tables
-        return enrich_transfers_full(self.current, t.price_ticks, t.chain_registry, self.token_dim)
+        full = enrich_transfers_full(self.current, t.price_ticks, t.chain_registry, self.token_dim)
+        return materialize(full, f"{self.workdir}/enriched_transfers")
 
     @cached_property
     def edges(self) -> DataFrame:

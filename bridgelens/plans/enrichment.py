@@ -76,9 +76,13 @@ def enrich_transfers_full(
     ).drop("_o_chain", "_d_chain", "_origin_name", "_destination_name")
     priced = price_at_call(t, price_ticks).withColumnRenamed("asset_usd_price", "tick_price")
 
+    # The proxy needs tick prices of WETH-bound calls only: price that subset
+    # on its own instead of re-running the full lookup for one value.
+    weth = t.where(F.col("destination_asset_name") == PROXY_NAME).select("transfer_id", "canonical_id", "xcall_timestamp")
     proxy = (
-        priced.where((F.col("destination_asset_name") == PROXY_NAME) & (F.col("tick_price") > 0))
-        .agg(F.max_by("tick_price", F.struct("xcall_timestamp", "transfer_id")).alias("eth_price"))
+        price_at_call(weth, price_ticks)
+        .where(F.col("asset_usd_price") > 0)
+        .agg(F.max_by("asset_usd_price", F.struct("xcall_timestamp", "transfer_id")).alias("eth_price"))
     )
     names = [F.col("origin_asset_name"), F.col("destination_asset_name")]
     is_stable = names[0].isin(*stable_names) | names[1].isin(*stable_names)
