@@ -92,3 +92,66 @@ def asof_lookup(
         F.col("_m.t").alias(out_time),
         *[F.col(f"_m.{v}").alias(o) for v, o in zip(values, out_values)],
     )
+
+
+def validity_intervals(right: DataFrame, by: str, time: str, order: str, value: str,
+                       bucket_seconds: int = 86400) -> tuple[DataFrame, DataFrame]:
+    """Turn point observations into validity intervals for an equi-join as-of lookup.
+
+    Returns ``(intervals, last)``: ``intervals`` holds ``by, _b, _start, _end,
+    _v`` for every closed interval ``[start, end)``, repeated for every time
+    bucket it overlaps; ``last`` holds each key's open-ended final
+    observation (``by, _last_start, _last_v``).  Of observations sharing a
+    time the greatest ``order`` wins.
+    """
+    pts = right.where(F.col(by).isNotNull() & F.col(time).isNotNull()).groupBy(by, time).agg(
+        F.max_by(value, order).alias("_v")
+    )
+    w = Window.partitionBy(by).orderBy(time)
+    closed = pts.withColumn("_end", F.lead(time).over(w)).where(F.col("_end").isNotNull())
+    span = F.sequence(F.floor(F.col(time) / bucket_seconds), F.floor((F.col("_end") - 1) / bucket_seconds))
+    intervals = closed.select(
+        by, F.explode(span).alias("_b"), F.col(time).alias("_start"), "_end", "_v"
+    )
+    last = pts.groupBy(by).agg(F.max(F.struct(time, "_v")).alias("_l")).select(
+        by, F.col(f"_l.{time}").alias("_last_start"), F.col("_l._v").alias("_last_v")
+    )
+    return intervals, last
+
+
+def asof_by_intervals(
+    left: DataFrame,
+    intervals: DataFrame,
+    last: DataFrame,
+    by: str,
+    left_time: str,
+    out_time: str,
+    out_value: str,
+    bucket_seconds: int = 86400,
+    broadcast: bool = True,
+) -> DataFrame:
+    """As-of lookup as equi-joins: a left row meets only the intervals of its own
+    (key, time bucket), plus its key's open-ended last observation.
+
+    With ``broadcast`` the interval tables are shipped to every task and the
+    left side is never shuffled.  Streaming DataFrames can use this too.
+    """
+    iv = intervals.select(
+        F.col(by).alias("_ik"), F.col("_b").alias("_ib"), "_start", "_end", F.col("_v").alias("_iv")
+    )
+    ls = last.select(F.col(by).alias("_lk"), "_last_start", "_last_v")
+    if broadcast:
+        iv, ls = F.broadcast(iv), F.broadcast(ls)
+    b = F.floor(F.col(left_time) / bucket_seconds)
+    lt = left.withColumn("_lb", b)
+    j = lt.join(
+        iv,
+        (lt[by] == iv["_ik"]) & (lt["_lb"] == iv["_ib"]) & (lt[left_time] >= iv["_start"]) & (lt[left_time] < iv["_end"]),
+        "left",
+    )
+    j = j.join(ls, (j[by] == ls["_lk"]) & (j[left_time] >= ls["_last_start"]), "left")
+    return j.select(
+        *[F.col(c) for c in left.columns],
+        F.coalesce("_start", "_last_start").alias(out_time),
+        F.coalesce("_iv", "_last_v").alias(out_value),
+    )

@@ -26,3 +26,8 @@ def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> D
         return F.broadcast(dim)
     log.warning("lookup has more than %d rows; joining without broadcast", max_rows)
     return dim
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bridgelens.functions.amounts import scale_amount, uint_text
 from bridgelens.functions.labels import caller_type, first_router
 from bridgelens.functions.time import epoch_date_text
-from bridgelens.plans.transfers import price_at_call
+from bridgelens.plans.transfers import PriceLookup
 from bridgelens.sources.registry import chain_names
 
 # Token names (lower case, as the token dimension spells them) whose zero
@@ -74,13 +74,14 @@ def enrich_transfers_full(
         first_router("routers").alias("router"),
         epoch_date_text("xcall_timestamp").alias("xcall_date"),
     ).drop("_o_chain", "_d_chain", "_origin_name", "_destination_name")
-    priced = price_at_call(t, price_ticks).withColumnRenamed("asset_usd_price", "tick_price")
+    prices = PriceLookup(price_ticks)
+    priced = prices.attach(t).withColumnRenamed("asset_usd_price", "tick_price")
 
     # The proxy needs tick prices of WETH-bound calls only: price that subset
     # on its own instead of re-running the full lookup for one value.
     weth = t.where(F.col("destination_asset_name") == PROXY_NAME).select("transfer_id", "canonical_id", "xcall_timestamp")
     proxy = (
-        price_at_call(weth, price_ticks)
+        prices.attach(weth)
         .where(F.col("asset_usd_price") > 0)
         .agg(F.max_by("asset_usd_price", F.struct("xcall_timestamp", "transfer_id")).alias("eth_price"))
     )

@@ -43,17 +43,48 @@ def asset_decimals_by_canonical(assets: DataFrame, column: str = "decimal") -> D
     return assets.groupBy("canonical_id", "domain").agg(F.max(column).alias("decimals"))
 
 
+# Largest interval table (one row per tick and day it covers) shipped to
+# every task; beyond it the lookup falls back to the shuffled window method.
+PRICE_INTERVAL_BROADCAST_ROWS = 2_000_000
+
+
+class PriceLookup:
+    """Tick prices prepared once for as-of lookups by call time.
+
+    Ticks become validity intervals split per day.  When that table is small
+    enough it is broadcast and every transfer finds its price by an
+    equi-join on (asset, day) without the transfers moving; otherwise a
+    union-and-window lookup partitioned by (asset, day) is used.
+    """
+
+    def __init__(self, price_ticks: DataFrame, max_broadcast_rows: int = PRICE_INTERVAL_BROADCAST_ROWS):
+        from bridgelens.operators.asof import validity_intervals
+        from bridgelens.operators.joins import fits_broadcast
+
+        self.ticks = price_ticks.where(F.col("price").isNotNull()).select("canonical_id", "timestamp", "id", "price")
+        self.intervals, self.last = validity_intervals(self.ticks, "canonical_id", "timestamp", "id", "price")
+        self.broadcastable = fits_broadcast(self.intervals, max_broadcast_rows)
+
+    def attach(self, df: DataFrame, time: str = "xcall_timestamp") -> DataFrame:
+        """Add ``asset_usd_price`` and ``price_timestamp``: the last non-NULL tick of the
+        row's canonical asset at or before ``time`` (ties: greatest tick id; zero counts)."""
+        from bridgelens.operators.asof import asof_by_intervals
+
+        if self.broadcastable:
+            return asof_by_intervals(df, self.intervals, self.last, "canonical_id", time,
+                                     "price_timestamp", "asset_usd_price")
+        priced = asof_lookup(
+            df, self.ticks, by="canonical_id", left_time=time, right_time="timestamp",
+            right_order="id", values=["price"], prefix="_tick_",
+        )
+        return priced.withColumnRenamed("_tick_price", "asset_usd_price").withColumnRenamed(
+            "_tick_timestamp", "price_timestamp"
+        )
+
+
 def price_at_call(current: DataFrame, price_ticks: DataFrame, time: str = "xcall_timestamp") -> DataFrame:
-    """Attach ``asset_usd_price`` and ``price_timestamp``: the canonical asset's last
-    non-NULL tick at or before ``time`` (ties: greatest tick id; zero prices count)."""
-    ticks = price_ticks.where(F.col("price").isNotNull()).select("canonical_id", "timestamp", "id", "price")
-    priced = asof_lookup(
-        current, ticks, by="canonical_id", left_time=time, right_time="timestamp",
-        right_order="id", values=["price"], prefix="_tick_",
-    )
-    return priced.withColumnRenamed("_tick_price", "asset_usd_price").withColumnRenamed(
-        "_tick_timestamp", "price_timestamp"
-    )
+    """``PriceLookup(price_ticks).attach(current, time)``."""
+    return PriceLookup(price_ticks).attach(current, time)
 
 
 def price_transfers(current: DataFrame, price_ticks: DataFrame, assets: DataFrame) -> DataFrame:
