@@ -25,10 +25,13 @@ DEFAULT_AS_OF = dt.datetime(2024, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
 class Models:
     """The shared intermediate models of one run over one input folder."""
 
-    def __init__(self, spark: SparkSession, base: str, workdir: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, workdir: str | None = None,
+                 current: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, base)
         self._workdir = workdir
+        if current is not None:
+            self.__dict__["current"] = current
 
     @property
     def workdir(self) -> str:
@@ -633,3 +636,13 @@ def stream_trailing_volume(spark: SparkSession, base: str) -> DataFrame:
     for _ in range(2):
         start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
     return read_current(spark, f"{root}/table")
+
+
+# -------------------------------------------------------------------- build
+
+
+def nightly_build(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Run the scheduled build into a fresh folder; one row per model written."""
+    from bridgelens.build import nightly_build as run
+
+    return run(spark, base, run_folder(spark, "nightly_build"), as_of)
