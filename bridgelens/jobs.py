@@ -646,3 +646,21 @@ def nightly_build(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_A
     from bridgelens.build import nightly_build as run
 
     return run(spark, base, run_folder(spark, "nightly_build"), as_of)
+
+
+def swap_volume(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.pools import implied_swaps, swap_volume as build
+
+    m = Models(spark, base)
+    return build(implied_swaps(m.current, m.tables.pools), "hour")
+
+
+def daily_pool_tvl(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Daily pool volume and fees, with reserves from a pool history that holds the
+    current pools as its snapshot at ``as_of``."""
+    from bridgelens.plans.pools import daily_pool_tvl as build, implied_swaps
+    from bridgelens.sources.history import append_snapshot
+
+    m = Models(spark, base)
+    history = append_snapshot(m.tables.pools, run_folder(spark, "daily_pool_tvl") + "/pools_history", as_of)
+    return build(implied_swaps(m.current, m.tables.pools), history)

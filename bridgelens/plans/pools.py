@@ -70,3 +70,85 @@ def pool_metrics(pool_tvl_df: DataFrame, router_metrics_df: DataFrame, as_of: dt
         "pool_balance",
     )
     return out.orderBy(F.col("volume_30d_usd").desc_nulls_last())
+
+
+def _pool_sides(pools: DataFrame) -> DataFrame:
+    toks = F.from_json("pooled_tokens", "array<string>")
+    decs = F.from_json("pool_token_decimals", "array<double>")
+    return pools.select(
+        "domain", F.col("key").alias("pool_key"),
+        F.get(toks, 0).alias("local_token"), F.get(toks, 1).alias("adopted_token"),
+        F.get(decs, 1).alias("adopted_decimals"),
+    ).dropDuplicates(["domain", "pool_key"])
+
+
+def implied_swaps(current: DataFrame, pools: DataFrame) -> DataFrame:
+    """Stable-swap trades that transfers make through the bridge's pools.
+
+    A transfer sent in a chain's adopted token is swapped into the local
+    token on the origin chain at call time; one delivered in an adopted
+    token other than the local one is swapped out on the destination chain
+    when executed.  Each swap is measured in the adopted token:
+    ``domain, pool_key, side, swap_time (epoch s), amount``.  The pools are a
+    small current-state table joined by (chain, token pair).
+    """
+    p = _pool_sides(pools)
+    origin = current.join(
+        p.withColumnRenamed("domain", "origin_domain").withColumnRenamed("adopted_token", "origin_transacting_asset"),
+        ["origin_domain", "origin_transacting_asset"],
+    ).where(F.col("origin_transacting_asset") != F.col("local_token")).select(
+        F.col("origin_domain").alias("domain"), "pool_key", F.lit("origin").alias("side"),
+        F.col("xcall_timestamp").alias("swap_time"),
+        scale_amount(uint_text("origin_transacting_amount"), F.col("adopted_decimals")).alias("amount"),
+    )
+    dest = current.where(F.col("execute_timestamp").isNotNull()).join(
+        p.withColumnRenamed("domain", "destination_domain")
+        .withColumnRenamed("local_token", "destination_local_asset")
+        .withColumnRenamed("adopted_token", "destination_transacting_asset"),
+        ["destination_domain", "destination_local_asset", "destination_transacting_asset"],
+    ).where(F.col("destination_transacting_asset") != F.col("destination_local_asset")).select(
+        F.col("destination_domain").alias("domain"), "pool_key", F.lit("destination").alias("side"),
+        F.col("execute_timestamp").alias("swap_time"),
+        scale_amount(uint_text("destination_transacting_amount"), F.col("adopted_decimals")).alias("amount"),
+    )
+    return origin.unionByName(dest)
+
+
+def swap_volume(swaps: DataFrame, unit: str = "hour") -> DataFrame:
+    """Pool volume (adopted-token units) and trade count per ``unit`` (``hour`` or ``day``)."""
+    return swaps.groupBy(
+        "domain", "pool_key", F.date_trunc(unit, F.timestamp_seconds("swap_time")).alias("bucket")
+    ).agg(F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("trades"))
+
+
+# Stable-swap fee charged on each trade's input, as a fraction.
+SWAP_FEE_RATE = 0.0004
+
+
+def daily_pool_tvl(swaps: DataFrame, pool_history: DataFrame, fee_rate: float = SWAP_FEE_RATE) -> DataFrame:
+    """Per pool and UTC day with trades: swap volume, trades, fees at ``fee_rate``,
+    and the closing reserves of the last pool snapshot taken by the day's end
+    (NULL before the first snapshot)."""
+    from bridgelens.operators.asof import asof_lookup
+
+    daily = swap_volume(swaps, "day").withColumn("day", F.to_date("bucket")).drop("bucket")
+    daily = daily.withColumn("fees", F.col("volume") * F.lit(fee_rate))
+    bals = F.from_json("balances", "array<string>")
+    decs = F.from_json("pool_token_decimals", "array<double>")
+    snaps = pool_history.select(
+        F.concat_ws("|", "domain", "key").alias("pool"),
+        F.unix_seconds("snapshot_time").alias("snap_time"),
+        F.col("snapshot_time").cast("string").alias("snap_order"),
+        scale_amount(uint_text(F.get(bals, 0)), F.get(decs, 0)).alias("reserve_1"),
+        scale_amount(uint_text(F.get(bals, 1)), F.get(decs, 1)).alias("reserve_2"),
+    )
+    probe = daily.withColumn("pool", F.concat_ws("|", "domain", "pool_key")).withColumn(
+        "_day_end", F.unix_seconds(F.to_timestamp(F.date_add("day", 1))) - 1
+    )
+    out = asof_lookup(probe, snaps, "pool", "_day_end", "snap_time", "snap_order", ["reserve_1", "reserve_2"],
+                      prefix="closing_")
+    return out.select(
+        "domain", "pool_key", "day", "volume", "trades", "fees",
+        F.timestamp_seconds("closing_snap_time").alias("reserves_as_of"),
+        "closing_reserve_1", "closing_reserve_2",
+    )
