@@ -2,7 +2,8 @@
 transfer sync to the dashboards, with histories appended.
 
 A nightly run syncs the change log from its saved cursor, rebuilds every
-table model and appends to the histories.  The weekly full refresh
+table model into a new folder of its own (``<out>/models/<run>/<model>``;
+earlier builds are left in place for readers) and appends to the histories.  The weekly full refresh
 restarts the synced table from the whole change log; histories (quote
 history and its copy, pool and balance snapshots) are never rebuilt or
 truncated.
@@ -11,6 +12,7 @@ truncated.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,14 +102,15 @@ def nightly_build(
 
     as_of = as_of.astimezone(dt.timezone.utc)
     tables = Tables(spark, base)
-    sync_root = f"{out}/transfers_current" + (f"_full_{as_of:%Y%m%d}" if full_refresh else "")
+    run = f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    sync_root = f"{out}/transfers_current" + (f"/full_{run}" if full_refresh else "/incremental")
     synced = sync_transfers(spark, tables.transfers, sync_root)
     current = read_synced(spark, synced).drop("xcall_date")
-    models = Models(spark, base, workdir=f"{out}/_work/{as_of:%Y%m%dT%H%M%S}", current=current)
+    models = Models(spark, base, workdir=f"{out}/models/{run}/_work", current=current)
     done: list[tuple[str, str, str, int]] = [("transfers_current", "table", synced, current.count())]
     for name, build, partition_by in _table_models(as_of.date(), as_of):
-        path = f"{out}/{name}"
-        write_table(build(models), path, partition_by)
+        path = f"{out}/models/{run}/{name}"
+        write_table(build(models), path, partition_by, mode="errorifexists")
         done.append((name, "table", path, spark.read.parquet(path).count()))
     histories = {
         "slippage_history": lambda p: append_quotes(tables.quote_responses, p),

@@ -28,6 +28,12 @@ def build_session(master: str = "local[*]", app: str = "bridgelens", **conf: str
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Every bucket, date and time text in the jobs is UTC; pin the session clock to it."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 

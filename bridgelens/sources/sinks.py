@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Materialise a model as Parquet, optionally partitioned."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Materialise a model as Parquet, optionally partitioned.  By default the
+    target must not exist yet: builds write new folders instead of replacing old ones."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -16,13 +17,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once and read it back.
+    """Write ``df`` once to a new folder ``path`` and read it back.
 
     Readers then share one computation, lineage is cut, and the planner sees
     the real (file) size, so a small result is broadcast by Spark's own size
     check while a large one is joined with a shuffle.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

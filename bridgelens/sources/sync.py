@@ -12,6 +12,7 @@ integers are written to a quarantine table beside it.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,42 +44,49 @@ def amount_rejects(transfers: DataFrame) -> DataFrame:
 
 def _read_state(spark: SparkSession, root: str) -> dict:
     try:
-        rows = spark.read.text(f"{root}/_cursor").collect()
+        rows = spark.read.text(f"{root}/_cursor/*").collect()
     except Exception:
-        return {"version": 0, "cursor": None}
-    return json.loads(rows[-1].value) if rows else {"version": 0, "cursor": None}
+        return {"version": 0, "cursor": None, "path": None}
+    states = [json.loads(r.value) for r in rows]
+    return max(states, key=lambda s: s["version"]) if states else {"version": 0, "cursor": None, "path": None}
 
 
 def _write_state(spark: SparkSession, root: str, state: dict) -> None:
-    spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{root}/_cursor"
+    spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.text(
+        f"{root}/_cursor/{state['version']:012d}-{uuid.uuid4().hex}"
     )
 
 
-def sync_transfers(spark: SparkSession, changes: DataFrame, root: str) -> str:
+def sync_transfers(spark: SparkSession, changes: DataFrame, root: str) -> str | None:
     """Run one sync step into ``root``; returns the path of the current table version.
 
-    Rows with ``update_time`` greater than the saved cursor are merged.  With
-    nothing new, the current version stays as it is.
+    Rows with ``update_time`` greater than the saved cursor are merged into a
+    new version folder; its cursor file is added only once the version is
+    complete, so a stopped run leaves an unused folder and is simply run
+    again.  With nothing new, the current version stays as it is.
     """
     state = _read_state(spark, root)
     new = changes if state["cursor"] is None else changes.where(
         F.col("update_time") > F.timestamp_micros(F.lit(state["cursor"]))
     )
     top = new.agg(F.max(F.unix_micros("update_time")).alias("c")).collect()[0]["c"]
-    current_path = f"{root}/v{state['version']}" if state["version"] else None
     if top is None:
-        return current_path
-    previous = read_or_none(spark, current_path).drop("xcall_date") if current_path else None
+        return state["path"]
+    previous = read_or_none(spark, state["path"]).drop("xcall_date") if state["path"] else None
     merged = merge_latest(previous, new).withColumn("xcall_date", F.to_date(F.timestamp_seconds("xcall_timestamp")))
     version = state["version"] + 1
-    path = f"{root}/v{version}"
-    merged.write.mode("overwrite").partitionBy("xcall_date").parquet(path)
-    amount_rejects(new).write.mode("append").parquet(f"{root}/quarantine")
-    _write_state(spark, root, {"version": version, "cursor": int(top)})
+    path = f"{root}/v{version:06d}-{uuid.uuid4().hex}"
+    merged.write.partitionBy("xcall_date").parquet(path)
+    amount_rejects(new).write.parquet(f"{root}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
+    _write_state(spark, root, {"version": version, "cursor": int(top), "path": path})
     return path
 
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """All amount rejects found by the runs under ``root``."""
+    return spark.read.parquet(f"{root}/quarantine/*")
+
+
 def read_synced(spark: SparkSession, path: str) -> DataFrame:
     cols = [f.name for f in TRANSFERS.fields]
     return spark.read.parquet(path).select(*cols, "xcall_date")

@@ -87,6 +87,9 @@ class Tables:
     """Lazy access to the input tables below one folder (``<base>/<name>.parquet``)."""
 
     def __init__(self, spark: SparkSession, base: str):
+        from bridgelens.session import ensure_utc
+
+        ensure_utc(spark)
         self.spark = spark
         self.base = base.rstrip("/")
 
