@@ -53,14 +53,17 @@ def enrich_transfers_full(
     add or drop rows.  The zero-price repair needs one global value (the
     newest positive WETH price), computed as a one-row aggregate.
     """
+    # One chain lookup joined for both ends: identical subtrees let Spark reuse
+    # a single broadcast of it.
     chains = chain_names(chain_registry).select("domain_id", "chain_name")
+    oc, dc = chains.alias("oc"), chains.alias("dc")
     t = (
         current.join(_dim_side(token_dim, "origin"), ["origin_domain", "origin_transacting_asset"], "left")
         .join(_dim_side(token_dim, "destination"), ["destination_domain", "destination_transacting_asset"], "left")
-        .join(chains.select(F.col("domain_id").alias("origin_domain"), F.col("chain_name").alias("_o_chain")),
-              ["origin_domain"], "left")
-        .join(chains.select(F.col("domain_id").alias("destination_domain"), F.col("chain_name").alias("_d_chain")),
-              ["destination_domain"], "left")
+        .alias("t")
+        .join(oc, F.col("t.origin_domain") == F.col("oc.domain_id"), "left")
+        .join(dc, F.col("t.destination_domain") == F.col("dc.domain_id"), "left")
+        .select("t.*", F.col("oc.chain_name").alias("_o_chain"), F.col("dc.chain_name").alias("_d_chain"))
     )
     t = t.select(
         "*",
