@@ -4,7 +4,7 @@ All of them are built from ``pyspark.sql.functions`` so they stay inside
 whole-stage code generation; none is a Python UDF.
 """
 
-from bridgelens.functions.amounts import hex_uint, scale_amount, uint_text, UINT_PATTERN
+from bridgelens.functions.amounts import UINT_PATTERN, hex_uint, rebase_amount, scale_amount, uint_text
 from bridgelens.functions.labels import (
     asset_group,
     caller_type,
@@ -17,7 +17,7 @@ from bridgelens.functions.labels import (
 from bridgelens.functions.time import bucket_start, epoch_date_text, hour_bucket
 
 __all__ = [
-    "UINT_PATTERN", "uint_text", "scale_amount", "hex_uint",
+    "UINT_PATTERN", "uint_text", "scale_amount", "rebase_amount", "hex_uint",
     "caller_type", "asset_group", "price_group", "signed_amount", "percent_netted",
     "first_router", "router_text", "hour_bucket", "bucket_start", "epoch_date_text",
 ]

@@ -29,6 +29,11 @@ def scale_amount(raw: Column, decimals: Column) -> Column:
     return raw.cast("double") / F.pow(F.lit(10.0), decimals.cast("double"))
 
 
+def rebase_amount(raw: Column, decimals: Column, to: int = 18) -> Column:
+    """Restate a base-unit amount at ``to`` decimals: ``raw * 10^(to - decimals)`` in double precision."""
+    return raw.cast("double") * F.pow(F.lit(10.0), F.lit(float(to)) - decimals.cast("double"))
+
+
 def hex_uint(c: Column | str) -> Column:
     """``0x``-prefixed hex of up to 30 digits as ``decimal(38,0)``; NULL otherwise.
 

@@ -31,3 +31,34 @@ def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> D
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
     return df.limit(max_rows + 1).count() <= max_rows
+
+
+def label(
+    df: DataFrame,
+    key: str,
+    lookup: DataFrame,
+    lookup_key: str,
+    value: str,
+    out: str,
+    fallback: str | None = None,
+) -> DataFrame:
+    """Add ``out`` = the lookup's ``value`` for ``df[key]``, else ``fallback`` (a column
+    of ``df``, e.g. the key itself), else NULL.  The lookup is reduced to one value
+    per key first (the smallest), so labelling never multiplies rows."""
+    one = lookup.groupBy(F.col(lookup_key).alias("_lk")).agg(F.min(value).alias("_lv"))
+    j = df.join(one, df[key] == one["_lk"], "left")
+    labelled = F.coalesce(F.col("_lv"), F.col(fallback)) if fallback else F.col("_lv")
+    return j.withColumn(out, labelled).drop("_lk", "_lv")
+
+
+def patch_dimension(base: DataFrame, overrides: DataFrame, key: str, columns: list[str],
+                    extra: DataFrame | None = None) -> DataFrame:
+    """A dimension with some attributes taken from a second source where it has them,
+    made distinct, plus extra rows appended (e.g. a chain one registry lacks)."""
+    o = overrides.select(F.col(key).alias("_ok"), *[F.col(c).alias(f"_o_{c}") for c in columns]).dropDuplicates(["_ok"])
+    j = base.join(o, base[key] == o["_ok"], "left")
+    patched = j.select(*[
+        F.coalesce(F.col(f"_o_{c}"), base[c]).alias(c) if c in columns else base[c]
+        for c in base.columns
+    ]).distinct()
+    return patched if extra is None else patched.unionByName(extra.select(*base.columns)).distinct()

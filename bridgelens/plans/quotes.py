@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.operators.joins import label
 from bridgelens.sources.monitoring import flatten_router_status
 from bridgelens.sources.registry import chain_names
 
 
 def slippage_curve(history: DataFrame, chain_registry: DataFrame) -> DataFrame:
     """History rows labelled for charts: size in whole tokens (18 decimals), chain name, time text."""
-    chains = chain_names(chain_registry).select(F.col("domain_id"), F.col("chain_name").alias("_name"))
-    return history.join(chains, ["domain_id"], "left").select(
-        "row_hash", "domain_id",
-        F.coalesce("_name", "domain_id").alias("chain_name"),
+    chains = chain_names(chain_registry)
+    named = label(history, "domain_id", chains, "domain_id", "chain_name", "chain_name", fallback="domain_id")
+    return named.select(
+        "row_hash", "domain_id", "chain_name",
         F.when(F.col("amount").rlike("^[0-9]+$"), F.col("amount").try_cast("double") / F.lit(1e18)).alias("amount_eth"),
         "slippage",
         F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp_time"),

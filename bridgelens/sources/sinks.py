@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
-    """Materialise a model as Parquet, optionally partitioned.  By default the
-    target must not exist yet: builds write new folders instead of replacing old ones."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
+                sort_within: Sequence[str] = ()) -> None:
+    """Materialise a model as Parquet, optionally partitioned and sorted within each
+    file (for row-group pruning; no global sort).  By default the target must not
+    exist yet: builds write new folders instead of replacing old ones."""
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -35,3 +39,10 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
+
+
+def replicate(source: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """Full copy of chosen columns of a source frame (e.g. a partitioned JDBC read
+    of an operational database) into a new Parquet folder; returns the copy."""
+    source.select(*columns).write.parquet(path)
+    return source.sparkSession.read.parquet(path)

@@ -72,3 +72,10 @@ def test_nine_hour_buckets_restart_at_midnight(spark):
     df = spark.createDataFrame([(t,) for t in ts], "t timestamp").select(hour_bucket("t", 9))
     got = [r[0].hour for r in df.collect()]
     assert got == [0, 0, 9, 9, 18, 18]
+
+
+def test_rebase_amount(spark):
+    from bridgelens.functions import rebase_amount
+
+    df = spark.createDataFrame([(Decimal(1500000), 6.0), (Decimal(7), 18.0), (None, 6.0)], "r decimal(38,0), d double")
+    assert [r[0] for r in df.select(rebase_amount(F.col("r"), F.col("d"))).collect()] == [1.5e18, 7.0, None]

@@ -106,3 +106,22 @@ def test_wider_buckets_equal_summed_hourly(spark):
     b = {(int(r.date.replace(tzinfo=dt.timezone.utc).timestamp()), r.chain, r.asset): (round(r.sent, 6), round(r.received, 6))
          for r in direct.collect()}
     assert a == b
+
+
+def test_label_falls_back_and_never_multiplies(spark):
+    from bridgelens.operators.joins import label
+
+    df = spark.createDataFrame([("1",), ("2",), (None,)], "d string")
+    names = spark.createDataFrame([("1", "One"), ("1", "Uno")], "id string, name string")
+    out = sorted((r.d or "", r.name) for r in label(df, "d", names, "id", "name", "name", fallback="d").collect())
+    assert out == [("", None), ("1", "One"), ("2", "2")]
+
+
+def test_patch_dimension(spark):
+    from bridgelens.operators.joins import patch_dimension
+
+    base = spark.createDataFrame([(1, "Eth"), (2, "Arb"), (2, "Arb")], "chainid long, name string")
+    over = spark.createDataFrame([(1, "Ethereum")], "chainid long, name string")
+    extra = spark.createDataFrame([(99, "Other")], "chainid long, name string")
+    out = sorted(tuple(r) for r in patch_dimension(base, over, "chainid", ["name"], extra).collect())
+    assert out == [(1, "Ethereum"), (2, "Arb"), (99, "Other")]
