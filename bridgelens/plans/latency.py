@@ -16,6 +16,10 @@ MAIN_DOMAIN = "6648936"
 # SLA limits in seconds: fast transfers, slow transfers into the main chain, slow elsewhere.
 FAST_LIMIT, MAIN_SLOW_LIMIT, OTHER_SLOW_LIMIT = 300, 43200, 21600
 QUANTILES = (("median", 0.5), ("per10th", 0.1), ("per80th", 0.8), ("per90th", 0.9), ("per95th", 0.95), ("per99th", 0.99))
+# The same columns read one boundary lower, as a 1-based index into 101
+# sketch boundaries gives them; for reproducing dashboards built that way.
+SHIFTED_QUANTILES = (("median", 0.49), ("per10th", 0.09), ("per80th", 0.79), ("per90th", 0.89), ("per95th", 0.94),
+                     ("per99th", 0.98))
 LOOKBACK_DAYS = 90
 
 
@@ -36,7 +40,8 @@ def _exact_quantile(col: str, p: float):
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
 
 
-def latency_daily(enriched_full: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
+def latency_daily(enriched_full: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAYS,
+                  quantiles=QUANTILES) -> DataFrame:
     """Counts, bumps, SLA breaches, volume and exact latency quantiles per (status, route, date).
 
     Bump totals cover the route and date across statuses and are repeated on
@@ -67,7 +72,7 @@ def latency_daily(enriched_full: DataFrame, as_of: dt.date, days: int = LOOKBACK
         F.min("ttv").alias("min_ttv"),
     ]
     for m in ("ttv", "ttr"):
-        for name, p in QUANTILES:
+        for name, p in quantiles:
             aggs.append(_exact_quantile(m, p).cast("long").alias(f"{name}_{m}"))
     g = rows.groupBy(*GROUP).agg(*aggs)
     route = Window.partitionBy(*ROUTE)

@@ -58,18 +58,25 @@ def gap_filled_liquidity_daily(liquidity_events: DataFrame) -> DataFrame:
     )
 
 
-def fast_volume(current: DataFrame, assets: DataFrame) -> DataFrame:
+def fast_volume(current: DataFrame, assets: DataFrame, unknown_decimals_as_zero: bool = False) -> DataFrame:
     """Fast-path transfers credited to their first router: ``router, domain, asset,
-    xcall_timestamp, amount`` with the amount in tokens of the adopted decimals."""
+    xcall_timestamp, amount`` with the amount in tokens of the adopted decimals.
+
+    Unknown decimals give a NULL amount; ``unknown_decimals_as_zero`` instead
+    counts raw base units, as some legacy dashboards did.
+    """
     dec = asset_decimals_by_canonical(assets, "adopted_decimal").withColumnRenamed("domain", "destination_domain")
+    if unknown_decimals_as_zero:
+        dec = dec.withColumn("decimals", F.coalesce("decimals", F.lit(0.0)))
     fast = current.where(F.col("status") == "CompletedFast").withColumn("router", first_router("routers"))
     fast = fast.where(F.col("router").isNotNull())
+    decimals = F.coalesce("decimals", F.lit(0.0)) if unknown_decimals_as_zero else F.col("decimals")
     return fast.join(dec, ["canonical_id", "destination_domain"], "left").select(
         "router",
         F.col("destination_domain").alias("domain"),
         F.col("destination_local_asset").alias("asset"),
         "xcall_timestamp",
-        scale_amount(uint_text("origin_transacting_amount"), F.col("decimals")).alias("amount"),
+        scale_amount(uint_text("origin_transacting_amount"), decimals).alias("amount"),
     )
 
 

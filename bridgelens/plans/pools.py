@@ -43,10 +43,15 @@ def pool_tvl(pools: DataFrame, assets: DataFrame, price_ticks: DataFrame) -> Dat
 
 
 def pool_metrics(pool_tvl_df: DataFrame, router_metrics_df: DataFrame, as_of: dt.date,
-                 active_days: int = ACTIVE_DAYS) -> DataFrame:
+                 active_days: int = ACTIVE_DAYS, boundary_in_both: bool = False) -> DataFrame:
     """Per (chain, asset): routed USD volume, active/idle router capital, utilisation
-    and pool reserves; rows from either side, ordered by 30-day volume descending."""
-    active = F.col("last_transfer_date") >= F.lit(as_of - dt.timedelta(days=active_days))
+    and pool reserves; rows from either side, ordered by 30-day volume descending.
+
+    Capital last used exactly ``active_days`` ago is active; with
+    ``boundary_in_both`` it is counted as idle too, as legacy reports did.
+    """
+    cutoff = F.lit(as_of - dt.timedelta(days=active_days))
+    active = F.col("last_transfer_date") >= cutoff
     r = router_metrics_df.groupBy(
         F.col("destination_domain").alias("domain"), F.col("destination_transacting_asset").alias("asset")
     ).agg(
@@ -55,7 +60,10 @@ def pool_metrics(pool_tvl_df: DataFrame, router_metrics_df: DataFrame, as_of: dt
         F.sum("usd_volume_30d").alias("volume_30d_usd"),
         F.max("last_transfer_date").alias("last_txn_date"),
         F.sum(F.when(active, F.col("balance_usd"))).alias("active_balance_usd"),
-        F.sum(F.when(~F.coalesce(active, F.lit(False)), F.col("balance_usd"))).alias("inactive_balance_usd"),
+        F.sum(F.when(
+            (F.col("last_transfer_date") <= cutoff) if boundary_in_both else ~F.coalesce(active, F.lit(False)),
+            F.col("balance_usd"),
+        )).alias("inactive_balance_usd"),
         F.sum("balance_usd").alias("total_balance_usd"),
     )
     pl = pool_tvl_df.groupBy("domain", F.col("token_2").alias("asset")).agg(

@@ -108,3 +108,12 @@ def test_enrichment_keeps_row_count_with_dirty_lookups(spark):
     assert rows["b"].asset_usd_price is None
     assert rows["c"].router == "0xq"
     assert rows["a"].origin_domain_name == "One"  # same fetch time: the greater payload text wins
+
+
+def test_legacy_modes(spark):
+    from bridgelens.plans.liquidity import fast_volume
+
+    transfers = spark.createDataFrame([transfer("t1", canonical_id="unknown")], TRANSFERS)
+    assets = spark.createDataFrame([("c1", "1", "2", "0xl", "k", "0xl", "0xd", 6.0, 6.0)], ASSETS)
+    assert fast_volume(transfers, assets).collect()[0].amount is None
+    assert fast_volume(transfers, assets, unknown_decimals_as_zero=True).collect()[0].amount == 40000000.0
