@@ -69,26 +69,51 @@ class Models:
         return flow_edges(self.enriched)
 
 
+# Inputs the shared models are built from.
+MODEL_INPUTS = ("transfers", "price_ticks", "chain_registry", "assets", "token_symbols")
+_SHARED: dict[tuple, Models] = {}
+
+
+def input_signature(spark: SparkSession, base: str, tables=MODEL_INPUTS) -> tuple:
+    """Path, size and modification time of every file of ``tables``: a listing
+    only, the file contents are not read."""
+    paths = [f"{base.rstrip('/')}/{t}.parquet" for t in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    rows = files.select("path", "length", "modificationTime").collect()
+    return tuple(sorted((r.path, r.length, str(r.modificationTime)) for r in rows))
+
+
+def shared_models(spark: SparkSession, base: str) -> Models:
+    """The ``Models`` of ``base`` for this application, reused by every job that reads
+    the same, unchanged input files, so current transfers, the token dimension and
+    the enriched transfers are written once for all of them."""
+    key = (spark.sparkContext.applicationId, base.rstrip("/"), input_signature(spark, base))
+    models = _SHARED.get(key)
+    if models is None:
+        models = _SHARED[key] = Models(spark, base)
+    return models
+
+
 # ---------------------------------------------------------------- transfers
 
 
 def dated_transfers(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.transfers import dated_transfers as build
 
-    return build(Models(spark, base).current)
+    return build(shared_models(spark, base).current)
 
 
 def price_transfers(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.transfers import price_transfers as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return build(m.current, m.tables.price_ticks, m.tables.assets)
 
 
 def transfer_latency(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.transfers import transfer_latency as build
 
-    return build(Models(spark, base).current)
+    return build(shared_models(spark, base).current)
 
 
 def transfers_passthrough(spark: SparkSession, base: str) -> DataFrame:
@@ -101,7 +126,7 @@ def transfers_passthrough(spark: SparkSession, base: str) -> DataFrame:
 
 
 def token_dimension(spark: SparkSession, base: str) -> DataFrame:
-    return Models(spark, base).token_dim
+    return shared_models(spark, base).token_dim
 
 
 def observed_token_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -148,24 +173,24 @@ def flatten_tokens(spark: SparkSession, base: str) -> DataFrame:
 def enrich_transfers(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.enrichment import enriched_view
 
-    return enriched_view(Models(spark, base).enriched)
+    return enriched_view(shared_models(spark, base).enriched)
 
 
 def relayer_fee_lines(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.enrichment import relayer_fee_lines as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return build(m.current, m.token_dim)
 
 
 def flow_edges(spark: SparkSession, base: str) -> DataFrame:
-    return Models(spark, base).edges
+    return shared_models(spark, base).edges
 
 
 def enrichment_amount_audit(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.enrichment import enrichment_amount_audit as build
 
-    return build(Models(spark, base).enriched)
+    return build(shared_models(spark, base).enriched)
 
 
 # -------------------------------------------------------------------- flows
@@ -174,7 +199,7 @@ def enrichment_amount_audit(spark: SparkSession, base: str) -> DataFrame:
 def net_flow_hours(spark: SparkSession, base: str, hours: int) -> DataFrame:
     from bridgelens.plans.flows import net_flow_table
 
-    return net_flow_table(Models(spark, base).edges, hours)
+    return net_flow_table(shared_models(spark, base).edges, hours)
 
 
 def net_flow_1h(spark: SparkSession, base: str) -> DataFrame:
@@ -200,31 +225,31 @@ def net_flow_24h(spark: SparkSession, base: str) -> DataFrame:
 def daily_netting(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.flows import daily_netting as build
 
-    return build(Models(spark, base).edges)
+    return build(shared_models(spark, base).edges)
 
 
 def daily_netting_by_asset(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.flows import daily_netting as build
 
-    return build(Models(spark, base).edges, by=["asset"])
+    return build(shared_models(spark, base).edges, by=["asset"])
 
 
 def netting_medians(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.flows import netting_medians as build
 
-    return build(Models(spark, base).edges)
+    return build(shared_models(spark, base).edges)
 
 
 def netting_summary_90d(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     from bridgelens.plans.flows import netting_summary
 
-    return netting_summary(Models(spark, base).edges, as_of, 90)
+    return netting_summary(shared_models(spark, base).edges, as_of, 90)
 
 
 def netting_grid(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     from bridgelens.plans.flows import netting_grid as build
 
-    return build(Models(spark, base).edges, as_of)
+    return build(shared_models(spark, base).edges, as_of)
 
 
 # ------------------------------------------------------------------ pricing
@@ -258,7 +283,7 @@ def bridge_net_flow_hourly(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.bridges import bridge_net_flow, native_feed, other_feed
     from bridgelens.plans.pricing import hourly_prices as prices
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     t = m.tables
     feeds = native_feed(m.current, t.assets, t.token_symbols, t.chain_registry).withColumn("bridge", F.lit("native"))
     feeds = feeds.unionByName(other_feed(t.other_bridge_transfers, t.chain_registry).withColumn("bridge", F.lit("other")))
@@ -308,14 +333,14 @@ def gap_filled_liquidity_daily(spark: SparkSession, base: str) -> DataFrame:
 def router_fee_accrual(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.liquidity import router_fee_accrual as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return build(m.current, m.tables.assets)
 
 
 def lock_and_release(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.liquidity import lock_and_release as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return build(m.current, m.tables.assets)
 
 
@@ -329,7 +354,7 @@ def daily_tvl(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.liquidity import daily_tvl as build
     from bridgelens.plans.pricing import hourly_prices as prices
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     t = m.tables
     return build(t.liquidity_events, m.current, t.balance_snapshots, t.assets, t.token_symbols,
                  prices(t.price_ticks, t.assets, t.token_symbols))
@@ -339,7 +364,7 @@ def hourly_liquidity(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.liquidity import hourly_liquidity as build
     from bridgelens.plans.pricing import hourly_prices as prices
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     t = m.tables
     return build(t.liquidity_events, m.current, t.assets, t.token_symbols, prices(t.price_ticks, t.assets, t.token_symbols))
 
@@ -348,7 +373,7 @@ def slow_path_volume(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.liquidity import slow_path_volume as build
     from bridgelens.plans.pricing import hourly_prices as prices
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     t = m.tables
     return build(m.current, t.assets, t.token_symbols, prices(t.price_ticks, t.assets, t.token_symbols))
 
@@ -359,20 +384,20 @@ def slow_path_volume(spark: SparkSession, base: str) -> DataFrame:
 def latency_daily(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     from bridgelens.plans.latency import latency_daily as build
 
-    return build(Models(spark, base).enriched, as_of)
+    return build(shared_models(spark, base).enriched, as_of)
 
 
 def latency_labeled(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     from bridgelens.plans.latency import label_latency, latency_daily as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return label_latency(build(m.enriched, as_of), m.tables.chain_registry, m.token_dim)
 
 
 def latency_quantiles_approx(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     from bridgelens.plans.latency import latency_quantiles_approx as build
 
-    return build(Models(spark, base).enriched, as_of)
+    return build(shared_models(spark, base).enriched, as_of)
 
 
 # ------------------------------------------------------------------- volume
@@ -381,25 +406,25 @@ def latency_quantiles_approx(spark: SparkSession, base: str, as_of: dt.date = DE
 def daily_volume(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.volume import daily_volume as build
 
-    return build(Models(spark, base).enriched)
+    return build(shared_models(spark, base).enriched)
 
 
 def hourly_volume(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.volume import hourly_volume as build
 
-    return build(Models(spark, base).enriched)
+    return build(shared_models(spark, base).enriched)
 
 
 def transfer_metrics_daily(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.volume import transfer_metrics_daily as build
 
-    return build(Models(spark, base).current)
+    return build(shared_models(spark, base).current)
 
 
 def unique_senders_approx(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.volume import unique_senders_approx as build
 
-    return build(Models(spark, base).current)
+    return build(shared_models(spark, base).current)
 
 
 # ------------------------------------------------------------------ routers
@@ -432,7 +457,7 @@ def flatten_router_status(spark: SparkSession, base: str) -> DataFrame:
 def router_activity(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     from bridgelens.plans.routers import router_activity as build, router_bids as bids
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     t = m.tables
     return build(_balances_usd(t), bids(t.router_status), m.current, t.assets, as_of)
 
@@ -440,14 +465,14 @@ def router_activity(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT
 def router_metrics(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_DATE) -> DataFrame:
     from bridgelens.plans.routers import router_metrics as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return build(m.enriched, _balances_usd(m.tables), m.tables.assets, as_of)
 
 
 def transfers_with_balances(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.routers import transfers_with_balances as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return build(m.enriched, _balances_usd(m.tables))
 
 
@@ -471,7 +496,7 @@ def pool_metrics(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF_
     from bridgelens.plans.pools import pool_metrics as build, pool_tvl as tvl
     from bridgelens.plans.routers import router_metrics as rm
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     t = m.tables
     return build(tvl(t.pools, t.assets, t.price_ticks), rm(m.enriched, _balances_usd(t), t.assets, as_of), as_of)
 
@@ -494,7 +519,7 @@ def quote_probe_coverage(spark: SparkSession, base: str) -> DataFrame:
 def pathway_coverage(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.quotes import pathway_coverage as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return build(m.tables.router_status, m.current)
 
 
@@ -590,7 +615,7 @@ def stream_enrich_transfers(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.streaming.tables import read_current
 
     root = run_folder(spark, "stream_enrich_transfers")
-    lk = _lookups(Models(spark, base, f"{root}/models"))
+    lk = _lookups(shared_models(spark, base))
     for _ in range(2):
         start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
     return read_current(spark, f"{root}/table")
@@ -621,7 +646,7 @@ def stream_net_flow(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.streaming.tables import read_current
 
     root = run_folder(spark, "stream_net_flow")
-    lk = _lookups(Models(spark, base, f"{root}/models"))
+    lk = _lookups(shared_models(spark, base))
     for _ in range(2):
         start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
     return net_flow_result(read_current(spark, f"{root}/table"))
@@ -632,7 +657,7 @@ def stream_trailing_volume(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.streaming.tables import read_current
 
     root = run_folder(spark, "stream_trailing_volume")
-    lk = _lookups(Models(spark, base, f"{root}/models"))
+    lk = _lookups(shared_models(spark, base))
     for _ in range(2):
         start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
     return read_current(spark, f"{root}/table")
@@ -651,7 +676,7 @@ def nightly_build(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_A
 def swap_volume(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.pools import implied_swaps, swap_volume as build
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     return build(implied_swaps(m.current, m.tables.pools), "hour")
 
 
@@ -661,6 +686,6 @@ def daily_pool_tvl(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_
     from bridgelens.plans.pools import daily_pool_tvl as build, implied_swaps
     from bridgelens.sources.history import append_snapshot
 
-    m = Models(spark, base)
+    m = shared_models(spark, base)
     history = append_snapshot(m.tables.pools, run_folder(spark, "daily_pool_tvl") + "/pools_history", as_of)
     return build(implied_swaps(m.current, m.tables.pools), history)

@@ -97,3 +97,21 @@ def test_upsert_replay_and_older_versions_change_nothing(spark, scratch):
     upsert(mk([("a", 2, 20), ("b", 0, 5)]), root, ["k"], 1, newer_by="t")  # batch 1 replayed
     got = sorted((r.k, r.v) for r in read_current(spark, root).collect())
     assert got == [("a", 2), ("b", 1)]
+
+
+def test_shared_models_follow_input_changes(spark, scratch):
+    from bridgelens import jobs
+    from bridgelens.sources.tables import Tables
+    from comparison import data_dir
+
+    src = Tables(spark, f"{data_dir()}/sf0.001")
+    for name in jobs.MODEL_INPUTS:
+        src.read(name).write.parquet(f"{scratch}/{name}.parquet")
+    first = jobs.shared_models(spark, scratch)
+    assert jobs.shared_models(spark, scratch) is first
+    n = first.current.count()
+    extra = src.transfers.limit(1).withColumn("transfer_id", F.lit("0xnew"))
+    extra.write.mode("append").parquet(f"{scratch}/transfers.parquet")
+    second = jobs.shared_models(spark, scratch)
+    assert second is not first
+    assert second.current.count() == n + 1
