@@ -52,6 +52,7 @@ def _table_models(as_of_date: dt.date, as_of: dt.datetime) -> list[tuple[str, Ca
         ("flow_edges", lambda m: m.edges, ()),
         ("hourly_prices", prices, ()),
         ("latest_prices", lambda m: pricing.latest_prices(m.tables.price_ticks), ()),
+        *[(f"net_flow_{h}h", (lambda h: lambda m: flows.net_flow_table(m.edges, h))(h), ()) for h in (1, 3, 6, 12, 24)],
         ("daily_netting", lambda m: flows.daily_netting(m.edges), ()),
         ("daily_netting_by_asset", lambda m: flows.daily_netting(m.edges, by=["asset"]), ()),
         ("netting_summary_90d", lambda m: flows.netting_summary(m.edges, as_of_date, 90), ()),

@@ -645,10 +645,13 @@ def stream_net_flow(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.streaming.streams import net_flow_result, stream_net_flow as start
     from bridgelens.streaming.tables import read_current
 
+    from bridgelens.streaming.streams import record_late_versions
+
     root = run_folder(spark, "stream_net_flow")
     lk = _lookups(shared_models(spark, base))
     for _ in range(2):
-        start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
+        q = start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
+        record_late_versions(spark, q, f"{root}/late_versions")
     return net_flow_result(read_current(spark, f"{root}/table"))
 
 
