@@ -2,9 +2,10 @@
 tables (``<folder>/<table>.parquet``) and returns the job's DataFrame.
 
 Shared models (current transfers, the token dimension, enriched transfers)
-are built once per ``Models`` instance; the token dimension is written
-below the session's checkpoint folder so that every reader shares it and
-the planner sees its real size.
+are written once per ``Models`` instance below the session's checkpoint
+folder, so every reader shares them and the planner sees their real size;
+``shared_models`` hands the same instance to every job of the application
+while the input files stay unchanged.
 """
 
 from __future__ import annotations
