@@ -125,3 +125,23 @@ def test_patch_dimension(spark):
     extra = spark.createDataFrame([(99, "Other")], "chainid long, name string")
     out = sorted(tuple(r) for r in patch_dimension(base, over, "chainid", ["name"], extra).collect())
     assert out == [(1, "Ethereum"), (2, "Arb"), (99, "Other")]
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "cold", None]),
+                  st.integers(0, 5 * 86400), st.one_of(st.none(), st.floats(-100, 100))),
+        min_size=1, max_size=40),
+    slice_hours=st.sampled_from([1, 6, 24]),
+)
+def test_running_total_matches_brute_force(spark, rows, slice_hours):
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    out = running_total(df, ["k"], "t", "v", slice_seconds=slice_hours * 3600).collect()
+    got = sorted((r.k or "", r.t, r.running_total) for r in out)
+    exp = sorted(
+        (k or "", t, sum(v for kk, tt, v in rows if kk == k and tt <= t and v is not None))
+        for k, t, _ in rows
+    )
+    assert [g[:2] for g in got] == [e[:2] for e in exp]
+    assert all(abs(g[2] - e[2]) <= 1e-6 for g, e in zip(got, exp))
