@@ -76,7 +76,10 @@ def sync_transfers(spark: SparkSession, changes: DataFrame, root: str) -> str |
     merged = merge_latest(previous, new).withColumn("xcall_date", F.to_date(F.timestamp_seconds("xcall_timestamp")))
     version = state["version"] + 1
     path = f"{root}/v{version:06d}-{uuid.uuid4().hex}"
-    merged.write.partitionBy("xcall_date").parquet(path)
+    # Range-partition on (date, id) before the partitioned write: each task
+    # then writes one or two date folders instead of one file per date, and a
+    # busy date is split across tasks by transfer id ranges.
+    merged.repartitionByRange("xcall_date", "transfer_id").write.partitionBy("xcall_date").parquet(path)
     amount_rejects(new).write.parquet(f"{root}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
     _write_state(spark, root, {"version": version, "cursor": int(top), "path": path})
     return path
