@@ -61,7 +61,9 @@ class Models:
 
         t = self.tables
         full = enrich_transfers_full(self.current, t.price_ticks, t.chain_registry, self.token_dim)
-        return materialize(full, f"{self.workdir}/enriched_transfers")
+        # Files sorted by call time keep each row group to a narrow time range,
+        # so the date-window filters of latency and netting skip most of them.
+        return materialize(full.sortWithinPartitions("xcall_timestamp"), f"{self.workdir}/enriched_transfers")
 
     @cached_property
     def edges(self) -> DataFrame:
