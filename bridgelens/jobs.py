@@ -372,6 +372,13 @@ def hourly_liquidity(spark: SparkSession, base: str) -> DataFrame:
     return build(t.liquidity_events, m.current, t.assets, t.token_symbols, prices(t.price_ticks, t.assets, t.token_symbols))
 
 
+def router_utilisation_hourly(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import router_utilisation_hourly as build
+
+    m = shared_models(spark, base)
+    return build(m.tables.liquidity_events, m.current, m.tables.assets)
+
+
 def slow_path_volume(spark: SparkSession, base: str) -> DataFrame:
     from bridgelens.plans.liquidity import slow_path_volume as build
     from bridgelens.plans.pricing import hourly_prices as prices

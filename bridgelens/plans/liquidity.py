@@ -225,18 +225,17 @@ def daily_tvl(
     )
 
 
-def hourly_liquidity(
+def hourly_position(
     liquidity_events: DataFrame,
     current: DataFrame,
     assets: DataFrame,
-    token_symbols: DataFrame,
-    hourly_prices: DataFrame,
-    rate: float = FEE_RATE,
     delays: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Hourly liquidity net of funds in flight: ledger balance minus cumulative
-    locks plus cumulative releases.  Hours run from a key's first event,
-    lock or release to its last; hours without a price are dropped."""
+    """Dense hourly position of every key: ``router_dw`` (the hour's net ledger
+    movement, NULL without events), ``locked``/``released`` (0 when none), the
+    cumulative ``ledger_balance`` and the funds ``in_flight`` (cumulative locks
+    minus cumulative releases, with both cumulative sums kept).  Hours run
+    from a key's first event, lock or release to its last."""
     ledger = liquidity_ledger(liquidity_events, "hour").select(
         *KEY, F.col("bucket").alias("hour"), F.col("net_movement").alias("router_dw")
     )
@@ -247,12 +246,29 @@ def hourly_liquidity(
         "released", F.coalesce("released", F.lit(0.0))
     )
     w = Window.partitionBy(*KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    total = (
-        F.sum(F.coalesce("router_dw", F.lit(0.0))).over(w)
-        - F.sum("locked").over(w)
-        + F.sum("released").over(w)
+    return (
+        dense.withColumn("ledger_balance", F.sum(F.coalesce("router_dw", F.lit(0.0))).over(w))
+        .withColumn("cum_locked", F.sum("locked").over(w))
+        .withColumn("cum_released", F.sum("released").over(w))
+        .withColumn("in_flight", F.col("cum_locked") - F.col("cum_released"))
+    )
+
+
+def hourly_liquidity(
+    liquidity_events: DataFrame,
+    current: DataFrame,
+    assets: DataFrame,
+    token_symbols: DataFrame,
+    hourly_prices: DataFrame,
+    rate: float = FEE_RATE,
+    delays: dict[str, int] | None = None,
+) -> DataFrame:
+    """Hourly liquidity net of funds in flight: ledger balance minus cumulative
+    locks plus cumulative releases.  Hours run from a key's first event,
+    lock or release to its last; hours without a price are dropped."""
+    dense = hourly_position(liquidity_events, current, assets, delays).withColumn(
+        "total_locked", F.col("ledger_balance") - F.col("cum_locked") + F.col("cum_released")
     )
-    dense = dense.withColumn("total_locked", total)
     priced = dense.join(_price_group_of_local(token_symbols), ["asset"], "left").join(
         hourly_prices.select("price_group", "hour", F.col("avg_price").alias("price")), ["price_group", "hour"]
     )
@@ -263,6 +279,22 @@ def hourly_liquidity(
     )
 
 
+def router_utilisation_hourly(
+    liquidity_events: DataFrame,
+    current: DataFrame,
+    assets: DataFrame,
+    delays: dict[str, int] | None = None,
+) -> DataFrame:
+    """Share of each router's ledger liquidity tied up in fast transfers not yet
+    released, per key and hour: ``utilisation = in_flight / ledger_balance``
+    (NULL when the balance is 0)."""
+    pos = hourly_position(liquidity_events, current, assets, delays)
+    return pos.select(
+        "hour", *KEY, "ledger_balance", "in_flight",
+        F.try_divide(F.col("in_flight"), F.col("ledger_balance")).alias("utilisation"),
+    )
+
+
 def slow_path_volume(
     current: DataFrame, assets: DataFrame, token_symbols: DataFrame, hourly_prices: DataFrame
 ) -> DataFrame:
