@@ -98,3 +98,15 @@ def test_nightly_then_full_refresh_spare_histories(spark, scratch):
     assert first["slippage_history_copy"] == second["slippage_history_copy"] == first["slippage_history"]
     assert first["pools_history"] == second["pools_history"]  # same as_of: the snapshot is replaced, not added
     assert first["enriched_transfers"] == second["enriched_transfers"] == first["transfers_current"]
+
+
+def test_funds_in_flight_return_to_zero(spark):
+    from pyspark.sql import Window
+
+    df = jobs.router_utilisation_hourly(spark, f"{data_dir()}/sf0.001")
+    key = Window.partitionBy("router", "domain", "asset")
+    df = df.withColumn("_scale", F.greatest(F.lit(1.0), F.max(F.abs("in_flight")).over(key)))
+    last = df.withColumn("_r", F.row_number().over(key.orderBy(F.col("hour").desc()))).where("_r = 1")
+    # Sums of the same amounts in another order leave only rounding residue.
+    assert all(abs(r.in_flight) <= 1e-9 * r._scale for r in last.collect())
+    assert df.where(F.col("in_flight") < -1e-9 * F.col("_scale")).count() == 0
