@@ -145,3 +145,25 @@ def test_running_total_matches_brute_force(spark, rows, slice_hours):
     )
     assert [g[:2] for g in got] == [e[:2] for e in exp]
     assert all(abs(g[2] - e[2]) <= 1e-6 for g, e in zip(got, exp))
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    edges=st.lists(
+        st.tuples(st.integers(0, 2 * 86400), st.sampled_from(["A", "B", None]), st.sampled_from(["B", "C"]),
+                  st.sampled_from(["x", None]), st.one_of(st.none(), st.floats(0, 1000))),
+        min_size=1, max_size=30),
+    hours=st.sampled_from([1, 6, 9, 24]),
+)
+def test_net_flow_matches_brute_force(spark, edges, hours):
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s), a, b, asset, v) for s, a, b, asset, v in edges]
+    df = spark.createDataFrame(rows, "ts timestamp, src string, dst string, asset string, amount double")
+    got = {(r.date, r.chain, r.asset): r.net_amount for r in net_flow(df, hours).collect()}
+    exp = {}
+    for ts, a, b, asset, v in rows:
+        day = ts.replace(hour=0, minute=0, second=0)
+        start = day + dt.timedelta(hours=(ts.hour // hours) * hours)
+        for chain, sign in ((a, 1), (b, -1)):
+            exp[(start, chain, asset)] = exp.get((start, chain, asset), 0.0) + sign * (v or 0.0)
+    assert set(got) == set(exp)
+    assert all(abs(got[k] - exp[k]) <= 1e-6 for k in exp)
