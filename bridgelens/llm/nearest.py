@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgelens.llm.tables import bounded_sample
+
 # Vectors per centre aimed at, most centres, and sampled vectors for each.
 PER_CENTRE, MAX_CENTRES, SAMPLE_PER_CENTRE = 5_000, 2_048, 64
 # Share of the centres that a query visits, and how many at least.
@@ -126,8 +128,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
     size, total = sizes["size"], sizes["count"]
     vectors, queries = vectors.where(F.size("vector") == size), queries.where(F.size("vector") == size)
     count = max(1, min(MAX_CENTRES, total // PER_CENTRE))
-    share = min(1.0, 1.2 * SAMPLE_PER_CENTRE * count / total + 1e-3)
-    sample = vectors.where(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("vector").limit(SAMPLE_PER_CENTRE * count * 2).toArrow()
+    sample = bounded_sample(vectors.select("vector"), SAMPLE_PER_CENTRE * count, "vector").toArrow()
     sample = _unit(_matrix(sample["vector"], size)) if sample.num_rows >= count else np.zeros((0, size))
     centres = fit_centres(sample.astype(np.float32), count) if len(sample) else np.zeros((1, size), np.float32)
     probes = min(len(centres), max(LEAST_PROBES, math.ceil(PROBES * len(centres))))

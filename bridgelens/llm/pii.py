@@ -244,7 +244,8 @@ def model_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
             i, start = places[first + k]
             middle = decoded[k, quarter : WINDOW - quarter]
             for j in np.flatnonzero(middle).tolist():
-                tags.setdefault(i, {})[start + quarter + j] = int(middle[j])
+                if 0 <= start + quarter + j < len(texts[i]):  # not what fills windows up
+                    tags.setdefault(i, {})[start + quarter + j] = int(middle[j])
     for i, own in tags.items():
         for at in sorted(own):
             kind = KINDS[own[at] - 1]

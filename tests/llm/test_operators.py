@@ -1,0 +1,185 @@
+"""Each operator against brute force, an exact round trip or known answers."""
+
+import os
+import random
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from bridgelens.llm import bpe, decontamination, jaccard_join, language, nearest, pii, sharding, token_files, toxicity, url_reputation
+
+WORDS = [f"w{i}" for i in range(3000)]
+SCHEMA = "doc_id long, text string, n int, id string"  # two columns that clash with inner names
+
+
+def frame(spark, texts, schema=SCHEMA):
+    return spark.createDataFrame([(i, t, 0, "x") for i, t in texts], schema)
+
+
+def prose(rng, n):
+    return " ".join(rng.choices(WORDS, k=n))
+
+
+@pytest.mark.parametrize("k, percent", [(3, 90), (5, 80)])
+def test_near_copies_match_brute_force(spark, k, percent):
+    rng, texts = random.Random(k), []
+    for size in (3, 8, 20, 60, 200):
+        for _ in range(5):
+            base = prose(rng, size).split()
+            for _ in range(9):
+                copy = list(base)
+                for _ in range(rng.randrange(0, max(2, size // 12))):
+                    copy[rng.randrange(len(copy))] = rng.choice(WORDS)
+                texts.append(" ".join(copy))
+    texts += [None, "", " \n ", "One", "one", "one  ONE"]
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[i : i + k]) for i in range(len(w) - k + 1)} if len(w) >= k else {tuple(w)} if w else set())
+    root = list(range(len(texts)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                x, y = sorted((top(i), top(j)))
+                root[y] = x
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(frame(spark, enumerate(texts)), k, percent).collect()}
+    assert found == {i: (len(s), top(i)) for i, s in enumerate(sets)}
+
+
+def test_leaks_are_found_and_others_left_alone(spark):
+    rng = random.Random(1)
+    items = [prose(rng, n) for n in (12, 25, 50)]
+    edited = items[1].split()
+    edited[12] = "changed"
+    texts = [prose(rng, 300), f"{prose(rng, 37)} {items[0].upper()}, {prose(rng, 90)}", f"x {' '.join(edited)}", items[2], None, ""]
+    benchmark = spark.createDataFrame([*enumerate(items), (7, None), (8, "too short")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(frame(spark, enumerate(texts)), benchmark).collect()}
+    assert found == {(1, 0, 0), (2, 1, 1), (3, 2, 0)}
+    assert {r.doc_id for r in decontamination.without_leaks(frame(spark, enumerate(texts)), benchmark).collect()} == {0, 4, 5}
+
+
+def test_language_of_held_out_texts(spark):
+    rng = random.Random(2)
+    syllables = {"aa": ["ba", "ko", "mi", "tu"], "bb": ["sch", "ein", "ung", "er"], "cc": ["eau", "oir", "les", "qu"]}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 5))) for _ in range(80))
+
+    labelled = spark.createDataFrame([(lang, text(lang)) for lang in syllables for _ in range(40)], "lang string, text string")
+    texts = [text(lang) for lang in syllables] + [None, "", "123 !"]
+    found = language.classify(frame(spark, enumerate(texts)), language.train(labelled)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["aa", "bb", "cc", "und", "und", "und"]
+
+
+def test_shards_fit_and_hold_every_row(spark):
+    rng = random.Random(3)
+    texts = [(i, "é" * rng.randrange(0, 400)) for i in range(500)] + [(None, None), (7, "same"), (7, "same")]
+    found = sharding.assign(frame(spark, texts), 5000, ["doc_id"]).collect()
+    sizes = {}
+    for r in found:
+        sizes[r.shard] = sizes.get(r.shard, 0) + r.bytes
+    assert len(found) == len(texts) and max(sizes.values()) <= 5000
+    assert all(r.shard_bytes == sizes[r.shard] for r in found)
+    assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
+    assert sharding.assign(frame(spark, []), 5000, ["doc_id"]).count() == 0
+
+
+def test_nearest_vectors_match_brute_force(spark):
+    x = np.random.default_rng(4).standard_normal((400, 16))
+    x[10] = x[11] = x[12]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest(vectors, vectors.where("vec_id % 50 = 0 or vec_id = 11"), 5).collect()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    for query in (0, 11, 50, 350):
+        cosine = (unit @ unit[query]).round(12)
+        best = sorted((i for i in range(400) if i != query), key=lambda i: (-cosine[i], i))[:5]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == best
+
+
+def test_urls_by_rule_and_reputation(spark):
+    urls = ["http://A.Example.org/es/1?x", "https://x.org/a#b", "http://bad.net/1", "http://good.net", "nothing", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    outcomes = spark.createDataFrame([("bad.net", 1)] * 60 + [("good.net", 0)] * 60 + [(None, 1), ("x.org", None)], "host string, bad int")
+    found = url_reputation.judge(pages, outcomes, [("allow", "org", "/"), ("block", "example.org", "/es/")]).orderBy("page_id").collect()
+    assert [(r.host, r.path, r.rule, r.verdict) for r in found] == [
+        ("a.example.org", "/es/1", "example.org/es/", "block"), ("x.org", "/a", "org/", "allow"), ("bad.net", "/1", None, "block"),
+        ("good.net", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"),
+    ]
+
+
+TEXTS = [None, "", "  ", "aaaaaaa aaaaaa", "Hello<|endoftext|>World", "İstanbul ΣΑΣ éclair a\x1cb", "don't I'LL '''s 12345 x²", "你好 😀😀", "ab" * 3000, "Hello, World."]
+
+
+def test_encoding_matches_the_library(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for r in bpe.encode(frame(spark, enumerate(TEXTS))).collect():
+        ids = library.encode(TEXTS[r.doc_id] or "", add_special_tokens=False).ids
+        assert r.token_ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_token_files_return_what_was_written(spark, tmp_path):
+    path, expected = str(tmp_path / "ids"), {r.doc_id: r.token_ids for r in bpe.encode(frame(spark, enumerate(TEXTS))).collect()}
+    token_files.write_token_files(frame(spark, reversed(list(enumerate(TEXTS)))), path)
+    found = {r.doc_id: (r.start, r.token_ids) for r in token_files.read_token_files(spark, path).collect()}
+    start = 0
+    for i in range(len(TEXTS)):
+        assert found[i] == (start, [*expected[i], 1])
+        start += len(expected[i]) + 1
+
+
+def test_damaged_blocks_are_noticed():
+    blocks, checks = token_files.pack_page(np.arange(5000) % 700, 49408)
+    with pytest.raises(ValueError):
+        token_files.unpack_page([blocks[0][:40] + b"\0\0\0\0" + blocks[0][44:], *blocks[1:]], checks, 5000, 49408)
+
+
+def test_personal_data_is_found_and_masked(spark):
+    # The addresses and numbers are made up for the test.
+    text = "a b.c@mail.example.com x 10.0.0.255 y 4111 1111 1111 1111 z +1 (555) 010-9999 q 1.2.3.400 4111111111111112"
+    rows = frame(spark, [(0, text), (1, None), (2, ""), (3, "no data here")])
+    tagger = pii.Tagger()
+    found = {r.doc_id: r for r in pii.annotate(rows, tagger).collect()}
+    assert [(s.kind, text[s.start : s.end]) for s in found[0].base] == [
+        ("email", "b.c@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
+    assert not found[1].base and not found[2].spans and not found[3].spans
+    masked = {r.doc_id: r.text for r in pii.mask(rows, tagger).collect()}
+    assert masked[0].startswith("a <email> x <ip> y <card> z <phone> q") and masked[1] is None and masked[3] == "no data here"
+
+
+def test_tagger_learns_and_its_gradient_is_right():
+    rng, tagger = np.random.default_rng(0), pii.Tagger()
+    x, y = rng.integers(0, pii.CLASSES, (3, 9)), rng.integers(0, pii.TAGS, (3, 9))
+    loss, slopes = tagger.gradient(x, y)
+    for name, slope in slopes.items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        tagger.p[name][at] += 1e-5
+        assert (tagger.gradient(x, y)[0] - loss) / 1e-5 == pytest.approx(slope[at], rel=1e-2)
+        tagger.p[name][at] -= 1e-5
+
+
+def test_disguised_words_are_restored_and_scored(spark):
+    rng = random.Random(5)
+    # Mild made-up insults stand for toxic text.
+    texts = [(prose(rng, 60).replace("w", "word") + (" grumblehead, word3 grumblehead" if i % 2 else ""), i % 2) for i in range(200)]
+    model = toxicity.train(spark.createDataFrame(texts, "text string, toxic int"))
+    cases = ["word1 grumblehead grumblehead", "gr0mbl3head g r u m b l e h e a d grumbleheaaaad", "word5 word7", None, ""]
+    found = {r.doc_id: r.predicted for r in toxicity.score(frame(spark, enumerate(cases)), model).collect()}
+    assert found == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0}
+    assert {r.doc_id for r in toxicity.reject(frame(spark, enumerate(cases)), model).collect()} == {2, 3, 4}
+
+
+def test_components_follow_long_chains(spark):
+    from bridgelens.llm.tables import components
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 90)], "a long, b long")
+    found = {r.id: r.root for r in components(edges).collect()}
+    assert found == {**{i: 0 for i in range(41)}, 90: 90, 100: 90}
