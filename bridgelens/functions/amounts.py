@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Base-unit amounts accepted as exact integers: 1 to 38 ASCII digits, nothing else.
-UINT_PATTERN = "^[0-9]{1,38}$"
+UINT_PATTERN = r"^[0-9]{1,38}\z"
 # A quote result: 0x followed by 1 to 30 hex digits (at most 120 bits).
-HEX_RESULT_PATTERN = "^0x[0-9a-fA-F]{1,30}$"
+HEX_RESULT_PATTERN = r"^0x[0-9a-fA-F]{1,30}\z"
 
 _HEX_HALF = 15  # 15 hex digits = 60 bits, so each half fits a signed 64-bit integer
 _HALF_BASE = 16 ** _HEX_HALF

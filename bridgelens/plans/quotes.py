@@ -16,7 +16,7 @@ def slippage_curve(history: DataFrame, chain_registry: DataFrame) -> DataFrame:
     named = label(history, "domain_id", chains, "domain_id", "chain_name", "chain_name", fallback="domain_id")
     return named.select(
         "row_hash", "domain_id", "chain_name",
-        F.when(F.col("amount").rlike("^[0-9]+$"), F.col("amount").try_cast("double") / F.lit(1e18)).alias("amount_eth"),
+        F.when(F.col("amount").rlike(r"^[0-9]+\z"), F.col("amount").try_cast("double") / F.lit(1e18)).alias("amount_eth"),
         "slippage",
         F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp_time"),
     )

@@ -72,8 +72,8 @@ def transfer_metrics_daily(current: DataFrame) -> DataFrame:
     )
 
 
-def unique_senders_approx(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct senders (case-insensitive) per (day, route), from HyperLogLog++ sketches."""
+def unique_senders_approx(current: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct senders (case-insensitive) per (day, route), from HyperLogLog sketches of 2^log_buckets buckets."""
     return current.groupBy(
         F.to_date(F.timestamp_seconds("xcall_timestamp")).alias("day"), "origin_domain", "destination_domain"
-    ).agg(F.approx_count_distinct(F.lower("xcall_tx_origin"), rsd).alias("senders"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.lower("xcall_tx_origin"), log_buckets)).alias("senders"))

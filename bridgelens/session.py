@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC clock, ANSI semantics (Spark 4 default) and
@@ -41,12 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that keep state (histories, cursors, streaming checkpoints) or cut
-    lineage write below this folder.  When the session names none, a folder
-    below the session's warehouse location (shared storage on a cluster) is
-    set as the checkpoint folder.
+    lineage write below this folder.  A local session that names none gets a
+    folder below its warehouse; on a cluster that is an error, as executors
+    could not see each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
@@ -54,6 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was ever written there."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/bridgelens/{job}/{uuid.uuid4().hex}"

@@ -76,5 +76,5 @@ def flatten_router_status(router_status: DataFrame) -> DataFrame:
         F.get("_parts", 0).alias("origin_domain"),
         F.get("_parts", 1).alias("destination_domain"),
         F.get("_parts", 2).alias("token_address"),
-        F.when(F.col("bid").rlike("^[0-9]+$"), F.col("bid").try_cast("bigint")).alias("last_bid"),
+        F.when(F.col("bid").rlike(r"^[0-9]+\z"), F.col("bid").try_cast("bigint")).alias("last_bid"),
     )

@@ -14,11 +14,13 @@ from __future__ import annotations
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.functions.amounts import UINT_PATTERN
 from bridgelens.operators.latest import latest_per_key
+from bridgelens.session import is_missing_path
 from bridgelens.sources.history import read_or_none
 from bridgelens.sources.tables import TRANSFERS
 
@@ -45,8 +47,10 @@ def amount_rejects(transfers: DataFrame) -> DataFrame:
 def _read_state(spark: SparkSession, root: str) -> dict:
     try:
         rows = spark.read.text(f"{root}/_cursor/*").collect()
-    except Exception:
-        return {"version": 0, "cursor": None, "path": None}
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return {"version": 0, "cursor": None, "path": None}
+        raise  # an unreadable cursor must not start the table anew
     states = [json.loads(r.value) for r in rows]
     return max(states, key=lambda s: s["version"]) if states else {"version": 0, "cursor": None, "path": None}
 
