@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.llm.tables import components, written
@@ -213,7 +213,9 @@ def similar_groups(documents: DataFrame, k: int = 5, percent: int = 80, id_col:
     central = met.groupBy(F.col("a.id").alias("id")).agg(F.sum("here").alias("central"))
     ranked = met.withColumn("id", F.col("a.id")).join(central, "id").withColumn("rank", F.struct("central", -F.col("id")))
     ranked = ranked.withColumn("b", F.max(F.struct("rank", "a")).over(place)).where("b.a.id <> a.id")
-    up = _enough(ranked.select("a", F.col("b.a").alias("b"), "signature"))
+    # In a crowded place one meeting will do: who stays outside a large group would
+    # have to be compared with all of it.
+    up = _enough(ranked.select("a", F.col("b.a").alias("b"), "signature", "here"), F.col("here") > CROWDED)
     up = up.join(central.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.max_by("b", F.struct("times", "central", -F.col("b"))).alias("b"))
     near = written(compare(up, texts, k, percent).where("linked or more is not null").select("a", "b"), "near_pairs")
     group = components(near)
@@ -276,9 +278,10 @@ def keep_one(documents: DataFrame, k: int = 5, percent: int = 80, id_col: str =
     return documents.join(copies, id_col, "left_anti").select(documents.columns)
 
 
-def _enough(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) that meet as often as similar sets of their sizes must."""
+def _enough(pairs: DataFrame, or_at: Column | None = None) -> DataFrame:
+    """Pairs (a, b) that meet as often as similar sets of their sizes must, or at
+    a place where ``or_at`` holds."""
     smaller = F.when(F.col("a.n") < F.col("b.n"), F.col("a.need")).otherwise(F.col("b.need"))
-    crowds = F.max(F.col("signature").isin([crowd(i) for i in range(len(bands()))]))
+    crowds = F.max(F.col("signature").isin([crowd(i) for i in range(len(bands()))]) | (F.lit(False) if or_at is None else or_at))
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("times"), crowds.alias("crowds"))
     return pairs.where(F.col("crowds") | (F.col("times") >= smaller)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "times")
