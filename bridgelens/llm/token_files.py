@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bridgelens.llm.bpe import Memory, slices
 
-# Ids in a block, and blocks coded together.
+# Most ids in a block, and blocks coded together.
 BLOCK, LANES = 4096, 1024
 # Places in a block before which the counts of the third model are renewed.
 RENEWALS = (64, 192, 512, 1280, 2560)
@@ -152,13 +152,18 @@ def unpack(blocks: list[bytes], length: int, vocabulary: int) -> np.ndarray:
     return ids.T
 
 
+def block_size(total: int) -> int:
+    """Ids in a page's blocks: small pages have shorter ones, so as to fill lanes."""
+    return min(BLOCK, max(BLOCK // 8, total // (LANES // 4)))
+
+
 def pack_page(ids: np.ndarray, vocabulary: int) -> tuple[list[bytes], list[int]]:
     """Blocks and checksums of one run of ids."""
-    blocks, checks = [], []
-    for first in range(0, len(ids), BLOCK * LANES):
-        part = ids[first : first + BLOCK * LANES]
-        lanes = -(-len(part) // BLOCK)
-        length = min(BLOCK, len(part))
+    blocks, checks, size = [], [], block_size(len(ids))
+    for first in range(0, len(ids), size * LANES):
+        part = ids[first : first + size * LANES]
+        lanes = -(-len(part) // size)
+        length = min(size, len(part))
         # The last block is filled up with zeros; the page's sizes tell its end.
         full = np.zeros(lanes * length, np.int64)
         full[: len(part)] = part
@@ -170,10 +175,10 @@ def pack_page(ids: np.ndarray, vocabulary: int) -> tuple[list[bytes], list[int]]
 
 def unpack_page(blocks: list[bytes], checks: list[int], total: int, vocabulary: int) -> np.ndarray:
     """The run of ids; raises ValueError if a block does not match its checksum."""
-    parts = []
+    parts, size = [], block_size(total)
     for first in range(0, len(blocks), LANES):
-        left = total - first * BLOCK
-        rows = unpack(blocks[first : first + LANES], min(BLOCK, left), vocabulary)
+        left = total - first * size
+        rows = unpack(blocks[first : first + LANES], min(size, left), vocabulary)
         for i, row in enumerate(rows):
             if zlib.crc32(row.astype("<u4").tobytes()) != checks[first + i]:
                 raise ValueError(f"block {first + i} of a page is damaged")
