@@ -1,10 +1,10 @@
 """Nearest vectors by cosine, estimated from one-bit codes and then measured.
 
-Unit vectors are assigned to the nearest of some centres.  What separates a vector
-from its centre is rotated at random and kept as the signs of its components with
-two scalars: its length, and how well the signs match it.  The inner product with a
-query follows from the signs within a known error, so only vectors that may belong
-to the nearest are compared in full.
+What separates a unit vector from the nearest of some centres is rotated at random
+and kept as the signs of its components with two scalars: its length, and how well
+the signs match it.  The inner product with a query follows from the signs within a
+known error.  Every vector is estimated for every query, and only those that may
+belong to the nearest are compared in full.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from bridgelens.llm.tables import bounded_sample
 
 # Vectors per centre aimed at, most centres, and sampled vectors for each.
 PER_CENTRE, MAX_CENTRES, SAMPLE_PER_CENTRE = 5_000, 2_048, 64
-# Share of the centres that a query visits, and how many at least.
-PROBES, LEAST_PROBES = 0.25, 8
-# Vectors and queries compared at once.
-BLOCK, QUERIES = 20_000, 256
+# Most vectors and most queries that a task holds.  Small tables are dealt over more
+# tasks than that needs, of so many vectors at least.
+BLOCK, LEAST_BLOCKS, LEAST_VECTORS = 20_000, 16, 500
+# Queries compared at once.
+QUERIES = 256
 # Width of the error bound in standard deviations.
 CONFIDENCE = 3.0
 
@@ -41,13 +42,17 @@ def encode(residuals: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.packbits(turned > 0, axis=1), length, np.maximum(match, 1e-6)
 
 
-def estimate(codes: np.ndarray, length: np.ndarray, match: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Inner products of coded residuals with turned queries, and error bounds."""
+def estimate(codes: np.ndarray, length: np.ndarray, match: np.ndarray, own: np.ndarray, centres: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inner products of coded residuals with queries less their centres, and error bounds.
+
+    ``own`` is the centre of each residual; centres and queries are turned.
+    """
     size = queries.shape[1]
     signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
-    found = (queries @ signs.T) * (length / match / math.sqrt(size))
+    found = (queries @ signs.T - (centres[own] * signs).sum(axis=1)) * (length / match / math.sqrt(size))
     error = length * np.sqrt(np.maximum(1 - match**2, 0)) / match * (CONFIDENCE / math.sqrt(max(size - 1, 1)))
-    return found, np.linalg.norm(queries, axis=1)[:, None] * error
+    apart = (queries**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * queries @ centres.T
+    return found, np.sqrt(np.maximum(apart, 0))[:, own] * error
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -77,21 +82,25 @@ def _search(k: int, size: int, centres: np.ndarray):
     def run(key, vectors: pa.Table, queries: pa.Table) -> pa.Table:
         out = [[], [], []]
         if vectors.num_rows and queries.num_rows:
-            turn, centre = rotation(size), centres[key[0].as_py()].astype(np.float64)
+            turn = rotation(size)
             ids, full = vectors["id"].to_numpy(), _matrix(vectors["vector"], size)
             norms, asked = np.sqrt((full * full).sum(axis=1)), _matrix(queries["vector"], size)
-            units = full / norms[:, None]
-            codes = encode((units - centre).astype(np.float32), turn)
-            offset = units @ centre - centre @ centre
+            units = (full / norms[:, None]).astype(np.float32)
+            own = (units @ centres.T).argmax(axis=1)
+            codes = encode(units - centres[own], turn)
+            offset = ((units - centres[own]) * centres[own]).sum(axis=1)
+            # One more than asked for: a query may meet itself.
+            least = min(k + 1, len(ids))
             for first in range(0, queries.num_rows, QUERIES):
                 part = asked[first : first + QUERIES]
-                unit = _unit(part)
-                found, error = estimate(*codes, ((unit - centre) @ turn).astype(np.float32))
-                found = found + offset + (unit @ centre)[:, None]
-                # One more than asked for: a query may meet itself.
-                least = min(k + 1, len(ids))
-                bound = np.partition(found - error, len(ids) - least, axis=1)[:, len(ids) - least]
-                may = found + error >= bound[:, None]
+                unit = _unit(part).astype(np.float32)
+                found, error = estimate(*codes, own, centres @ turn, unit @ turn)
+                found += offset + (unit @ centres.T)[:, own]
+                # The true scores of the best by estimate are what others must reach.
+                top = np.argpartition(-found, least - 1, axis=1)[:, :least]
+                bound = np.einsum("qns,qs->qn", units[top], unit).min(axis=1)
+                may = found + error >= bound[:, None] - 1e-5
+                np.put_along_axis(may, top, True, axis=1)
                 for i, query in enumerate(queries["id"].slice(first, QUERIES).to_pylist()):
                     at = np.flatnonzero(may[i] & (ids != query))
                     score = (full[at] * part[i]).sum(axis=1) / (norms[at] * np.sqrt((part[i] * part[i]).sum()))
@@ -131,28 +140,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
     sample = bounded_sample(vectors.select("vector"), SAMPLE_PER_CENTRE * count, "vector").toArrow()
     sample = _unit(_matrix(sample["vector"], size)) if sample.num_rows >= count else np.zeros((0, size))
     centres = fit_centres(sample.astype(np.float32), count) if len(sample) else np.zeros((1, size), np.float32)
-    probes = min(len(centres), max(LEAST_PROBES, math.ceil(PROBES * len(centres))))
-
-    def place(many: int):
-        def run(batches):
-            for batch in batches:
-                near = _unit(_matrix(batch.column(1), size)).astype(np.float32) @ centres.T
-                own = np.argpartition(-near, many - 1, axis=1)[:, :many].astype(np.int32).reshape(-1)
-                rows = pa.array(np.repeat(np.arange(batch.num_rows), many))
-                yield pa.RecordBatch.from_arrays([pa.array(own), batch.column(0).take(rows), batch.column(1).take(rows)], ["centre", "id", "vector"])
 
-        return run
-
-    kind = vectors.schema["vector"].dataType.simpleString()
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     distinct = vectors.withColumn("place", first).where(F.col("place") <= k + 1).drop("place")
-    placed = distinct.mapInArrow(place(1), f"centre int, id long, vector {kind}")
-    asked = queries.mapInArrow(place(probes), f"centre int, id long, vector {kind}")
-    # Vectors around a busy centre are dealt over several blocks; queries visit all.
-    held = {r.centre: -(-r["count"] // BLOCK) for r in placed.groupBy("centre").count().collect()}
-    blocks = F.coalesce(*[F.when(F.col("centre") == c, F.lit(n)) for c, n in held.items() if n > 1], F.lit(1))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    found = placed.groupBy("centre", "block").cogroup(asked.groupBy("centre", "block")).applyInArrow(_search(k, size, centres), shape)
+    # Every block of vectors meets every block of queries.
+    blocks, parts = max(-(-total // BLOCK), min(LEAST_BLOCKS, total // LEAST_VECTORS), 1), max(-(-queries.count() // BLOCK), 1)
+
+    def dealt(rows: DataFrame, own: str, many: int, other: str, others: int) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("id", "vector"), F.lit(many)).cast("int"))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("block", "part")
+
+    placed, asked = dealt(distinct, "block", blocks, "part", parts), dealt(queries, "part", parts, "block", blocks)
+    found = placed.cogroup(asked).applyInArrow(_search(k, size, centres), shape)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

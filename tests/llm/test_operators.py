@@ -104,6 +104,18 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == best
 
 
+def test_neighbours_around_far_centres_are_found(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "PER_CENTRE", 50)
+    monkeypatch.setattr(nearest, "BLOCK", 700)
+    x = np.random.default_rng(6).standard_normal((3000, 32))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest(vectors, vectors.where("vec_id % 3 = 0"), 5).collect()}
+    cosine = (x / np.linalg.norm(x, axis=1)[:, None])[::3] @ (x / np.linalg.norm(x, axis=1)[:, None]).T
+    cosine[np.arange(1000), np.arange(0, 3000, 3)] = -2
+    best = {(3 * i, int(j)) for i, row in enumerate(np.argsort(-cosine, axis=1)[:, :5]) for j in row}
+    assert len(found) == len(best) and len(found & best) >= 0.99 * len(best)
+
+
 def test_urls_by_rule_and_reputation(spark):
     urls = ["http://A.Example.org/es/1?x", "https://x.org/a#b", "http://bad.net/1", "http://good.net", "nothing", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
