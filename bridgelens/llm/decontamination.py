@@ -1,11 +1,8 @@
 """Documents that repeat benchmark items, word for word or lightly edited.
 
-A random walk reads a run of words: at each step it notes the word under it and a
-random bit of that word says whether it moves on.  Two runs that differ by a few
-edits walk apart and fall into step again, so a small edit distance becomes a
-small number of differing notes.  Runs that agree in a few randomly chosen notes
-are candidates; several walks raise the chance that one of them agrees, and the
-edit distance of every candidate is then measured exactly.
+An item that may differ by e words is cut into e + 1 runs.  Each edit changes one run
+at most, so every copy within the limit still holds one of them word for word.  Where
+a document has such a run, the edit distance to the item is measured exactly.
 """
 
 from __future__ import annotations
@@ -22,64 +19,45 @@ from pyspark.sql import functions as F
 from bridgelens.llm.tables import keep_texts
 from bridgelens.llm.wordhash import mix, text_slices, word_hashes
 
-# Lengths of walks in words.  An item uses the longest that fits into it wherever
-# it starts between two windows of a document.
-WINDOWS = (8, 16, 32)
-# Words between the windows of a document.
-STRIDE = 4
-# Notes that must agree, and independent walks.  An exact copy always agrees; with
-# one word in ten edited an item of 30 words is found with more than 0.95.
-NOTES, WALKS = 6, 4
+# Words of a run that are compared at most, and the shortest items looked for.
+RUN, LEAST_WORDS = 8, 11
 # Benchmark items held by a task at once; a larger benchmark takes several passes.
 BLOCK_ITEMS = 20_000
 FILTER_BITS = 22
 
 _rng = np.random.default_rng(77)
-_SALT = _rng.integers(1, 2**63, WALKS, dtype=np.uint64)
-_AT = [[frozenset(_rng.choice(w, NOTES, replace=False).tolist()) for w in WINDOWS] for _ in range(WALKS)]
-_ODD = _rng.integers(1, 2**63, max(WINDOWS), dtype=np.uint64) | np.uint64(1)
+_ODD = _rng.integers(1, 2**63, RUN, dtype=np.uint64) | np.uint64(1)
 
 
-def walk_hashes(words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each walk and window length: its place in WINDOWS and a hash per start.
+def run_hashes(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length up to RUN with the hashes of all runs of so many words."""
+    total = np.zeros(len(words), np.uint64)
+    for length in range(1, min(RUN, len(words)) + 1):
+        total = total[: len(words) - length + 1] + words[length - 1 :] * _ODD[length - 1]
+        yield length, mix(total + np.uint64(length))
 
-    ``words`` has at least max(WINDOWS) more entries than the last start.
-    """
-    for walk in range(WALKS):
-        own, at = mix(words ^ _SALT[walk]), starts.copy()
-        noted = [np.full(len(starts), np.uint64(walk * len(WINDOWS) + i)) for i in range(len(WINDOWS))]
-        for step in range(max(WINDOWS)):
-            here = own[at]
-            for i, steps in enumerate(_AT[walk]):
-                if step in steps:
-                    noted[i] += here * _ODD[step]
-            at += ((here >> np.uint64(step)) & np.uint64(1)).view(np.int64)
-        for i in range(len(WINDOWS)):
-            yield i, mix(noted[i])
-
-
-def item_index(texts: list[str | None]) -> dict[str, np.ndarray]:
-    """Hashes of all walks from every start within the items, sorted."""
+
+def item_index(texts: list[str | None], max_edits: float) -> dict:
+    """Hashes of the runs that every item is cut into, sorted."""
     column, words = pa.array(texts, pa.string()), []
     for _, data, offsets in text_slices(column):
         found, _, rows = word_hashes(data, offsets, letters_only=True)
         words += [found[a:b] for a, b in zip(rows[:-1], rows[1:])]
-    hashes, items, shifts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-    pad = np.zeros(max(WINDOWS) + 1, np.uint64)
+    runs, lengths = [], set()
     for item, own in enumerate(words):
-        fits = [i for i, w in enumerate(WINDOWS) if w + STRIDE - 1 <= len(own)]
-        if fits:
-            starts = np.arange(len(own) - WINDOWS[fits[-1]] + 1)
-            for i, found in walk_hashes(np.concatenate([own, pad]), starts):
-                if i == fits[-1]:
-                    hashes.append(found)
-                    items.append(np.full(len(starts), item, np.int32))
-                    shifts.append(starts.astype(np.int32))
-    hashes = np.concatenate(hashes)
-    order = np.argsort(hashes, kind="stable")
+        if len(own) < LEAST_WORDS:
+            continue
+        parts = min(int(len(own) * max_edits) + 1, len(own))
+        cuts = [len(own) * i // parts for i in range(parts + 1)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            *_, (length, found) = run_hashes(own[start : min(end, start + RUN)])
+            lengths.add(length)
+            runs.append((int(found[0]), item, start))
+    runs.sort()
+    hashes = np.array([r[0] for r in runs], np.uint64)
     quick = np.zeros(1 << FILTER_BITS, bool)
     quick[hashes >> np.uint64(64 - FILTER_BITS)] = True
-    return {"words": words, "hashes": hashes[order], "items": np.concatenate(items)[order], "shifts": np.concatenate(shifts)[order], "quick": quick}
+    return {"words": words, "hashes": hashes, "items": [r[1] for r in runs], "shifts": [r[2] for r in runs], "lengths": lengths, "quick": quick}
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -97,19 +75,22 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 
 def _search(words: np.ndarray, rows: np.ndarray, index: dict, max_edits: float) -> dict[tuple[int, int], tuple[int, int]]:
     """Best edits and first word of every (row, item) found in a slice."""
-    starts = np.arange(0, len(words), STRIDE)
-    padded = np.concatenate([words, np.zeros(max(WINDOWS) + 1, np.uint64)])
     tried, best = set(), {}
-    for _, found in walk_hashes(padded, starts):
-        for at in np.flatnonzero(index["quick"][found >> np.uint64(64 - FILTER_BITS)]).tolist():
-            low, high = np.searchsorted(index["hashes"], found[at], "left"), np.searchsorted(index["hashes"], found[at], "right")
+    for length, found in run_hashes(words):
+        if length not in index["lengths"]:
+            continue
+        places = np.flatnonzero(index["quick"][found >> np.uint64(64 - FILTER_BITS)])
+        lows, highs = (np.searchsorted(index["hashes"], found[places], side) for side in ("left", "right"))
+        known = highs > lows
+        own_rows = np.searchsorted(rows, places[known], "right") - 1
+        for at, low, high, row in zip(places[known].tolist(), lows[known].tolist(), highs[known].tolist(), own_rows.tolist()):
             for k in range(low, high):
-                item, start = int(index["items"][k]), at * STRIDE - int(index["shifts"][k])
-                if (item, start) in tried:
+                item, start = index["items"][k], at - index["shifts"][k]
+                # The first exact copy in a text is met before all later ones.
+                if (row, item, start) in tried or best.get((row, item), (1,))[0] == 0:
                     continue
-                tried.add((item, start))
+                tried.add((row, item, start))
                 own = index["words"][item]
-                row = int(np.searchsorted(rows, at * STRIDE, "right")) - 1
                 most = int(len(own) * max_edits)
                 a, b = max(int(rows[row]), start - most), min(int(rows[row + 1]), start + len(own) + most)
                 if start >= rows[row] and np.array_equal(words[start : min(b, start + len(own))], own):
@@ -124,14 +105,14 @@ def _search(words: np.ndarray, rows: np.ndarray, index: dict, max_edits: float)
     return {(row, item): (edits, first - int(rows[row])) for (row, item), (edits, first) in best.items()}
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple[list[int], Broadcast]]:
+def _blocks(benchmark: DataFrame, max_edits: float, item_col: str, text_col: str) -> Iterator[tuple[list[int], Broadcast]]:
     """Ids and shared index of the benchmark's items, some at a time."""
     context = benchmark.sparkSession.sparkContext
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text")).where("text is not null")
     blocks = -(-items.count() // BLOCK_ITEMS) or 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        yield [r.item for r in rows], context.broadcast(item_index([r.text for r in rows]))
+        yield [r.item for r in rows], context.broadcast(item_index([r.text for r in rows], max_edits))
 
 
 def _found(texts: pa.Array, index: dict, max_edits: float) -> Iterator[tuple[int, int, int, int]]:
@@ -152,7 +133,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.
     NULL and empty texts match nothing; repeated rows are reported each.
     """
     texts, parts = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")), []
-    for ids, index in _blocks(benchmark, item_col, item_text_col):
+    for ids, index in _blocks(benchmark, max_edits, item_col, item_text_col):
 
         def run(batches: Iterator[pa.RecordBatch], ids=ids, index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -166,7 +147,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.15, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The rows, with all their columns, that repeat no benchmark item."""
-    for _, index in _blocks(benchmark, item_col, item_text_col):
+    for _, index in _blocks(benchmark, max_edits, item_col, item_text_col):
 
         def clean(texts: pa.Array, index=index) -> np.ndarray:
             keep = np.ones(len(texts), bool)

@@ -65,6 +65,20 @@ def test_leaks_are_found_and_others_left_alone(spark):
     assert {r.doc_id for r in decontamination.without_leaks(frame(spark, enumerate(texts)), benchmark).collect()} == {0, 4, 5}
 
 
+def test_every_copy_within_the_limit_is_found(spark):
+    rng, texts, items = random.Random(7), [], []
+    for n in (12, 14, 20, 35, 40, 59) * 20:
+        items.append(prose(rng, n))
+        copy = items[-1].split()
+        for i in range(int(n * 0.15)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = [f"new{i}"] * rng.randrange(2)
+        texts.append(f"{prose(rng, rng.randrange(40))} {' '.join(copy)} {prose(rng, 30)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame(spark, enumerate(texts)), benchmark).collect()}
+    assert found == {(i, i) for i in range(len(items))}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ba", "ko", "mi", "tu"], "bb": ["sch", "ein", "ung", "er"], "cc": ["eau", "oir", "les", "qu"]}
