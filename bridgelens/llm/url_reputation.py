@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgelens.llm.tables import written
+
 # A host is blocked if its share of bad pages is above this with the confidence
 # that so many standard deviations give.
 MAX_BAD, DEVIATIONS = 0.5, 1.645
@@ -58,15 +60,20 @@ def _shrunk(level: DataFrame, key: str, above: str | None) -> DataFrame:
     return level.withColumns({"a": F.col("bad") + F.col("weight") * mean, "b": F.col("n") - F.col("bad") + F.col("weight") * (1 - mean)}).drop("weight", "mean")
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """Posterior share of bad pages per host from rows of ``host`` and ``bad`` (0, 1).
+def _with_parents(hosts: DataFrame) -> DataFrame:
+    return hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+
+
+def reputations(outcomes: DataFrame) -> dict[str, DataFrame]:
+    """Posterior share of bad pages from rows of ``host`` and ``bad`` (0, 1).
 
-    Rows with NULL in either column say nothing.  Returns host, n, ``bad_share``
-    and ``bad_above``, the share it exceeds with the chosen confidence.  Hosts are
-    aggregated before any shuffle, so one that holds most pages is no burden.
+    Rows with NULL in either column say nothing.  Returns a table for each of host,
+    domain and suffix: the name, n, ``bad_share`` and ``bad_above``, the share it
+    exceeds with the chosen confidence.  Hosts are aggregated before any shuffle, so
+    one that holds most pages is no burden.
     """
     hosts = outcomes.where("host is not null and bad is not null").groupBy("host").agg(F.count("*").cast("double").alias("n"), F.sum("bad").cast("double").alias("bad"))
-    hosts = hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    hosts = _with_parents(written(hosts, "host_outcomes"))
     total = {"n": F.sum("n").alias("n"), "bad": F.sum("bad").alias("bad")}
     suffixes = hosts.groupBy("suffix").agg(*total.values())
     everything = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"))
@@ -76,18 +83,24 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     above = domains.select("domain", (F.col("a") / (F.col("a") + F.col("b"))).alias("mean"))
     hosts = _shrunk(hosts.join(above, "domain"), "host", "domain")
     share, pages = F.col("a") / (F.col("a") + F.col("b")), F.col("a") + F.col("b")
-    return hosts.select("host", F.col("n").cast("long").alias("n"), share.alias("bad_share"), F.greatest(F.lit(0.0), share - DEVIATIONS * F.sqrt(share * (1 - share) / (pages + 1))).alias("bad_above"))
+    above = F.greatest(F.lit(0.0), share - DEVIATIONS * F.sqrt(share * (1 - share) / (pages + 1)))
+    levels = {"host": hosts, "domain": domains, "suffix": suffixes}
+    return {name: level.select(name, F.col("n").cast("long").alias("n"), share.alias("bad_share"), above.alias("bad_above")) for name, level in levels.items()}
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """A verdict for every page: its longest rule's, else its host's reputation's.
 
-    Returns the id, host, path, ``rule`` and ``verdict`` (allow or block), with
-    ``bad_share`` of the host.  Hosts without labelled pages are allowed, as are
-    NULL urls and urls without ``://``, whose host and path are empty.
+    Returns the id, host, path, ``rule`` and ``verdict`` (allow or block), with the
+    ``bad_share`` that it was judged by.  A host without labelled pages is judged by
+    its registered domain, or else by its suffix, and allowed if neither has any.
+    NULL urls and urls without ``://``, whose host and path are empty, are allowed.
     """
     parts = pages.select(F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path"))
-    known = host_reputation(outcomes).where("host <> ''")
-    ruled = parts.join(known.select("host", "bad_share", "bad_above"), "host", "left").withColumn("ruled", matching_rule(F.col("host"), F.col("path"), rules))
+    known = _with_parents(parts.select("host").where("host <> ''").distinct())
+    for name, level in reputations(outcomes).items():
+        known = known.join(level.select(name, F.struct("bad_share", "bad_above").alias(f"of_{name}")), name, "left")
+    known = known.select("host", F.coalesce("of_host", "of_domain", "of_suffix").alias("known")).select("host", "known.*")
+    ruled = parts.join(known, "host", "left").withColumn("ruled", matching_rule(F.col("host"), F.col("path"), rules))
     own = F.when(F.col("bad_above") > MAX_BAD, "block").otherwise("allow")
     return ruled.select(F.col("id").alias(id_col), "host", "path", "ruled.rule", F.coalesce("ruled.verdict", own).alias("verdict"), "bad_share")

@@ -141,6 +141,16 @@ def test_urls_by_rule_and_reputation(spark):
     ]
 
 
+def test_hosts_without_labels_are_judged_by_what_is_above_them(spark):
+    urls = ["http://new.bad.net/", "http://new.good.net/", "http://other.zip/", "http://other.org/", "http://other.new/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labelled = {"a.bad.net": 1, "b.bad.net": 1, "a.good.net": 0, "b.good.net": 0, "x.zip": 1, "y.zip": 1, "x.org": 0, "y.org": 0}
+    outcomes = spark.createDataFrame([(host, bad) for host, bad in labelled.items() for _ in range(60)], "host string, bad int")
+    found = url_reputation.judge(pages, outcomes, []).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow", "block", "allow", "allow"]
+    assert found[0].bad_share > 0.9 and found[4].bad_share is None
+
+
 TEXTS = [None, "", "  ", "aaaaaaa aaaaaa", "Hello<|endoftext|>World", "İstanbul ΣΑΣ éclair a\x1cb", "don't I'LL '''s 12345 x²", "你好 😀😀", "ab" * 3000, "Hello, World."]
 
 
