@@ -8,7 +8,7 @@ estimated from how much the members of a level differ.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.llm.tables import written
@@ -44,20 +44,23 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def _shrunk(level: DataFrame, key: str, above: str | None) -> DataFrame:
-    """Add ``a`` and ``b``: the beta posterior of each ``key`` under its parent's."""
-    place = Window.partitionBy(*([above] if above else [F.lit(0)]))
-    mean = F.col("mean")
+def _shrunk(level: DataFrame, above: str, means: DataFrame) -> DataFrame:
+    """Add ``a`` and ``b``: the beta posterior of each member under its parent's.
+
+    ``means`` has the ``mean`` of each parent.  Sums per parent are combined before
+    the shuffle, so one with very many members is no burden.
+    """
+    n, bad, mean = F.col("n"), F.col("bad"), F.col("mean")
+    sums = level.groupBy(above).agg(F.count("*").alias("members"), F.sum(n).alias("pages"), F.sum(n * n).alias("squares"), F.sum(bad).alias("all_bad"), F.sum(bad * bad / n).alias("bad_squares"))
     # Moments: members that differ more than chance alone explains need less of
     # their parent's mean.
-    spread = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - mean, 2)).over(place)
-    members, pages, squares = F.count("*").over(place), F.sum("n").over(place), F.sum(F.col("n") * F.col("n")).over(place)
+    spread = F.col("bad_squares") - 2 * mean * F.col("all_bad") + mean * mean * F.col("pages")
     chance = mean * (1 - mean)
-    between = (spread - (members - 1) * chance) / F.greatest(pages - squares / pages, F.lit(1e-9))
+    between = (spread - (F.col("members") - 1) * chance) / F.greatest(F.col("pages") - F.col("squares") / F.col("pages"), F.lit(1e-9))
     weight = F.when(between > 0, chance / between - 1).otherwise(WEIGHTS[1])
     weight = F.least(F.greatest(weight, F.lit(WEIGHTS[0])), F.lit(WEIGHTS[1]))
-    level = level.withColumn("weight", weight)
-    return level.withColumns({"a": F.col("bad") + F.col("weight") * mean, "b": F.col("n") - F.col("bad") + F.col("weight") * (1 - mean)}).drop("weight", "mean")
+    priors = sums.join(means, above).select(above, (weight * mean).alias("prior_bad"), (weight * (1 - mean)).alias("prior_good"))
+    return level.join(priors, above).withColumns({"a": bad + F.col("prior_bad"), "b": n - bad + F.col("prior_good")}).drop("prior_bad", "prior_good")
 
 
 def _with_parents(hosts: DataFrame) -> DataFrame:
@@ -74,16 +77,13 @@ def reputations(outcomes: DataFrame) -> dict[str, DataFrame]:
     """
     hosts = outcomes.where("host is not null and bad is not null").groupBy("host").agg(F.count("*").cast("double").alias("n"), F.sum("bad").cast("double").alias("bad"))
     hosts = _with_parents(written(hosts, "host_outcomes"))
-    total = {"n": F.sum("n").alias("n"), "bad": F.sum("bad").alias("bad")}
-    suffixes = hosts.groupBy("suffix").agg(*total.values())
-    everything = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"))
-    suffixes = _shrunk(suffixes.crossJoin(F.broadcast(everything)), "suffix", None)
-    above = suffixes.select("suffix", (F.col("a") / (F.col("a") + F.col("b"))).alias("mean"))
-    domains = _shrunk(hosts.groupBy("suffix", "domain").agg(*total.values()).join(above, "suffix"), "domain", "suffix")
-    above = domains.select("domain", (F.col("a") / (F.col("a") + F.col("b"))).alias("mean"))
-    hosts = _shrunk(hosts.join(above, "domain"), "host", "domain")
-    share, pages = F.col("a") / (F.col("a") + F.col("b")), F.col("a") + F.col("b")
-    above = F.greatest(F.lit(0.0), share - DEVIATIONS * F.sqrt(share * (1 - share) / (pages + 1)))
+    total = F.sum("n").alias("n"), F.sum("bad").alias("bad")
+    share = F.col("a") / (F.col("a") + F.col("b"))
+    everything = hosts.groupBy(F.lit("all").alias("root")).agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"))
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*total).withColumn("root", F.lit("all")), "root", everything)
+    domains = _shrunk(hosts.groupBy("suffix", "domain").agg(*total), "suffix", suffixes.select("suffix", share.alias("mean")))
+    hosts = _shrunk(hosts, "domain", domains.select("domain", share.alias("mean")))
+    above = F.greatest(F.lit(0.0), share - DEVIATIONS * F.sqrt(share * (1 - share) / (F.col("a") + F.col("b") + 1)))
     levels = {"host": hosts, "domain": domains, "suffix": suffixes}
     return {name: level.select(name, F.col("n").cast("long").alias("n"), share.alias("bad_share"), above.alias("bad_above")) for name, level in levels.items()}
 

@@ -151,6 +151,14 @@ def test_hosts_without_labels_are_judged_by_what_is_above_them(spark):
     assert found[0].bad_share > 0.9 and found[4].bad_share is None
 
 
+def test_hosts_of_one_domain_are_not_gathered_in_one_task(spark):
+    outcomes = spark.createDataFrame([(f"h{i % 40}.{'ab'[i % 2]}.net", int(i % 7 < 3)) for i in range(900)], "host string, bad int")
+    levels = url_reputation.reputations(outcomes)
+    for level in levels.values():
+        assert "Window" not in level._jdf.queryExecution().toString()
+    assert [levels[name].count() for name in ("host", "domain", "suffix")] == [40, 2, 1]
+
+
 TEXTS = [None, "", "  ", "aaaaaaa aaaaaa", "Hello<|endoftext|>World", "İstanbul ΣΑΣ éclair a\x1cb", "don't I'LL '''s 12345 x²", "你好 😀😀", "ab" * 3000, "Hello, World."]
 
 
