@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from bridgelens.llm.tables import keep_texts
 from bridgelens.llm.wordhash import mix, text_slices, word_hashes
 
-# Words of a run that are compared at most, and the shortest items looked for.
-RUN, LEAST_WORDS = 8, 11
+# Words of a run that are compared at most.
+RUN = 8
 # Benchmark items held by a task at once; a larger benchmark takes several passes.
 BLOCK_ITEMS = 20_000
 FILTER_BITS = 22
@@ -45,7 +45,7 @@ def item_index(texts: list[str | None], max_edits: float) -> dict:
         words += [found[a:b] for a, b in zip(rows[:-1], rows[1:])]
     runs, lengths = [], set()
     for item, own in enumerate(words):
-        if len(own) < LEAST_WORDS:
+        if not len(own):
             continue
         parts = min(int(len(own) * max_edits) + 1, len(own))
         cuts = [len(own) * i // parts for i in range(parts + 1)]
@@ -126,11 +126,12 @@ def _found(texts: pa.Array, index: dict, max_edits: float) -> Iterator[tuple[int
 def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.15, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Benchmark items that documents contain with few word edits.
 
-    Words are runs of letters and digits, compared without case.  Returns for each
-    document and item found: both ids, ``edits`` (words changed, added or missing,
-    at most ``max_edits`` of the item's) and ``first_word``, where the best match
-    begins.  Items of fewer than 11 words are common phrases and not looked for;
-    NULL and empty texts match nothing; repeated rows are reported each.
+    Words are runs of letters and digits, compared without case, and single characters
+    in scripts without spaces.  Returns for each document and item found: both ids,
+    ``edits`` (words changed, added or missing, at most ``max_edits`` of the item's)
+    and ``first_word``, where the best match begins.  Items of few words are found
+    as well, of fewer than 1 / max_edits only as exact copies.  NULL and empty texts
+    match nothing; repeated rows are reported each.
     """
     texts, parts = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")), []
     for ids, index in _blocks(benchmark, max_edits, item_col, item_text_col):

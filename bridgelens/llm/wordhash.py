@@ -24,6 +24,11 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+# First and last characters of scripts written without spaces between words: Thai to
+# Myanmar, Khmer, and Chinese and Japanese.
+_UNSPACED = np.array([(0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3040, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -69,17 +74,34 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """First bytes of the characters of unspaced scripts, and the bytes after them."""
+    at = np.flatnonzero(data >= 0xE0)
+    if not len(at):
+        return at
+    tail = [data[np.minimum(at + i, len(data) - 1)].astype(np.int64) & 0x3F for i in (1, 2, 3)]
+    lead, long = data[at].astype(np.int64), data[at] >= 0xF0
+    code = np.where(long, (lead & 7) << 18 | tail[0] << 12 | tail[1] << 6 | tail[2], (lead & 15) << 12 | tail[0] << 6 | tail[1])
+    block = np.searchsorted(_UNSPACED[:, 0], code, "right") - 1
+    own = (block >= 0) & (code <= _UNSPACED[block, 1])
+    ends = at[own] + 3 + long[own]
+    return np.concatenate([at[own], ends[ends < len(data)]])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each word, its first byte, and the word offsets of the rows.
 
     Words are runs between white space (0x20, 0x09-0x0D) with A-Z read as a-z;
-    with ``letters_only`` any ASCII byte but letters and digits separates them.
+    with ``letters_only`` any ASCII byte but letters and digits separates them,
+    and each character of a script without spaces is a word.
     """
     value, split = _TABLES[letters_only]
     gap = split[data]
     before = np.empty(len(data), bool)
     before[1:] = gap[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = True
+    if letters_only:
+        before[_unspaced(data)] = True
     starts = np.flatnonzero(before & ~gap)
     rows = np.searchsorted(starts, offsets)
     if not len(starts):

@@ -79,6 +79,14 @@ def test_every_copy_within_the_limit_is_found(spark):
     assert found == {(i, i) for i in range(len(items))}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["Name the capital of Peru", "one", "水的沸点是多少度", "a b c d e f g"]
+    texts = ["so: name the CAPITAL of peru?", "none of these", "请问水的沸点是多少度呢", "水的沸点是多少", "x a b c d X f g", "that one", "name the capital of Chile"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontamination.find_leaks(frame(spark, enumerate(texts)), benchmark).collect()}
+    assert found == {(0, 0, 0), (2, 2, 0), (3, 2, 1), (4, 3, 1), (5, 1, 0)}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ba", "ko", "mi", "tu"], "bb": ["sch", "ein", "ung", "er"], "cc": ["eau", "oir", "les", "qu"]}
