@@ -60,12 +60,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
     """About ``most`` rows, and never more, chosen by a hash of ``keys``.
 
-    The same rows give the same sample in any order.  They are thinned out where
-    they lie, so no task holds more than its share.
+    Of rows with equal keys one counts and one can be chosen.  The same rows give the
+    same sample in any order.  They are thinned out where they lie, so no task holds
+    more than its share.
     """
-    total = max(1, rows.count())
+    place = F.xxhash64(*keys)
+    total = max(1, rows.select(place.alias("place")).distinct().count())
     share = min(1.0, 1.1 * most / total + 20 / total)
-    return rows.where(F.pmod(F.xxhash64(*keys), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy(F.xxhash64(*keys), *keys).limit(most)
+    thinned = rows.where(F.pmod(place, F.lit(1 << 30)) < int(share * (1 << 30)))
+    return thinned.dropDuplicates(list(keys)).orderBy(place, *keys).limit(most)
 
 
 def rewrite_texts(rows: DataFrame, change: Callable[[list[str | None]], list[str | None]], text_col: str) -> DataFrame:

@@ -235,3 +235,10 @@ def test_components_follow_long_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 90)], "a long, b long")
     found = {r.id: r.root for r in components(edges).collect()}
     assert found == {**{i: 0 for i in range(41)}, 90: 90, 100: 90}
+
+
+def test_copies_count_once_in_a_sample(spark):
+    from bridgelens.llm.tables import bounded_sample
+
+    rows = frame(spark, [(i, f"text {i % 20}") for i in range(10_000)])
+    assert sorted(r.text for r in bounded_sample(rows, 100, "text").collect()) == sorted(f"text {i}" for i in range(20))
