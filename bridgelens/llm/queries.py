@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgelens.llm import bpe, decontamination, jaccard_join, language, nearest, pii, sharding, token_files, toxicity, url_reputation
-from bridgelens.llm.tables import read_table
+from bridgelens.llm import alignment, bpe, decontamination, jaccard_join, language, nearest, pii, quality, sharding, token_files, toxicity, url_reputation
+from bridgelens.llm.tables import read_table, written
 from bridgelens.session import run_folder
 
 SHARD_BYTES = 64 << 20
@@ -94,3 +94,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.concat_ws(",", F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
 
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    found = alignment.align(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.rate_links(found.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; one fold in five is kept out of training."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    described = written(quality.describe(read_table(spark, folder, "documents")), "described_texts")
+    model = quality.train(described.join(labels.where(~held_out), "doc_id"))
+    return quality.score(described, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
