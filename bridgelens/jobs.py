@@ -686,19 +686,81 @@ def nightly_build(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_A
     return run(spark, base, run_folder(spark, "nightly_build"), as_of)
 
 
+# -------------------------------------------------------------- pool trades
+
+
 def swap_volume(spark: SparkSession, base: str) -> DataFrame:
-    from bridgelens.plans.pools import implied_swaps, swap_volume as build
+    from bridgelens.plans.pools import swap_volume as build
+
+    return build(Tables(spark, base).swaps, "hour")
+
+
+def daily_pool_tvl(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.pools import daily_pool_tvl as build
+
+    t = Tables(spark, base)
+    return build(t.swaps, t.pools)
+
+
+def pool_fee_yield(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.pools import pool_fee_yield as build
+
+    return build(daily_pool_tvl(spark, base))
+
+
+# ------------------------------------------- contracts, worklists, comparisons
+
+
+def rank_routes(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.quotes import rank_routes as build
+
+    return build(Tables(spark, base).aggregator_quotes)
+
+
+def transfer_contract_details(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.contracts import transfer_contract_details as build
 
     m = shared_models(spark, base)
-    return build(implied_swaps(m.current, m.tables.pools), "hour")
+    return build(m.enriched, m.tables.mapping_contracts, m.tables.assets)
 
 
-def daily_pool_tvl(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Daily pool volume and fees, with reserves from a pool history that holds the
-    current pools as its snapshot at ``as_of``."""
-    from bridgelens.plans.pools import daily_pool_tvl as build, implied_swaps
-    from bridgelens.sources.history import append_snapshot
+def integrator_volume(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.contracts import integrator_volume as build
 
     m = shared_models(spark, base)
-    history = append_snapshot(m.tables.pools, run_folder(spark, "daily_pool_tvl") + "/pools_history", as_of)
-    return build(implied_swaps(m.current, m.tables.pools), history)
+    return build(m.enriched, m.tables.mapping_contracts)
+
+
+def stuck_transfers(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from bridgelens.plans.transfers import stuck_transfers as build
+
+    m = shared_models(spark, base)
+    return build(m.current, m.tables.price_ticks, m.tables.assets, as_of)
+
+
+def transfer_metrics_weekly(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.volume import transfer_metrics_weekly as build
+
+    return build(shared_models(spark, base).current)
+
+
+def router_fee_yield(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.liquidity import router_fee_yield as build
+
+    return build(daily_tvl(spark, base))
+
+
+def chain_dimension(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.sources.registry import chain_dimension as build
+
+    t = Tables(spark, base)
+    return build(t.chain_list, t.chain_registry)
+
+
+def replicate_indexer(spark: SparkSession, base: str) -> DataFrame:
+    """Copy the indexer's tables into a fresh folder and report on the copies."""
+    from bridgelens.sources.replica import INDEXER_KEYS, key_report, read_replica, replicate
+
+    root, tables = run_folder(spark, "replicate_indexer"), Tables(spark, base)
+    replicate({name: tables.read(name) for name in INDEXER_KEYS}, root)
+    return key_report({name: read_replica(spark, root, name) for name in INDEXER_KEYS}, INDEXER_KEYS)

@@ -54,11 +54,14 @@ def label(
 def patch_dimension(base: DataFrame, overrides: DataFrame, key: str, columns: list[str],
                     extra: DataFrame | None = None) -> DataFrame:
     """A dimension with some attributes taken from a second source where it has them,
-    made distinct, plus extra rows appended (e.g. a chain one registry lacks)."""
+    made distinct, plus extra rows (e.g. a chain one registry lacks), which replace the
+    rows of their keys."""
     o = overrides.select(F.col(key).alias("_ok"), *[F.col(c).alias(f"_o_{c}") for c in columns]).dropDuplicates(["_ok"])
     j = base.join(o, base[key] == o["_ok"], "left")
     patched = j.select(*[
         F.coalesce(F.col(f"_o_{c}"), base[c]).alias(c) if c in columns else base[c]
         for c in base.columns
     ]).distinct()
-    return patched if extra is None else patched.unionByName(extra.select(*base.columns)).distinct()
+    if extra is None:
+        return patched
+    return patched.join(extra.select(key), key, "left_anti").select(*base.columns).unionByName(extra.select(*base.columns)).distinct()

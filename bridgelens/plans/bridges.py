@@ -3,7 +3,7 @@ bridge's feed, and a third-party daily bridge ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.amounts import scale_amount, uint_text
@@ -95,11 +95,15 @@ def ledger_net_flow(ledger: DataFrame) -> DataFrame:
 
 def ledger_netting_means(netflow: DataFrame) -> DataFrame:
     """Each ledger net-flow row with the mean net amount and percent netted of its
-    day, its chain and its bridge."""
+    day, its chain and its bridge.
+
+    The means are a few rows each and joined back, so that no task has to hold all rows
+    of a busy chain or bridge.
+    """
     out = netflow.select("day", "chain", "bridge", "asset", "net_amount", "percent_netted")
-    for dim, name in (("day", "day"), ("chain", "chain"), ("bridge", "bridge")):
-        w = Window.partitionBy(dim)
-        out = out.withColumn(f"avg_net_amount_by_{name}", F.avg("net_amount").over(w)).withColumn(
-            f"avg_percent_netted_by_{name}", F.avg("percent_netted").over(w)
+    for dim in ("day", "chain", "bridge"):
+        means = netflow.groupBy(F.col(dim).alias("_of")).agg(
+            F.avg("net_amount").alias(f"avg_net_amount_by_{dim}"), F.avg("percent_netted").alias(f"avg_percent_netted_by_{dim}")
         )
+        out = out.join(means, out[dim].eqNullSafe(means["_of"]), "left").drop("_of")
     return out

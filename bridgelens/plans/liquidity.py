@@ -225,6 +225,20 @@ def daily_tvl(
     )
 
 
+def router_fee_yield(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Yearly fee yield on each key's locked liquidity, from ``daily_tvl`` rows.
+
+    Fees and locked amounts are taken over the day and up to ``days - 1`` before it, in
+    token units, so prices do not matter.  A fraction; NULL unless the mean locked
+    amount is above zero.
+    """
+    recent = Window.partitionBy(*KEY).orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    fees = F.sum(F.coalesce("router_fee", F.lit(0.0))).over(recent)
+    found = daily.select("day", *KEY, fees.alias("fees"), F.avg("total_locked").over(recent).alias("avg_locked"), F.count(F.lit(1)).over(recent).alias("_days"))
+    apr = F.when(F.col("avg_locked") > 0, 365 * (F.col("fees") / F.col("_days")) / F.col("avg_locked"))
+    return found.withColumn("fee_apr", apr).drop("_days")
+
+
 def hourly_position(
     liquidity_events: DataFrame,
     current: DataFrame,

@@ -1,14 +1,15 @@
-"""Stable-swap pools: reserves valued in USD and pool utilisation by routers."""
+"""Stable-swap pools: reserves valued in USD, utilisation by routers, trades, fees and yield."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.functions.amounts import scale_amount, uint_text
 from bridgelens.operators.latest import latest_per_key
+from bridgelens.operators.series import fill_gaps
 from bridgelens.plans.pricing import latest_prices
 
 ACTIVE_DAYS = 5
@@ -80,83 +81,56 @@ def pool_metrics(pool_tvl_df: DataFrame, router_metrics_df: DataFrame, as_of: dt
     return out.orderBy(F.col("volume_30d_usd").desc_nulls_last())
 
 
-def _pool_sides(pools: DataFrame) -> DataFrame:
-    toks = F.from_json("pooled_tokens", "array<string>")
-    decs = F.from_json("pool_token_decimals", "array<double>")
-    return pools.select(
-        "domain", F.col("key").alias("pool_key"),
-        F.get(toks, 0).alias("local_token"), F.get(toks, 1).alias("adopted_token"),
-        F.get(decs, 1).alias("adopted_decimals"),
-    ).dropDuplicates(["domain", "pool_key"])
-
-
-def implied_swaps(current: DataFrame, pools: DataFrame) -> DataFrame:
-    """Stable-swap trades that transfers make through the bridge's pools.
-
-    A transfer sent in a chain's adopted token is swapped into the local
-    token on the origin chain at call time; one delivered in an adopted
-    token other than the local one is swapped out on the destination chain
-    when executed.  Each swap is measured in the adopted token:
-    ``domain, pool_key, side, swap_time (epoch s), amount``.  The pools are a
-    small current-state table joined by (chain, token pair).
-    """
-    p = _pool_sides(pools)
-    origin = current.join(
-        p.withColumnRenamed("domain", "origin_domain").withColumnRenamed("adopted_token", "origin_transacting_asset"),
-        ["origin_domain", "origin_transacting_asset"],
-    ).where(F.col("origin_transacting_asset") != F.col("local_token")).select(
-        F.col("origin_domain").alias("domain"), "pool_key", F.lit("origin").alias("side"),
-        F.col("xcall_timestamp").alias("swap_time"),
-        scale_amount(uint_text("origin_transacting_amount"), F.col("adopted_decimals")).alias("amount"),
-    )
-    dest = current.where(F.col("execute_timestamp").isNotNull()).join(
-        p.withColumnRenamed("domain", "destination_domain")
-        .withColumnRenamed("local_token", "destination_local_asset")
-        .withColumnRenamed("adopted_token", "destination_transacting_asset"),
-        ["destination_domain", "destination_local_asset", "destination_transacting_asset"],
-    ).where(F.col("destination_transacting_asset") != F.col("destination_local_asset")).select(
-        F.col("destination_domain").alias("domain"), "pool_key", F.lit("destination").alias("side"),
-        F.col("execute_timestamp").alias("swap_time"),
-        scale_amount(uint_text("destination_transacting_amount"), F.col("adopted_decimals")).alias("amount"),
-    )
-    return origin.unionByName(dest)
+POOL = ["domain", "pool_id"]
+# A JSON array of at least two digit texts.
+RESERVES_PATTERN = r'^\s*\[\s*"[0-9]+"(\s*,\s*"[0-9]+")+\s*\]\s*\z'
+YIELD_DAYS = 7
 
 
 def swap_volume(swaps: DataFrame, unit: str = "hour") -> DataFrame:
-    """Pool volume (adopted-token units) and trade count per ``unit`` (``hour`` or ``day``)."""
-    return swaps.groupBy(
-        "domain", "pool_key", F.date_trunc(unit, F.timestamp_seconds("swap_time")).alias("bucket")
-    ).agg(F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("trades"))
-
-
-# Stable-swap fee charged on each trade's input, as a fraction.
-SWAP_FEE_RATE = 0.0004
+    """Tokens sold to each pool and number of trades per ``unit`` (``hour`` or ``day``)."""
+    return swaps.groupBy(*POOL, F.date_trunc(unit, F.timestamp_seconds("timestamp")).alias("bucket")).agg(
+        F.sum("tokens_sold").alias("volume"), F.count(F.lit(1)).alias("trades")
+    )
 
 
-def daily_pool_tvl(swaps: DataFrame, pool_history: DataFrame, fee_rate: float = SWAP_FEE_RATE) -> DataFrame:
-    """Per pool and UTC day with trades: swap volume, trades, fees at ``fee_rate``,
-    and the closing reserves of the last pool snapshot taken by the day's end
-    (NULL before the first snapshot)."""
-    from bridgelens.operators.asof import asof_lookup
+def daily_pool_tvl(swaps: DataFrame, pools: DataFrame) -> DataFrame:
+    """Trades, volume, fees and closing reserves of every pool, for each UTC day from its
+    first trade to its last.
 
-    daily = swap_volume(swaps, "day").withColumn("day", F.to_date("bucket")).drop("bucket")
-    daily = daily.withColumn("fees", F.col("volume") * F.lit(fee_rate))
-    bals = F.from_json("balances", "array<string>")
-    decs = F.from_json("pool_token_decimals", "array<double>")
-    snaps = pool_history.select(
-        F.concat_ws("|", "domain", "key").alias("pool"),
-        F.unix_seconds("snapshot_time").alias("snap_time"),
-        F.col("snapshot_time").cast("string").alias("snap_order"),
-        scale_amount(uint_text(F.get(bals, 0)), F.get(decs, 0)).alias("reserve_1"),
-        scale_amount(uint_text(F.get(bals, 1)), F.get(decs, 1)).alias("reserve_2"),
-    )
-    probe = daily.withColumn("pool", F.concat_ws("|", "domain", "pool_key")).withColumn(
-        "_day_end", F.unix_seconds(F.to_timestamp(F.date_add("day", 1))) - 1
+    Reserves are those after the day's last trade that reports them.  A day without one
+    keeps the level of the day before; they are NULL before the first, and for pools
+    that ``pools`` lacks.  Trades are reduced to days before any window orders them.
+    """
+    raw = F.from_json("balances", "array<string>")
+    reported = F.when(F.col("balances").rlike(RESERVES_PATTERN), F.struct(
+        "timestamp", "id", F.get(raw, 0).cast("double").alias("first"), F.get(raw, 1).cast("double").alias("second")))
+    days = swaps.groupBy(*POOL, F.to_date(F.timestamp_seconds("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.coalesce(F.sum("tokens_sold"), F.lit(0.0)).alias("volume"),
+        F.coalesce(F.sum("fee"), F.lit(0.0)).alias("fees"),
+        F.max(reported).alias("_closing"),
     )
-    out = asof_lookup(probe, snaps, "pool", "_day_end", "snap_time", "snap_order", ["reserve_1", "reserve_2"],
-                      prefix="closing_")
-    return out.select(
-        "domain", "pool_key", "day", "volume", "trades", "fees",
-        F.timestamp_seconds("closing_snap_time").alias("reserves_as_of"),
-        "closing_reserve_1", "closing_reserve_2",
+    so_far = Window.partitionBy(*POOL).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("_closing", F.last("_closing", ignorenulls=True).over(so_far))
+    flows = ["trades", "volume", "fees"]
+    dense = fill_gaps(days, POOL, "day", "day", flows=flows).na.fill(0, flows)
+    decimals = F.from_json("pool_token_decimals", "array<double>")
+    known = pools.groupBy("domain", F.col("key").alias("pool_id")).agg(F.max("pool_token_decimals").alias("pool_token_decimals"))
+    known = known.select(*POOL, F.get(decimals, 0).alias("_d1"), F.get(decimals, 1).alias("_d2"))
+    return dense.join(known, POOL, "left").select(
+        *POOL, "day", *flows,
+        scale_amount(F.col("_closing.first"), F.col("_d1")).alias("reserve_1"),
+        scale_amount(F.col("_closing.second"), F.col("_d2")).alias("reserve_2"),
     )
+
+
+def pool_fee_yield(daily: DataFrame, days: int = YIELD_DAYS) -> DataFrame:
+    """``daily_pool_tvl`` rows with ``fee_apr``: a year of the mean daily fees over the
+    mean reserves, both taken over the day and up to ``days - 1`` before it.
+
+    A fraction, not a percentage; NULL unless the mean reserves are above zero.
+    """
+    recent = Window.partitionBy(*POOL).orderBy("day").rowsBetween(1 - days, 0)
+    held = F.avg(F.col("reserve_1") + F.col("reserve_2")).over(recent)
+    return daily.withColumn("fee_apr", F.when(held > 0, 365 * F.avg("fees").over(recent) / held))

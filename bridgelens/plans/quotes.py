@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.operators.joins import label
@@ -52,3 +52,40 @@ def pathway_coverage(router_status: DataFrame, current: DataFrame) -> DataFrame:
         "last_bid", "last_transfer",
         possible.alias("possible"), working.alias("working"), (possible & ~working).alias("skipped"),
     )
+
+
+REQUEST = ["quoted_at", "aggregator", "from_chain_id", "to_chain_id", "from_symbol", "to_symbol", "amount_in"]
+HOME_BRIDGE = "native"
+
+
+def uses_bridge(used_bridges, name: str):
+    """Whether a comma-separated list of bridge names holds ``name``, in any case."""
+    return F.exists(F.split(F.lower(used_bridges), ","), lambda b: F.trim(b) == name.lower())
+
+
+def rank_routes(aggregator_quotes: DataFrame, home: str = HOME_BRIDGE, value: str = "received_usd") -> DataFrame:
+    """What an aggregator offered for each request: its best route beside this bridge's.
+
+    Routes are ranked by ``value``, the greatest first; routes worth the same share a
+    rank, and the one with the smallest quote id stands for them.  Routes without a
+    value count in ``routes`` only.  A route is this bridge's if ``home`` is among the
+    bridges it uses.  ``home_`` columns are NULL if no such route has a value.
+    ``home_gap_usd`` is what the best route pays more.
+    """
+    request = Window.partitionBy(*REQUEST)
+    valued = F.col(value).isNotNull()
+    ranked = aggregator_quotes.withColumn("_rank", F.when(valued, F.rank().over(request.orderBy(F.col(value).desc_nulls_last()))))
+    route = F.struct("_rank", "quote_id", "used_bridges", F.col(value).alias("_value"), "amount_out")
+    ours = F.coalesce(uses_bridge(F.col("used_bridges"), home), F.lit(False))
+    found = ranked.groupBy(*REQUEST).agg(
+        F.count(F.lit(1)).alias("routes"),
+        F.count_if(valued).alias("valued_routes"),
+        F.min(F.when(valued, route)).alias("_best"),
+        F.min(F.when(valued & ours, route)).alias("_home"),
+    )
+    return found.select(
+        *REQUEST, "routes", "valued_routes",
+        F.col("_best.quote_id").alias("best_quote_id"), F.col("_best.used_bridges").alias("best_bridges"), F.col("_best._value").alias("best_usd"),
+        F.col("_home.quote_id").alias("home_quote_id"), F.col("_home._value").alias("home_usd"), F.col("_home._rank").alias("home_rank"),
+        (F.col("_best._value") - F.col("_home._value")).alias("home_gap_usd"),
+    )

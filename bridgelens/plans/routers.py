@@ -89,7 +89,7 @@ def router_activity(
     active_hours: int = ACTIVE_HOURS,
 ) -> DataFrame:
     """Active when the later of the latest bid and latest routed transfer is at most
-    ``active_hours`` whole hours before ``as_of``."""
+    ``active_hours`` whole hours before ``as_of``, and not after it."""
     rows = balances_usd.where(F.col("asset_canonical_id").isNotNull()).select(
         "router_address", "asset_canonical_id", "asset_domain", "balance_usd"
     )
@@ -118,7 +118,7 @@ def router_activity(
     age_hours = F.floor((F.lit(int(as_of.timestamp())) - F.col("last_active")) / 3600)
     return out.withColumn("last_active", last).select(
         *keys, "balance_usd", "last_bid", "last_transfer", "last_active",
-        F.coalesce(age_hours <= active_hours, F.lit(False)).alias("active"),
+        F.coalesce(age_hours.between(0, active_hours), F.lit(False)).alias("active"),
     )
 
 

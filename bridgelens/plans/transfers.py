@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,3 +101,26 @@ def price_transfers(current: DataFrame, price_ticks: DataFrame, assets: DataFram
         "transfer_id", "canonical_id", "xcall_timestamp", "decimals", "asset_usd_price",
         "price_timestamp", usd.alias("usd_amount"),
     )
+
+
+# Seconds after which an undelivered transfer is overdue: into the main chain, and elsewhere.
+MAIN_DOMAIN, MAIN_LIMIT, OTHER_LIMIT = "6648936", 43_200, 21_600
+
+
+def stuck_transfers(current: DataFrame, price_ticks: DataFrame, assets: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Transfers not delivered by ``as_of`` although their time limit has passed, with how
+    long they are overdue and what they are worth.
+
+    Completed transfers are never stuck, even without an execution time.  Only the open
+    ones are priced; those without a price stay in the list.
+    """
+    age = F.lit(int(as_of.timestamp())) - F.col("xcall_timestamp")
+    limit = F.when(F.col("destination_domain") == MAIN_DOMAIN, MAIN_LIMIT).otherwise(OTHER_LIMIT)
+    done = F.coalesce(F.col("status").isin("CompletedFast", "CompletedSlow"), F.lit(False))
+    late = current.withColumn("age_seconds", age).withColumn("overdue_seconds", age - limit)
+    late = late.where(F.col("execute_timestamp").isNull() & ~done & (F.col("overdue_seconds") > 0))
+    values = price_transfers(late, price_ticks, assets).select("transfer_id", "usd_amount")
+    return late.join(values, "transfer_id").select(
+        "transfer_id", "status", "origin_domain", "destination_domain", "origin_transacting_asset",
+        "xcall_timestamp", "age_seconds", "overdue_seconds", "usd_amount", "error_status",
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bridgelens.functions.amounts import uint_text
 from bridgelens.functions.labels import router_text
-from bridgelens.operators.joins import sized_broadcast
 
 VOLUME_KEYS = ["status", "xcall_date", "origin_domain", "destination_domain", "router", "origin_transacting_asset"]
 
@@ -26,7 +25,8 @@ def daily_volume(enriched_full: DataFrame) -> DataFrame:
     The id numbers rows 1..n in key order without a global single-task
     window: rows are numbered within each (status, date) and offset by the
     row counts of the (status, date) groups before it, computed on a small
-    per-group table.
+    per-group table.  That table comes from the same grouping, whose shuffle Spark
+    runs once for both.
     """
     g = enriched_full.withColumn("router", router_text("routers")).groupBy(*VOLUME_KEYS).agg(*_volume_aggs())
     head = ["status", "xcall_date"]
@@ -38,7 +38,7 @@ def daily_volume(enriched_full: DataFrame) -> DataFrame:
     ).drop("_n")
     cond = [g[c].eqNullSafe(offsets[c]) for c in head]
     within = Window.partitionBy(*head).orderBy(*[F.col(c).asc_nulls_first() for c in VOLUME_KEYS[2:]])
-    joined = g.join(sized_broadcast(offsets), cond, "left").select(g["*"], offsets["_offset"])
+    joined = g.join(offsets, cond, "left").select(g["*"], offsets["_offset"])
     return joined.withColumn("id", (F.col("_offset") + F.row_number().over(within)).cast("long")).drop("_offset")
 
 
@@ -72,6 +72,33 @@ def transfer_metrics_daily(current: DataFrame) -> DataFrame:
     )
 
 
+def transfer_metrics_weekly(current: DataFrame) -> DataFrame:
+    """Weekly counts, distinct senders, zero amounts and mean latencies by path, per route
+    and overall (both domains NULL), over transfers of every status.
+
+    Weeks start on Monday, UTC.  Fast and slow columns cover completed transfers only.
+    """
+    seconds = {"ttv": "execute_timestamp", "ttr": "reconcile_timestamp"}
+    t = current.select(
+        F.to_date(F.date_trunc("week", F.timestamp_seconds("xcall_timestamp"))).alias("week"),
+        "origin_domain", "destination_domain", "status",
+        F.lower("xcall_tx_origin").alias("sender"),
+        F.col("origin_transacting_amount").rlike(r"^0+\z").alias("zero"),
+        *[(F.col(c) - F.col("xcall_timestamp")).alias(n) for n, c in seconds.items()],
+    )
+    paths = {"fast": F.col("status") == "CompletedFast", "slow": F.col("status") == "CompletedSlow"}
+    week, o, d = F.col("week"), F.col("origin_domain"), F.col("destination_domain")
+    found = t.groupingSets([[week, o, d], [week]], week, o, d).agg(
+        F.when(F.grouping("origin_domain") == 1, F.lit("overall")).otherwise(F.lit("route")).alias("scope"),
+        F.count(F.lit(1)).alias("transfers"),
+        F.count_distinct("sender").alias("unique_senders"),
+        F.count_if("zero").alias("zero_amount_transfers"),
+        *[F.count_if(path).alias(f"{name}_transfers") for name, path in paths.items()],
+        *[F.avg(F.when(path, F.col(n))).alias(f"{name}_avg_{n}") for name, path in paths.items() for n in seconds],
+    )
+    return found.select("week", "scope", "origin_domain", "destination_domain", *found.columns[4:])
+
+
 def unique_senders_approx(current: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Estimated distinct senders (case-insensitive) per (day, route), from HyperLogLog sketches of 2^log_buckets buckets."""
     return current.groupBy(

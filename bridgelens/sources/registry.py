@@ -6,9 +6,12 @@ domain wins; chains and their token maps are flattened into tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.operators.joins import patch_dimension
 from bridgelens.operators.latest import latest_per_key
 
 CHAIN_DOC = (
@@ -77,3 +80,19 @@ def flatten_tokens(chain_registry: DataFrame) -> DataFrame:
 def chain_names(chain_registry: DataFrame) -> DataFrame:
     """``domain_id, chain_name, chain_id`` lookup from the newest registry documents."""
     return flatten_chains(chain_registry).select("domain_id", "chain_name", "chain_id")
+
+
+# Chains that neither list holds: chain id and name.
+EXTRA_CHAINS = ((728126428, "tron"),)
+
+
+def chain_dimension(chain_list: DataFrame, chain_registry: DataFrame, extra: Sequence[tuple[int, str]] = EXTRA_CHAINS) -> DataFrame:
+    """One row per chain of the public list, under the registry's name where it has one.
+
+    Of several names in one source the smallest is taken.  ``extra`` rows replace listed
+    ones of the same chain.
+    """
+    listed = chain_list.groupBy("chain_id").agg(F.min("name").alias("name"))
+    named = chain_names(chain_registry).groupBy("chain_id").agg(F.min("chain_name").alias("name"))
+    added = chain_list.sparkSession.createDataFrame(list(extra), "chain_id long, name string")
+    return patch_dimension(listed, named, "chain_id", ["name"], added)

@@ -39,10 +39,3 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
-
-
-def replicate(source: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
-    """Full copy of chosen columns of a source frame (e.g. a partitioned JDBC read
-    of an operational database) into a new Parquet folder; returns the copy."""
-    source.select(*columns).write.parquet(path)
-    return source.sparkSession.read.parquet(path)

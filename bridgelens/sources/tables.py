@@ -54,6 +54,19 @@ BALANCE_SNAPSHOTS = _schema(
     ("asset_canonical_id", S), ("asset_domain", S), ("router_address", S), ("balance", D),
     ("fees_earned", D), ("locked", D), ("supplied", D), ("removed", D), ("snapshot_time", TS),
 )
+SWAPS = _schema(
+    ("id", L), ("domain", S), ("pool_id", S), ("buyer", S), ("sold_id", L), ("bought_id", L),
+    ("tokens_sold", D), ("tokens_bought", D), ("fee", D), ("balances", S), ("timestamp", L),
+)
+AGGREGATOR_QUOTES = _schema(
+    ("quote_id", L), ("quoted_at", TS), ("aggregator", S), ("from_chain_id", L), ("to_chain_id", L),
+    ("from_symbol", S), ("to_symbol", S), ("amount_in", S), ("amount_out", S), ("output_usd", D),
+    ("gas_usd", D), ("received_usd", D), ("used_bridges", S),
+)
+MAPPING_CONTRACTS = _schema(
+    ("xcall_caller", S), ("contract_name", S), ("contract_author", S), ("chain", S), ("description", S),
+)
+CHAIN_LIST = _schema(("chain_id", L), ("name", S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "transfers": TRANSFERS,
@@ -68,6 +81,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "chain_registry": CHAIN_REGISTRY,
     "pools": POOLS,
     "balance_snapshots": BALANCE_SNAPSHOTS,
+    "swaps": SWAPS,
+    "aggregator_quotes": AGGREGATOR_QUOTES,
+    "mapping_contracts": MAPPING_CONTRACTS,
+    "chain_list": CHAIN_LIST,
 }
 
 

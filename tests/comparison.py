@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = [
     "transfers", "price_ticks", "liquidity_events", "quote_responses", "router_status",
     "other_bridge_transfers", "bridge_ledger", "assets", "token_symbols", "chain_registry",
-    "pools", "balance_snapshots",
+    "pools", "balance_snapshots", "swaps", "aggregator_quotes", "mapping_contracts", "chain_list",
 ]
 
 

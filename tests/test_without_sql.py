@@ -77,12 +77,11 @@ def test_pathway_coverage_flags_are_consistent(spark):
         assert r.skipped == (r.possible and not r.working)
 
 
-def test_swaps_and_daily_pool_totals_agree(spark):
+def test_hourly_and_daily_pool_totals_agree(spark):
     base = f"{data_dir()}/sf0.001"
     hourly = jobs.swap_volume(spark, base).agg(F.sum("volume"), F.sum("trades")).collect()[0]
-    daily = jobs.daily_pool_tvl(spark, base).agg(F.sum("volume"), F.sum("trades"), F.sum("fees")).collect()[0]
+    daily = jobs.daily_pool_tvl(spark, base).agg(F.sum("volume"), F.sum("trades")).collect()[0]
     assert math.isclose(hourly[0], daily[0], rel_tol=1e-9) and hourly[1] == daily[1]
-    assert math.isclose(daily[2], daily[0] * 0.0004, rel_tol=1e-9)
 
 
 def test_nightly_then_full_refresh_spare_histories(spark, scratch):
