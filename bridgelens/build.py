@@ -108,7 +108,7 @@ def nightly_build(
     synced = sync_transfers(spark, tables.transfers, sync_root)
     current = read_synced(spark, synced).drop("xcall_date")
     models = Models(spark, base, workdir=f"{out}/models/{run}/_work", current=current)
-    done: list[tuple[str, str, str, int]] = [("transfers_current", "table", synced, current.count())]
+    done: list[tuple[str, str, str, int]] = [("transfers_current", "table", sync_root, current.count())]
     for name, build, partition_by in _table_models(as_of.date(), as_of):
         path = f"{out}/models/{run}/{name}"
         write_table(build(models), path, partition_by, mode="errorifexists")

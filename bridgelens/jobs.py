@@ -628,7 +628,7 @@ def stream_enrich_transfers(spark: SparkSession, base: str) -> DataFrame:
     lk = _lookups(shared_models(spark, base))
     for _ in range(2):
         start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
-    return read_current(spark, f"{root}/table")
+    return read_current(spark, f"{root}/table").drop("xcall_date")
 
 
 def stream_router_balance(spark: SparkSession, base: str) -> DataFrame:
@@ -666,14 +666,14 @@ def stream_net_flow(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_trailing_volume(spark: SparkSession, base: str) -> DataFrame:
-    from bridgelens.streaming.streams import stream_trailing_volume as start
+    from bridgelens.streaming.streams import stream_trailing_volume as start, trailing_volume_result
     from bridgelens.streaming.tables import read_current
 
     root = run_folder(spark, "stream_trailing_volume")
     lk = _lookups(shared_models(spark, base))
     for _ in range(2):
         start(spark, _stream_source(base, "transfers"), lk, f"{root}/table", f"{root}/checkpoint")
-    return read_current(spark, f"{root}/table")
+    return trailing_volume_result(read_current(spark, f"{root}/table"))
 
 
 # -------------------------------------------------------------------- build

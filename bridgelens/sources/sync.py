@@ -1,11 +1,11 @@
 """Incremental sync of the transfer change log into a current-state table.
 
 Each run takes the change-log rows newer than the saved cursor (the
-greatest ``update_time`` merged so far), merges them with the previous
-version of the table (newest version of each transfer wins) and writes a
-*new* table version; the cursor file is written only after the version is
-complete, so a run stopped midway is simply repeated.  The table being read
-is never overwritten.  Amount texts that cannot be held as 38-digit
+greatest ``update_time`` merged so far) and merges them into the table (newest
+version of each transfer wins), which is kept in parts by call date.  Only dates with
+changes are written anew.  The cursor file describes the new table and is written
+once that is complete, so a run stopped midway is simply repeated.  The table being
+read is never overwritten.  Amount texts that cannot be held as 38-digit
 integers are written to a quarantine table beside it.
 """
 
@@ -15,24 +15,20 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.functions.amounts import UINT_PATTERN
 from bridgelens.operators.latest import latest_per_key
 from bridgelens.session import is_missing_path
-from bridgelens.sources.history import read_or_none
+from bridgelens.sources.parts import merge_rows, read_parts
 from bridgelens.sources.tables import TRANSFERS
 
 AMOUNT_COLUMNS = ["origin_transacting_amount", "destination_transacting_amount", "bridged_amt", "normalized_in"]
 
 
-def merge_latest(previous: DataFrame | None, changes: DataFrame, key: str = "transfer_id",
-                 cursor: str = "update_time") -> DataFrame:
-    """Newest version per key over the previous table and the new changes."""
-    cols = [f.name for f in TRANSFERS.fields]
-    both = changes.select(*cols) if previous is None else previous.select(*cols).unionByName(changes.select(*cols))
-    return latest_per_key(both, [key], [F.col(cursor).desc(), F.col("status").desc_nulls_last()])
+def call_date() -> Column:
+    return F.to_date(F.timestamp_seconds("xcall_timestamp"))
 
 
 def amount_rejects(transfers: DataFrame) -> DataFrame:
@@ -49,10 +45,10 @@ def _read_state(spark: SparkSession, root: str) -> dict:
         rows = spark.read.text(f"{root}/_cursor/*").collect()
     except AnalysisException as error:
         if is_missing_path(error):
-            return {"version": 0, "cursor": None, "path": None}
+            return {"version": 0, "cursor": None, "table": None}
         raise  # an unreadable cursor must not start the table anew
     states = [json.loads(r.value) for r in rows]
-    return max(states, key=lambda s: s["version"]) if states else {"version": 0, "cursor": None, "path": None}
+    return max(states, key=lambda s: s["version"]) if states else {"version": 0, "cursor": None, "table": None}
 
 
 def _write_state(spark: SparkSession, root: str, state: dict) -> None:
@@ -61,13 +57,13 @@ def _write_state(spark: SparkSession, root: str, state: dict) -> None:
     )
 
 
-def sync_transfers(spark: SparkSession, changes: DataFrame, root: str) -> str | None:
-    """Run one sync step into ``root``; returns the path of the current table version.
+def sync_transfers(spark: SparkSession, changes: DataFrame, root: str) -> dict | None:
+    """Run one sync step into ``root``; returns the description of the current table.
 
-    Rows with ``update_time`` greater than the saved cursor are merged into a
-    new version folder; its cursor file is added only once the version is
-    complete, so a stopped run leaves an unused folder and is simply run
-    again.  With nothing new, the current version stays as it is.
+    Rows with ``update_time`` greater than the saved cursor are merged into the dates
+    they touch; the cursor file is added only once these are complete, so a stopped run
+    leaves an unused folder and is simply run again.  With nothing new, the table stays
+    as it is.
     """
     state = _read_state(spark, root)
     new = changes if state["cursor"] is None else changes.where(
@@ -75,18 +71,15 @@ def sync_transfers(spark: SparkSession, changes: DataFrame, root: str) -> str |
     )
     top = new.agg(F.max(F.unix_micros("update_time")).alias("c")).collect()[0]["c"]
     if top is None:
-        return state["path"]
-    previous = read_or_none(spark, state["path"]).drop("xcall_date") if state["path"] else None
-    merged = merge_latest(previous, new).withColumn("xcall_date", F.to_date(F.timestamp_seconds("xcall_timestamp")))
+        return state["table"]
     version = state["version"] + 1
-    path = f"{root}/v{version:06d}-{uuid.uuid4().hex}"
-    # Range-partition on (date, id) before the partitioned write: each task
-    # then writes one or two date folders instead of one file per date, and a
-    # busy date is split across tasks by transfer id ranges.
-    merged.repartitionByRange("xcall_date", "transfer_id").write.partitionBy("xcall_date").parquet(path)
+    order = [F.col("update_time").desc(), F.col("status").desc_nulls_last()]
+    newest = latest_per_key(new.select(*[f.name for f in TRANSFERS.fields]), ["transfer_id"], order)
+    folder = f"{root}/v{version:06d}-{uuid.uuid4().hex}"
+    table, _ = merge_rows(newest, state["table"], ["transfer_id"], folder, call_date(), order, moving=True)
     amount_rejects(new).write.parquet(f"{root}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
-    _write_state(spark, root, {"version": version, "cursor": int(top), "path": path})
-    return path
+    _write_state(spark, root, {"version": version, "cursor": int(top), "table": table})
+    return table
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -94,6 +87,5 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine/*")
 
 
-def read_synced(spark: SparkSession, path: str) -> DataFrame:
-    cols = [f.name for f in TRANSFERS.fields]
-    return spark.read.parquet(path).select(*cols, "xcall_date")
+def read_synced(spark: SparkSession, table: dict) -> DataFrame:
+    return read_parts(spark, table).withColumn("xcall_date", call_date())

@@ -89,6 +89,17 @@ def test_sync_in_runs_equals_one_run_and_rerun_is_noop(spark, scratch):
                       ("c", "XCalled", None)]
 
 
+def test_sync_rewrites_only_dates_with_changes(spark, scratch):
+    day = 86_400
+    first = [version("a", 1, xcall=0), version("b", 2, xcall=5 * day), version("c", 3, xcall=9 * day)]
+    table = sync_transfers(spark, spark.createDataFrame(first, TRANSFERS), scratch)
+    later = sync_transfers(spark, spark.createDataFrame([*first, version("b", 4, xcall=None), version("d", 5, xcall=day)], TRANSFERS), scratch)
+    assert set(table["parts"]) == {"1970-01-01", "1970-01-06", "1970-01-10"}
+    assert set(later["parts"]) == {"1970-01-01", "1970-01-02", "1970-01-10", "none"}  # b has moved
+    assert all(later["parts"][name] == table["parts"][name] for name in ("1970-01-01", "1970-01-10"))
+    assert sorted(r.transfer_id for r in read_synced(spark, later).collect()) == ["a", "b", "c", "d"]
+
+
 def test_upsert_replay_and_older_versions_change_nothing(spark, scratch):
     root = f"{scratch}/up"
     mk = lambda rows: spark.createDataFrame(rows, "k string, v long, t long")
