@@ -15,8 +15,7 @@ from bridgelens.llm.tables import read_table, written
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model of the labelled ones scores as toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return toxicity.reject(docs, toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return toxicity.reject(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
