@@ -257,14 +257,17 @@ def _inside(star: DataFrame, percent: int) -> DataFrame:
 def _across(met: DataFrame, group: DataFrame, place: Window) -> DataFrame:
     """Pairs that meet often but do not share a centre.
 
-    A document may leave crowded places if it must meet its like elsewhere too.
+    A document may leave crowded places if it must meet its like elsewhere too.  A pair
+    then need not meet there: ``left`` counts the places that a document left.
     """
     split = met.withColumn("id", F.col("a.id")).withColumn("crowds", F.count(F.when(F.col("here") > CROWDED, 1)).over(Window.partitionBy("id")))
-    split = split.where(f"here <= {CROWDED} or crowds >= a.need_any").join(group, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    leaves = F.col("crowds") < F.col("a.need_any")
+    split = split.withColumn("a", F.col("a").withField("left", F.when(leaves, F.col("crowds")).otherwise(0))).where((F.col("here") <= CROWDED) | ~leaves)
+    split = split.join(group, "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = split.withColumns({"low": F.min("root").over(place), "high": F.max("root").over(place)}).where("low < high")
     side = split.select("signature", "root", "a")
     other = side.select("signature", F.col("root").alias("other"), F.col("a").alias("b"))
-    return _enough(side.join(other, "signature").where("root <> other and a.id > b.id")).select("a", "b")
+    return _enough(side.join(other, "signature").where("root <> other and a.id > b.id"), missed=F.greatest("a.left", "b.left")).select("a", "b")
 
 
 def keep_one(documents: DataFrame, k: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -278,10 +281,11 @@ def keep_one(documents: DataFrame, k: int = 5, percent: int = 80, id_col: str =
     return documents.join(copies, id_col, "left_anti").select(documents.columns)
 
 
-def _enough(pairs: DataFrame, or_at: Column | None = None) -> DataFrame:
+def _enough(pairs: DataFrame, or_at: Column | None = None, missed: Column | None = None) -> DataFrame:
     """Pairs (a, b) that meet as often as similar sets of their sizes must, or at
-    a place where ``or_at`` holds."""
+    a place where ``or_at`` holds.  ``missed`` meetings are not asked for."""
     smaller = F.when(F.col("a.n") < F.col("b.n"), F.col("a.need")).otherwise(F.col("b.need"))
     crowds = F.max(F.col("signature").isin([crowd(i) for i in range(len(bands()))]) | (F.lit(False) if or_at is None else or_at))
+    smaller = smaller if missed is None else smaller - missed
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("times"), crowds.alias("crowds"))
     return pairs.where(F.col("crowds") | (F.col("times") >= smaller)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), "times")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # Labelled documents sampled per language, and characters taken from each.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 400
 DICTIONARY_BYTES = 110_000
+# A language with less than this share of the text that the richest one has is not learned.
+LEAST_SHARE = 0.1
 PIECE_BYTES = 2_000
 # Share of its size by which a text must compress better than with the next
 # language for the answer to count as sure.
@@ -31,9 +33,14 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -
     """A raw dictionary per language from at most SAMPLE_DOCS documents of each.
 
     The documents are those with the smallest hashes of their texts, so the sample
-    does not depend on the order of rows and takes each repeated text once.
+    does not depend on the order of rows and takes each repeated text once.  Each gives
+    SAMPLE_CHARS characters from a place that its hash picks.  Dictionaries are equally
+    long, as a longer one compresses every text better; a language with less than
+    LEAST_SHARE of the text of the richest would make all of them too short and gets none.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(text_col).alias("mark"))
+    mark = F.xxhash64(text_col)
+    start = (F.pmod(mark, F.greatest(F.length(text_col) - SAMPLE_CHARS, F.lit(0)) + 1) + 1).cast("int")
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.substr(F.col(text_col), start, F.lit(SAMPLE_CHARS)).alias("text"), mark.alias("mark"))
     rows = rows.where("lang is not null and text rlike '\\\\p{L}'").groupBy("lang", "mark").agg(F.min("text").alias("text"))
     # Bits of the hash alone thin out large inputs before any row is compared.
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -45,6 +52,8 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -
             texts[r.lang].append(r.text)
     # The end of a dictionary is the cheapest to refer to; all get the same size.
     joined = {k: "\n".join(v).encode() for k, v in texts.items() if v}
+    richest = min(DICTIONARY_BYTES, max(map(len, joined.values()), default=0))
+    joined = {k: v for k, v in joined.items() if len(v) >= LEAST_SHARE * richest}
     size = min([DICTIONARY_BYTES, *map(len, joined.values())])
     return {k: joined[k][-size:] for k in sorted(joined)}
 

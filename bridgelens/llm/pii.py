@@ -55,7 +55,7 @@ def pattern_spans(text: str) -> list[Span]:
             found.append((start, last, "email"))
         at = text.find("@", max(at + 1, last))
     if regex.search("[0-9]", text):
-        found += [(*m.span(), "ip") for m in _ip.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(*m.span(), "ip") for m in _ip.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
         for m in _card.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and luhn(digits):
@@ -210,7 +210,7 @@ def windows(text: str, spans: list[Span], rng: np.random.Generator) -> Iterator[
 
 
 def train(labelled: DataFrame, text_col: str = "text") -> Tagger:
-    """Fit on at most SAMPLE_DOCS documents that the patterns label."""
+    """Fit on at most SAMPLE_DOCS documents that the patterns label, none of 100,000 characters or more."""
     rows = labelled.select(F.col(text_col).alias("text")).where(F.length("text") < 100_000).where(F.col("text").rlike("[0-9]"))
     texts = sorted({r.text for r in bounded_sample(rows, SAMPLE_DOCS, "text").collect()})
     rng, tagger = np.random.default_rng(9), Tagger()
