@@ -238,6 +238,7 @@ def encode(documents: DataFrame, rules_path: str | None = None, id_col: str = "d
                 decoded = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids)), " ")
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.ListArray.from_arrays(ends, ids), decoded], ["id", "token_ids", "decoded"])
                 first += len(texts)
+        memory.clear()  # the worker lives on after the task, beside other jobs
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(run, "id long, token_ids array<int>, decoded string").withColumnRenamed("id", id_col)

@@ -79,8 +79,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; one fold in five is kept out of training."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = F.coalesce(_fold(5) == 0, F.lit(False))
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic").where(~held_out), "doc_id")
-    found = toxicity.score(documents, toxicity.train(labelled))
+    found = toxicity.score(documents, toxicity.train(documents, labels.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -19,11 +19,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.llm.tables import bounded_sample, keep_texts
+from bridgelens.llm.tables import bounded_sample
 
-# Labelled documents of each class to learn from, and characters read of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 1_600, 5_000
-REMEMBERED = 500_000
+# Labelled documents of each class to learn from, and scored words that a task remembers.
+SAMPLE_DOCS, REMEMBERED = 1_600, 100_000
+# Letters up to here are counted for the letter model: those that marks and digits can
+# stand for are all Latin, and so few have few triples in a corpus of any size.
+LATIN = "\u024f"
 # Share of toxic texts to expect.
 TOXIC_SHARE = 0.2
 # What each character may stand for besides itself.
@@ -40,17 +42,14 @@ _long = regex.compile(r"(.)\1{2,}")
 class LetterModel:
     """Chance of a letter after two others, smoothed by shorter histories."""
 
-    def __init__(self, words: Counter):
-        self.three, self.two, self.one = Counter(), Counter(), Counter()
+    def __init__(self, triples: dict[str, int]):
+        self.three, self.two, self.one = triples, Counter(), Counter()
         self.after_two, self.after_one = Counter(), Counter()
-        for word, times in words.items():
-            text = f"  {word} "
-            for i in range(2, len(text)):
-                self.three[text[i - 2 : i + 1]] += times
-                self.after_two[text[i - 2 : i]] += times
-                self.two[text[i - 1 : i + 1]] += times
-                self.after_one[text[i - 1]] += times
-                self.one[text[i]] += times
+        for letters, times in triples.items():
+            self.after_two[letters[:2]] += times
+            self.two[letters[1:]] += times
+            self.after_one[letters[1]] += times
+            self.one[letters[2]] += times
         self.total = sum(self.one.values()) + 1
         self.known: dict[str, float] = {}
 
@@ -58,29 +57,35 @@ class LetterModel:
         if letters not in self.known:
             one = (self.one[letters[2]] + 0.1) / (self.total + 10)
             two = (self.two[letters[1:]] + 5 * one) / (self.after_one[letters[1]] + 5)
-            self.known[letters] = -math.log((self.three[letters] + 5 * two) / (self.after_two[letters[:2]] + 5))
+            self.known[letters] = -math.log((self.three.get(letters, 0) + 5 * two) / (self.after_two[letters[:2]] + 5))
         return self.known[letters]
 
     def restore(self, run: str) -> str:
         """The likeliest word behind a run of characters."""
         run = _long.sub(r"\1\1", run.lower())
-        paths, last = {"  ": (0.0, "")}, ""
+        # Each path holds its cost and its letters, as a chain from the last to the first.
+        paths, last = {"  ": (0.0, None)}, ""
         for c in run:
             choices = [(c, 0.0)] if c.isalpha() else []
             choices += [(x, DISGUISE) for x in LOOKALIKES.get(c, "")]
             skip = REPEAT if c == last else None if c.isalnum() else MARK
-            new: dict[str, tuple[float, str]] = {}
+            new: dict[str, tuple[float, tuple | None]] = {}
             for history, (cost, word) in paths.items():
                 if skip is not None and (history not in new or cost + skip < new[history][0]):
                     new[history] = cost + skip, word
                 for letter, more in choices:
                     total, key = cost + more + self.cost(history + letter), history[1] + letter
                     if key not in new or total < new[key][0]:
-                        new[key] = total, word + letter
+                        new[key] = total, (letter, word)
             if new:  # a digit that looks like no letter is passed over
                 paths = new
             last = c
-        return min((cost + self.cost(history + " "), word) for history, (cost, word) in paths.items())[1]
+        _, word = min((path for path in paths.items()), key=lambda path: path[1][0] + self.cost(path[0] + " "))[1]
+        letters = []
+        while word:
+            letters.append(word[0])
+            word = word[1]
+        return "".join(reversed(letters))
 
 
 def runs(text: str) -> list[str]:
@@ -170,14 +175,12 @@ def weigh(place: dict[str, int], counts: np.ndarray, docs: np.ndarray) -> dict[s
     return {g: float(odds[i]) for g, i in place.items() if odds[i] > 0.5}
 
 
-def fit(texts: list[str], toxic: list[int]) -> Model:
+def fit(texts: list[str], toxic: list[int], letters: LetterModel) -> Model:
     """Learn letter groups, and a line over the strongest words of a text.
 
     Each half of the texts is described by groups learned from the other half, as
     new texts will be.
     """
-    words = Counter(r.strip(".,").lower() for t in texts for r in t.split())
-    letters = LetterModel(Counter({w: n for w, n in words.items() if w.isalpha()}))
     plain, both = Model(letters, {}, np.zeros(5)), list(zip(texts, toxic))
     place, counts, docs = count_groups(both, plain)
     x, y = [], []
@@ -196,12 +199,52 @@ def fit(texts: list[str], toxic: list[int]) -> Model:
     return Model(letters, weigh(place, counts.sum(axis=0), docs.sum(axis=0)), line)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Fit on at most SAMPLE_DOCS labelled documents of each class."""
-    rows = labelled.select(F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null")
-    found = [r for bad in (0, 1) for r in bounded_sample(rows.where(F.col("toxic") == bad), SAMPLE_DOCS, "text").collect()]
-    found.sort(key=lambda r: (hash_text(r.text), r.toxic))
-    return fit([r.text for r in found], [r.toxic for r in found])
+def letter_triples(documents: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """How often each three letters follow one another in the words of all texts.
+
+    Two spaces stand before a word and one after it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
+        words: Counter = Counter()
+
+        def count() -> None:
+            for run, times in words.items():
+                word = run.strip(".,").lower()
+                if word.isalpha() and max(word) <= LATIN:
+                    word = f"  {word} "
+                    for i in range(len(word) - 2):
+                        found[word[i : i + 3]] += times
+            words.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                words.update((text.as_py() or "").split())
+                if len(words) > REMEMBERED:
+                    count()
+        count()
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["letters", "times"])
+
+    rows = documents.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "letters string, times long")
+    return {r.letters: r.times for r in rows.groupBy("letters").agg(F.sum("times").alias("times")).collect()}
+
+
+def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+    """Fit on at most SAMPLE_DOCS whole texts of each class, with letters of all texts.
+
+    ``labels`` has an id and 0 or 1 in ``label_col``; other rows are left aside.  The
+    sample is picked by ids and hashes of texts, so that only its texts are moved.
+    """
+    marks = documents.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"))
+    known = marks.join(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")), "id")
+    chosen = [r for bad in (0, 1) for r in bounded_sample(known.where(F.col("toxic") == bad), SAMPLE_DOCS, "mark").collect()]
+    spark = documents.sparkSession
+    sample = spark.createDataFrame([(r.id, r.mark, r.toxic) for r in chosen], "id long, mark long, toxic int")
+    texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text")).join(F.broadcast(sample), ["id", "mark"])
+    # Rows that repeat an id and its text count once.
+    found = sorted({(hash_text(r.text), r.toxic, r.text) for r in texts.toLocalIterator()})
+    return fit([text for *_, text in found], [toxic for _, toxic, _ in found], LetterModel(letter_triples(documents, text_col)))
 
 
 def hash_text(text: str) -> int:
@@ -221,6 +264,7 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
         for batch in batches:
             found = [shared.value.score(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["id", "score"])
+        shared.value.known.clear()  # the worker lives on after the task
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = texts.mapInArrow(run, "id long, score double")
@@ -228,6 +272,15 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 
 
 def reject(documents: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, that do not score as toxic."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return keep_texts(documents, lambda texts: [shared.value.score(t.as_py()) < 0.5 for t in texts], text_col)
+    """The rows, with all their columns, that do not score as toxic.
+
+    NULL and empty texts stay; rows that repeat a text stay or go together.
+    """
+    shared, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(t.as_py()) < 0.5 for t in batch.column(at)], pa.bool_()))
+        shared.value.known.clear()
+
+    return documents.mapInArrow(run, documents.schema)

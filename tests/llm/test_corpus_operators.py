@@ -100,6 +100,20 @@ def test_language_of_held_out_texts(spark):
     assert [r.lang_pred for r in found] == ["aa", "bb", "cc", "und", "und", "und"]
 
 
+def test_a_rare_language_leaves_the_others_alone(spark):
+    rng = random.Random(4)
+    syllables = {"aa": ["ba", "ko", "mi", "tu", "re"], "bb": ["ba", "ko", "mi", "ru", "te"]}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(2, 5))) for _ in range(60))
+
+    labelled = [(lang, text(lang)) for lang in syllables for _ in range(60)] + [("rare", "a single short text of its own")]
+    known = language.train(spark.createDataFrame(labelled, "lang string, text string"))
+    assert list(known) == ["aa", "bb"]
+    found = language.classify(frame(spark, [(i, text(["aa", "bb"][i % 2])) for i in range(60)]), known).collect()
+    assert sum(r.lang_pred == ["aa", "bb"][r.doc_id % 2] for r in found) >= 57
+
+
 def test_shards_fit_and_hold_every_row(spark):
     rng = random.Random(3)
     texts = [(i, "é" * rng.randrange(0, 400)) for i in range(500)] + [(None, None), (7, "same"), (7, "same")]
@@ -207,6 +221,20 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[0].startswith("a <email> x <ip> y <card> z <phone> q") and masked[1] is None and masked[3] == "no data here"
 
 
+def test_many_zeros_in_a_number(spark):
+    text = "1.2.3." + "0" * 5000 + "1"
+    assert pii.pattern_spans(text) == [(0, len(text), "ip")]
+
+
+def test_trained_tagger_finds_respelled_values(spark):
+    rng = random.Random(8)
+    # The addresses are made up for the test.
+    rows = [(i, f"{prose(rng, 12).replace('w', 'word ').translate({ord(str(d)): 'abcdefghij'[d] for d in range(10)})} reach {rng.choice('abcdef')}{rng.choice('xyz')}.{rng.choice('klm')}@mail{rng.choice('pqr')}.example.com today") for i in range(300)]
+    tagger = pii.train(frame(spark, rows))
+    new = "please reach bo.k (at) mailq.example.com or bo.k @ mailq.example.com today or later"
+    assert any(kind == "email" for _, _, kind in pii.model_spans([new], tagger)[0])
+
+
 def test_tagger_learns_and_its_gradient_is_right():
     rng, tagger = np.random.default_rng(0), pii.Tagger()
     x, y = rng.integers(0, pii.CLASSES, (3, 9)), rng.integers(0, pii.TAGS, (3, 9))
@@ -222,7 +250,8 @@ def test_disguised_words_are_restored_and_scored(spark):
     rng = random.Random(5)
     # Mild made-up insults stand for toxic text.
     texts = [(prose(rng, 60).replace("w", "word") + (" grumblehead, word3 grumblehead" if i % 2 else ""), i % 2) for i in range(200)]
-    model = toxicity.train(spark.createDataFrame(texts, "text string, toxic int"))
+    labels = spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(texts)] + [(999, 1), (3, None)], "doc_id long, toxic int")
+    model = toxicity.train(frame(spark, [(i, text) for i, (text, _) in enumerate(texts)] + [(999, None)]), labels)
     cases = ["word1 grumblehead grumblehead", "gr0mbl3head g r u m b l e h e a d grumbleheaaaad", "word5 word7", None, ""]
     found = {r.doc_id: r.predicted for r in toxicity.score(frame(spark, enumerate(cases)), model).collect()}
     assert found == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0}
