@@ -24,7 +24,9 @@ def _table_models(as_of_date: dt.date, as_of: dt.datetime) -> list[tuple[str, Ca
     """(name, builder over Models, partition columns), in dependency order."""
     from pyspark.sql import functions as F
 
-    from bridgelens.plans import bridges, enrichment, flows, latency, liquidity, pools, pricing, quotes, routers, tokens, volume
+    from bridgelens.plans import (
+        bridges, contracts, enrichment, flows, latency, liquidity, pools, pricing, quotes, routers, tokens, transfers, volume,
+    )
     from bridgelens.sources import registry
 
     def prices(m):
@@ -48,6 +50,8 @@ def _table_models(as_of_date: dt.date, as_of: dt.datetime) -> list[tuple[str, Ca
         ("chains", lambda m: registry.flatten_chains(m.tables.chain_registry), ()),
         ("staged_tokens", lambda m: registry.flatten_tokens(m.tables.chain_registry), ()),
         ("token_dimension", lambda m: m.token_dim, ()),
+        ("chain_dimension", lambda m: registry.chain_dimension(m.tables.chain_list, m.tables.chain_registry), ()),
+        ("dated_transfers", lambda m: transfers.dated_transfers(m.current), ()),
         ("enriched_transfers", lambda m: enrichment.enriched_view(m.enriched), ()),
         ("flow_edges", lambda m: m.edges, ()),
         ("hourly_prices", prices, ()),
@@ -74,6 +78,12 @@ def _table_models(as_of_date: dt.date, as_of: dt.datetime) -> list[tuple[str, Ca
         ("transfer_metrics_daily", lambda m: volume.transfer_metrics_daily(m.current), ()),
         ("router_balances_usd", balances, ()),
         ("router_bids", lambda m: routers.router_bids(m.tables.router_status), ()),
+        ("router_activity", lambda m: routers.router_activity(
+            balances(m), routers.router_bids(m.tables.router_status), m.current, m.tables.assets, as_of), ()),
+        ("transfers_with_balances", lambda m: routers.transfers_with_balances(m.enriched, balances(m)), ()),
+        ("transfer_contract_details", lambda m: contracts.transfer_contract_details(
+            m.enriched, m.tables.mapping_contracts, m.tables.assets), ()),
+        ("pool_fee_yield", lambda m: pools.pool_fee_yield(pools.daily_pool_tvl(m.tables.swaps, m.tables.pools)), ()),
         ("router_metrics", rmetrics, ()),
         ("pool_tvl", lambda m: pools.pool_tvl(m.tables.pools, m.tables.assets, m.tables.price_ticks), ()),
         ("pool_metrics", lambda m: pools.pool_metrics(
@@ -97,6 +107,7 @@ def nightly_build(
     """
     from bridgelens.jobs import Models
     from bridgelens.plans.liquidity import current_balances
+    from bridgelens.plans.quotes import slippage_curve
     from bridgelens.sources.history import append_quotes, append_snapshot, copy_new_rows, read_history
     from bridgelens.sources.sync import read_synced, sync_transfers
     from bridgelens.sources.tables import Tables
@@ -104,8 +115,8 @@ def nightly_build(
     as_of = as_of.astimezone(dt.timezone.utc)
     tables = Tables(spark, base)
     run = f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    sync_root = f"{out}/transfers_current" + (f"/full_{run}" if full_refresh else "/incremental")
-    synced = sync_transfers(spark, tables.transfers, sync_root)
+    sync_root = f"{out}/transfers_current"
+    synced = sync_transfers(spark, tables.transfers, sync_root, restart=full_refresh)
     current = read_synced(spark, synced).drop("xcall_date")
     models = Models(spark, base, workdir=f"{out}/models/{run}/_work", current=current)
     done: list[tuple[str, str, str, int]] = [("transfers_current", "table", sync_root, current.count())]
@@ -120,8 +131,11 @@ def nightly_build(
         "balances_history": lambda p: append_snapshot(
             current_balances(tables.balance_snapshots).drop("snapshot_time"), p, as_of),
     }
-    for name, run in histories.items():
+    for name, append in histories.items():
         path = f"{out}/{name}"
-        run(path)
+        append(path)
         done.append((name, "history", path, spark.read.parquet(path).count()))
+    curve = f"{out}/models/{run}/slippage_curve"
+    write_table(slippage_curve(read_history(spark, f"{out}/slippage_history"), tables.chain_registry), curve, mode="errorifexists")
+    done.append(("slippage_curve", "table", curve, spark.read.parquet(curve).count()))
     return spark.createDataFrame(done, "model string, kind string, path string, rows long")

@@ -57,15 +57,18 @@ def _write_state(spark: SparkSession, root: str, state: dict) -> None:
     )
 
 
-def sync_transfers(spark: SparkSession, changes: DataFrame, root: str) -> dict | None:
+def sync_transfers(spark: SparkSession, changes: DataFrame, root: str, restart: bool = False) -> dict | None:
     """Run one sync step into ``root``; returns the description of the current table.
 
     Rows with ``update_time`` greater than the saved cursor are merged into the dates
     they touch; the cursor file is added only once these are complete, so a stopped run
     leaves an unused folder and is simply run again.  With nothing new, the table stays
-    as it is.
+    as it is.  With ``restart`` the table is built anew from all changes, and later
+    steps go on from there.
     """
     state = _read_state(spark, root)
+    if restart:
+        state = {**state, "cursor": None, "table": None}
     new = changes if state["cursor"] is None else changes.where(
         F.col("update_time") > F.timestamp_micros(F.lit(state["cursor"]))
     )

@@ -100,6 +100,16 @@ def test_sync_rewrites_only_dates_with_changes(spark, scratch):
     assert sorted(r.transfer_id for r in read_synced(spark, later).collect()) == ["a", "b", "c", "d"]
 
 
+def test_sync_goes_on_from_a_rebuilt_table(spark, scratch):
+    def changes(*rows):
+        return spark.createDataFrame(list(rows), TRANSFERS)
+
+    sync_transfers(spark, changes(version("a", 1), version("lost", 2)), scratch)
+    sync_transfers(spark, changes(version("a", 1), version("b", 2)), scratch, restart=True)
+    table = sync_transfers(spark, changes(version("a", 1), version("b", 2), version("c", 3)), scratch)
+    assert sorted(r.transfer_id for r in read_synced(spark, table).collect()) == ["a", "b", "c"]
+
+
 def test_upsert_replay_and_older_versions_change_nothing(spark, scratch):
     root = f"{scratch}/up"
     mk = lambda rows: spark.createDataFrame(rows, "k string, v long, t long")

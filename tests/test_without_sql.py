@@ -97,6 +97,7 @@ def test_nightly_then_full_refresh_spare_histories(spark, scratch):
     assert first["slippage_history_copy"] == second["slippage_history_copy"] == first["slippage_history"]
     assert first["pools_history"] == second["pools_history"]  # same as_of: the snapshot is replaced, not added
     assert first["enriched_transfers"] == second["enriched_transfers"] == first["transfers_current"]
+    assert {"dated_transfers", "router_activity", "transfers_with_balances", "slippage_curve"} <= set(first)
 
 
 def test_funds_in_flight_return_to_zero(spark):
