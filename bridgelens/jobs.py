@@ -21,6 +21,7 @@ from bridgelens.sources.tables import Tables
 
 DEFAULT_AS_OF_DATE = dt.date(2024, 3, 31)
 DEFAULT_AS_OF = dt.datetime(2024, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
+DEFAULT_CLOSED_AT = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
 
 class Models:
@@ -764,3 +765,43 @@ def replicate_indexer(spark: SparkSession, base: str) -> DataFrame:
     root, tables = run_folder(spark, "replicate_indexer"), Tables(spark, base)
     replicate({name: tables.read(name) for name in INDEXER_KEYS}, root)
     return key_report({name: read_replica(spark, root, name) for name in INDEXER_KEYS}, INDEXER_KEYS)
+
+
+def transfer_backlog_hourly(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    from bridgelens.plans.transfers import transfer_backlog_hourly as build
+
+    m = shared_models(spark, base)
+    return build(m.current, m.tables.price_ticks, m.tables.assets, as_of)
+
+
+def quote_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.quotes import quote_accuracy as build
+
+    t = Tables(spark, base)
+    return build(t.swaps, t.pools, slippage_history(spark, base))
+
+
+def fast_path_shortfalls(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.fast_path import fast_path_shortfalls as build
+
+    m = shared_models(spark, base)
+    return build(m.tables.liquidity_events, m.current, m.tables.assets)
+
+
+def balance_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    from bridgelens.plans.fast_path import balance_reconcile as build
+
+    m = shared_models(spark, base)
+    return build(m.tables.balance_snapshots, m.tables.liquidity_events, m.current, m.tables.assets)
+
+
+def restate_daily_volume(spark: SparkSession, base: str, closed_at: dt.datetime = DEFAULT_CLOSED_AT) -> DataFrame:
+    """Publish the daily volume as known at ``closed_at``, replace the days that changed
+    since, and report them."""
+    from bridgelens.plans.restatement import publish, restate, volume_then_and_now
+    from pyspark.sql import functions as F
+
+    root, t = run_folder(spark, "restate_daily_volume"), Tables(spark, base)
+    days = materialize(volume_then_and_now(t.transfers, t.price_ticks, t.assets, closed_at), f"{root}/days")
+    restate(days, publish(days, f"{root}/published"), f"{root}/restated")
+    return days.where(F.col("changed_transfers") > 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgelens.operators.asof import asof_lookup
 from bridgelens.operators.joins import label
 from bridgelens.sources.monitoring import flatten_router_status
 from bridgelens.sources.registry import chain_names
@@ -89,3 +90,34 @@ def rank_routes(aggregator_quotes: DataFrame, home: str = HOME_BRIDGE, value: st
         F.col("_home.quote_id").alias("home_quote_id"), F.col("_home._value").alias("home_usd"), F.col("_home._rank").alias("home_rank"),
         (F.col("_best._value") - F.col("_home._value")).alias("home_gap_usd"),
     )
+
+
+def quote_accuracy(swaps: DataFrame, pools: DataFrame, history: DataFrame) -> DataFrame:
+    """Slippage of each pool trade beside what the latest monitored quote promised.
+
+    The latest quote run for the trade's chain and sold token (in any case) counts, and
+    of its sizes the smallest that covers the trade; the quoted columns are NULL if the
+    trade is larger than all of them.  Trades before the first quote are left out.
+    """
+    def market(domain, token):
+        return F.when(F.col(domain).isNotNull() & token.isNotNull(), F.struct(F.col(domain).alias("domain"), F.lower(token).alias("token")))
+
+    tokens = pools.groupBy("domain", F.col("key").alias("pool_id")).agg(F.max("pooled_tokens").alias("_tokens"))
+    sold = F.get(F.from_json("_tokens", "array<string>"), F.col("sold_id").cast("int"))
+    trades = swaps.where((F.col("tokens_sold") > 0) & F.col("tokens_bought").isNotNull()).join(tokens, ["domain", "pool_id"])
+    trades = trades.select("id", "domain", "pool_id", sold.alias("sold_token"), "tokens_sold", "tokens_bought", "timestamp")
+
+    # Greater slippage first among equal sizes.
+    offer = F.struct((F.col("amount").cast("double") / F.lit(1e18)).alias("size"), (-F.col("slippage")).alias("gain"))
+    runs = history.where(F.col("slippage").isNotNull()).groupBy(market("domain_id", F.col("asset")).alias("_market"), "requested_at").agg(
+        F.sort_array(F.collect_set(offer)).alias("offers"))
+    # Trades are timed in whole seconds: a quote counts from the next full one.
+    runs = runs.withColumn("_from", F.ceil(F.unix_micros("requested_at") / 1_000_000))
+    found = asof_lookup(trades.withColumn("_market", market("domain", F.col("sold_token"))), runs, by="_market", left_time="timestamp",
+                        right_time="_from", right_order="requested_at", values=["requested_at", "offers"], prefix="_run_")
+    fitting = F.get(F.filter("_run_offers", lambda o: o["size"] >= F.col("tokens_sold")), 0)
+    return found.where(F.col("_run_requested_at").isNotNull()).withColumn("_offer", fitting).select(
+        "id", "domain", "pool_id", "sold_token", "tokens_sold",
+        ((1 - F.col("tokens_bought") / F.col("tokens_sold")) * 100).alias("slippage"),
+        F.col("_run_requested_at").alias("quoted_at"), F.col("_offer.size").alias("quoted_size"), (-F.col("_offer.gain")).alias("quoted_slippage"),
+    )

@@ -4,9 +4,9 @@ import datetime as dt
 
 import pytest
 
-from bridgelens.plans import contracts, liquidity, pools, quotes, transfers, volume
-from bridgelens.sources import registry, replica
-from bridgelens.sources.tables import AGGREGATOR_QUOTES, ASSETS, CHAIN_REGISTRY, POOLS, PRICE_TICKS, SWAPS, TRANSFERS
+from bridgelens.plans import contracts, fast_path, liquidity, pools, quotes, restatement, transfers, volume
+from bridgelens.sources import parts, registry, replica
+from bridgelens.sources.tables import AGGREGATOR_QUOTES, ASSETS, BALANCE_SNAPSHOTS, CHAIN_REGISTRY, LIQUIDITY_EVENTS, POOLS, PRICE_TICKS, SWAPS, TRANSFERS
 
 DAY = 86_400
 UTC = dt.timezone.utc
@@ -121,3 +121,87 @@ def test_copies_are_replaced_as_a_whole(spark, scratch):
     assert replica.read_replica(spark, scratch, "a").count() == 3  # the stopped run is not seen
     replica.replicate({"a": table(9), "b": table(9)}, scratch)
     assert [r.id for r in replica.read_replica(spark, scratch, "a").collect()] == [9]
+
+
+HOUR = 3600
+ONE_TOKEN = {"canonical_id": "c", "domain": "o", "id": "t", "decimal": 0.0}
+
+
+def test_backlog_counts_each_full_hour(spark):
+    def call(name, at, **more):
+        return {"transfer_id": name, "xcall_timestamp": at, "status": "XCalled", "canonical_id": "c", "origin_domain": "o", "origin_transacting_amount": "5", **more}
+
+    current = rows(spark, TRANSFERS, call("short", 600, execute_timestamp=2 * HOUR), call("within an hour", 601, execute_timestamp=3000),
+                   call("open", 0), call("done", 0, status="CompletedFast"), call("delivered later", 7 * HOUR, execute_timestamp=99 * HOUR))
+    ticks = rows(spark, PRICE_TICKS, {"id": 1, "canonical_id": "c", "timestamp": 0, "price": 2.0})
+    as_of = dt.datetime(1970, 1, 1, 8, 59, tzinfo=UTC)
+    found = transfers.transfer_backlog_hourly(current, ticks, rows(spark, ASSETS, ONE_TOKEN), as_of).orderBy("hour").collect()
+    assert [(r.hour.hour, r.waiting, r.overdue, r.waiting_usd, r.overdue_usd) for r in found] == [
+        (0, 1, 0, 10.0, 0.0), (1, 2, 0, 20.0, 0.0), *[(h, 1, 0, 10.0, 0.0) for h in range(2, 7)], (7, 2, 1, 20.0, 10.0), (8, 2, 1, 20.0, 10.0)]
+
+
+def test_routers_that_could_have_fronted(spark):
+    def event(i, router, at, amount, kind="Add"):
+        return {"id": str(i), "router": router, "domain": "d", "asset": "a", "event": kind, "amount": amount, "timestamp": at}
+
+    def call(name, at, amount, status="CompletedSlow", routers="[]"):
+        return {"transfer_id": name, "xcall_timestamp": at, "status": status, "routers": routers, "canonical_id": "c", "origin_domain": "o",
+                "destination_domain": "d", "destination_local_asset": "a", "origin_transacting_amount": amount}
+
+    events = rows(spark, LIQUIDITY_EVENTS, event(1, "x", 100, 50.0), event(2, "y", 100, 80.0), event(3, "y", 7 * HOUR, 30.0, "Remove"))
+    current = rows(spark, TRANSFERS, call("front", 200, "40", "CompletedFast", '["x"]'), call("unknown", 200, "9", "CompletedFast", "{z}"),
+                   call("early", 99, "1"), call("busy", 200, "50"), call("freed", 200 + 5 * HOUR, "50"), call("less", 8 * HOUR, "50"), call("no amount", 300, None))
+    found = {r.transfer_id: (r.best_liquidity, r.routers_able) for r in fast_path.fast_path_shortfalls(events, current, rows(spark, ASSETS, ONE_TOKEN)).collect()}
+    assert found == {"early": (None, 0), "busy": (80.0, 1), "freed": (80.0, 2), "less": (50.0, 2), "no amount": (80.0, None)}
+
+
+def test_balance_changes_are_explained(spark):
+    def state(hours, balance):
+        return {"router_address": "r", "asset_canonical_id": "c", "asset_domain": "o", "balance": balance, "snapshot_time": dt.datetime.fromtimestamp(hours * HOUR, UTC)}
+
+    def front(name, hours):
+        return {"transfer_id": name, "xcall_timestamp": hours * HOUR, "status": "CompletedFast", "routers": '["r"]', "canonical_id": "c", "origin_domain": "o",
+                "destination_domain": "o", "destination_local_asset": "t", "origin_transacting_amount": "10"}
+
+    snapshots = rows(spark, BALANCE_SNAPSHOTS, state(0, 100.0), state(24, 95.0), state(24, 95.0), state(48, None), state(72, 1.0))
+    events = rows(spark, LIQUIDITY_EVENTS, {"id": "1", "router": "r", "domain": "o", "asset": "t", "event": "Add", "amount": 7.0, "timestamp": 24 * HOUR},
+                  {"id": "2", "router": "r", "domain": "o", "asset": "t", "event": "Add", "amount": 9.0, "timestamp": 0})
+    current = rows(spark, TRANSFERS, front("came back", 10), front("still out", 20))
+    found = fast_path.balance_reconcile(snapshots, events, current, rows(spark, ASSETS, ONE_TOKEN)).orderBy("snapshot_time").collect()
+    assert [(r.balance_change, r.ledger_change, r.locked, r.released, r.unexplained) for r in found] == [
+        (-5.0, 7.0, 10.0, 0.0, -2.0), (None, 0.0, 0.0, 10.0, None), (None, 0.0, 0.0, 0.0, None)]
+
+
+def test_trades_beside_the_latest_quotes(spark):
+    def trade(i, at, sold, bought=9.0):
+        return {"id": i, "domain": "d", "pool_id": "p", "sold_id": 1, "tokens_sold": sold, "tokens_bought": bought, "timestamp": at}
+
+    def run(micros):
+        return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=micros)
+
+    history = spark.createDataFrame(
+        [("d", "0xT", "10" + "0" * 18, run(10_500_000), 1.0), ("d", "0xt", "20" + "0" * 18, run(10_500_000), 2.0), ("d", "0xt", "20" + "0" * 18, run(10_500_000), 3.0),
+         ("d", "0xt", "50" + "0" * 18, run(5_000_000), 4.0), ("d", "0xt", "50" + "0" * 18, run(20_000_000), None)],
+        "domain_id string, asset string, amount string, requested_at timestamp, slippage double")
+    trades = rows(spark, SWAPS, trade(1, 4, 10.0), trade(2, 10, 10.0), trade(3, 11, 10.0), trade(4, 30, 11.0), trade(5, 30, 50.0), trade(6, 30, 0.0), trade(7, 30, 5.0, None))
+    pool = {"domain": "d", "key": "p", "pooled_tokens": '["0xS", "0xT"]'}
+    found = {r.id: (r.quoted_at.second, r.quoted_size, r.quoted_slippage) for r in quotes.quote_accuracy(trades, rows(spark, POOLS, pool, pool), history).collect()}
+    assert found == {2: (5, 50.0, 4.0), 3: (10, 10.0, 1.0), 4: (10, 20.0, 3.0), 5: (10, None, None)}
+
+
+def test_only_changed_days_are_published_anew(spark, scratch):
+    def version(name, day, updated, **more):
+        return {"transfer_id": name, "xcall_timestamp": day * DAY, "update_time": dt.datetime.fromtimestamp(updated * DAY, UTC), "status": "CompletedFast",
+                "canonical_id": "c", "origin_domain": "o", "origin_transacting_amount": "5", **more}
+
+    log = rows(spark, TRANSFERS, version("same", 0, 1), version("same", 0, 9), version("late", 1, 1, status="XCalled"), version("late", 1, 9), version("on time", 1, 1),
+               version("gone", 2, 3), version("gone", 2, 9, status="XCalled"), version("too new", 5, 9))
+    ticks = rows(spark, PRICE_TICKS, {"id": 1, "canonical_id": "c", "timestamp": 0, "price": 2.0})
+    days = restatement.volume_then_and_now(log, ticks, rows(spark, ASSETS, ONE_TOKEN), dt.datetime.fromtimestamp(5 * DAY, UTC))
+    found = {r.day.day: tuple(r)[1:] for r in days.collect()}
+    assert found == {1: (0, 1, 1, 10.0, 10.0), 2: (1, 1, 2, 10.0, 20.0), 3: (1, 1, 0, 10.0, 0.0)}
+    first = restatement.publish(days, f"{scratch}/first")
+    table = restatement.restate(days, first, f"{scratch}/second")
+    assert table["parts"]["1970-01-01"] == first["parts"]["1970-01-01"] and "1970-01-03" not in table["parts"]
+    assert sorted((r.day.day, r.transfers, r.usd_amount) for r in parts.read_parts(spark, table).collect()) == [(1, 1, 10.0), (2, 2, 20.0)]
+    assert restatement.restate(days.where("changed_transfers = 0"), first, f"{scratch}/third") == first
