@@ -28,6 +28,8 @@ BLOCK, LANES = 4096, 1024
 RENEWALS = (64, 192, 512, 1280, 2560)
 # A count's weight against the one chance that each id has from the start.
 SEEN = 16
+# Lanes whose ids are counted at once.
+COUNTED = 64
 # Binary digits of an id that the third model leaves open: neighbours in the
 # vocabulary are about as frequent, and counting them together keeps blocks small.
 OPEN = 3
@@ -43,7 +45,7 @@ class _Models:
 
     def __init__(self, lanes: int, vocabulary: int):
         self.n, self.lane = (vocabulary >> OPEN) + 1, np.arange(lanes)
-        self.steps = [1 << i for i in reversed(range(self.n.bit_length()))]
+        self.sums = np.zeros(lanes * self.n + 1, np.int32)
         self.after_1 = np.full(lanes * _SLOTS_1, -1, np.int32)
         self.after_2 = np.full(lanes * _SLOTS_2, -1, np.int32)
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
@@ -54,11 +56,16 @@ class _Models:
         """Count the ids so far; ``sums`` has all lanes behind one another."""
         lanes, seen = ids.shape
         self.total = self.n + SEEN * seen
-        counts = np.bincount(((ids >> OPEN) + self.lane[:, None] * self.n).ravel(), minlength=lanes * self.n)
-        counts *= SEEN
-        counts += 1
-        self.sums = np.append(0, np.cumsum(counts)).astype(np.int32)
         self.base = self.lane * self.total
+        for first in range(0, lanes, COUNTED):
+            part = ids[first : first + COUNTED] >> OPEN
+            counts = np.bincount((part + self.lane[: len(part), None] * self.n).ravel(), minlength=len(part) * self.n)
+            counts *= SEEN
+            counts += 1
+            np.cumsum(counts, out=counts)
+            counts += self.base[first]
+            self.sums[first * self.n + 1 : first * self.n + 1 + len(counts)] = counts
+        self.marks = self.sums[::64].copy()  # few enough to stay in a processor's cache
 
     def predict(self) -> None:
         self.slot_1 = self.lane * _SLOTS_1 + (self.last * 40503 >> 4) % _SLOTS_1
@@ -80,17 +87,22 @@ class _Models:
         start = np.where(first, 0, np.where(second, self.share_2, self.taken + low + part))
         return start, np.where(first, self.share_2, np.where(second, self.share_1, (width * (own + 1) >> OPEN) - part))
 
-    def find(self, value: np.ndarray) -> np.ndarray:
-        """The ids whose parts of the range hold the values."""
+    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids whose parts of the range hold the values, and these parts' start and width."""
         inside = np.maximum(value - self.taken, 0)
         wanted = ((inside + 1) * self.total - 1) // self.rest + self.base
-        at = self.lane * self.n
-        for step in self.steps:  # a binary search in every lane at once
+        wanted = wanted.astype(np.int32)
+        at = (np.searchsorted(self.marks, wanted, "right") - 1) * 64
+        for step in (32, 16, 8, 4, 2, 1):
             at += step * (self.sums.take(at + step, mode="clip") <= wanted)
         low = (self.sums[at] - self.base) * self.rest // self.total
         width = (self.sums[at + 1] - self.base) * self.rest // self.total - low
-        ids = ((at - self.lane * self.n) << OPEN) + (((inside - low + 1) << OPEN) - 1) // width
-        return np.where(value < self.share_2, self.guess_2, np.where(value < self.taken, self.guess_1, ids))
+        own = (((inside - low + 1) << OPEN) - 1) // width
+        ids, part = ((at - self.lane * self.n) << OPEN) + own, width * own >> OPEN
+        first, second = value < self.share_2, value < self.taken
+        return (np.where(first, self.guess_2, np.where(second, self.guess_1, ids)),
+                np.where(first, 0, np.where(second, self.share_2, self.taken + low + part)),
+                np.where(first, self.share_2, np.where(second, self.share_1, (width * (own + 1) >> OPEN) - part)))
 
     def learn(self, ids: np.ndarray) -> None:
         self.right_2 += (((ids == self.guess_2) << 16) - self.right_2) >> 5
@@ -120,11 +132,12 @@ def pack(ids: np.ndarray, vocabulary: int) -> list[bytes]:
         if i in RENEWALS:
             models.renew(ids[:, :i])
         models.predict()
-        low, width, move = _narrow(low, width, *models.span(columns[i]))
+        own = columns[i].astype(np.int64)
+        low, width, move = _narrow(low, width, *models.span(own))
         flat[at] = low >> _WORD
         at += move
         low, width = np.where(move, low << _WORD, low), np.where(move, width << _WORD, width)
-        models.learn(columns[i])
+        models.learn(own)
     flat[at], flat[at + 1] = low >> _WORD, low & _LOW
     return [row[: n + 2].astype("<u4").tobytes() for row, n in zip(out, (at - first).tolist())]
 
@@ -136,15 +149,16 @@ def unpack(blocks: list[bytes], length: int, vocabulary: int) -> np.ndarray:
     words = np.append(np.frombuffer(b"".join(blocks), "<u4"), [0, 0]).astype(np.uint64)
     at = np.cumsum(sizes) - sizes
     code, at = words[at] << _WORD | words[at + 1], at + 2
-    models, ids = _Models(lanes, vocabulary), np.zeros((length, lanes), np.int64)
+    models, ids = _Models(lanes, vocabulary), np.zeros((length, lanes), np.int32)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     for i in range(length):
         if i in RENEWALS:
             models.renew(ids[:i].T)
         models.predict()
         value = np.minimum((code - low) // (width >> BITS), np.uint64((1 << int(BITS)) - 1)).astype(np.int64)
-        ids[i] = found = np.clip(models.find(value), 0, models.n * (1 << OPEN) - 1)
-        low, width, move = _narrow(low, width, *models.span(found))
+        found, start, part = models.find(value)
+        ids[i] = found
+        low, width, move = _narrow(low, width, start, part)
         code = np.where(move, code << _WORD | words[np.minimum(at, len(words) - 1)], code)
         at += move
         low, width = np.where(move, low << _WORD, low), np.where(move, width << _WORD, width)
@@ -165,7 +179,7 @@ def pack_page(ids: np.ndarray, vocabulary: int) -> tuple[list[bytes], list[int]]
         lanes = -(-len(part) // size)
         length = min(size, len(part))
         # The last block is filled up with zeros; the page's sizes tell its end.
-        full = np.zeros(lanes * length, np.int64)
+        full = np.zeros(lanes * length, np.int32)
         full[: len(part)] = part
         full = full.reshape(lanes, length)
         blocks += pack(full, vocabulary)
@@ -183,7 +197,7 @@ def unpack_page(blocks: list[bytes], checks: list[int], total: int, vocabulary:
             if zlib.crc32(row.astype("<u4").tobytes()) != checks[first + i]:
                 raise ValueError(f"block {first + i} of a page is damaged")
         parts.append(rows.ravel()[:left])
-    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+    return np.concatenate(parts) if parts else np.zeros(0, np.int32)
 
 
 @lru_cache(1)
