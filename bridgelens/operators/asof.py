@@ -99,22 +99,28 @@ def validity_intervals(right: DataFrame, by: str, time: str, order: str, value:
     """Turn point observations into validity intervals for an equi-join as-of lookup.
 
     Returns ``(intervals, last)``: ``intervals`` holds ``by, _b, _start, _end,
-    _v`` for every closed interval ``[start, end)``, repeated for every time
-    bucket it overlaps; ``last`` holds each key's open-ended final
+    _v`` for every interval ``[start, end)``, cut at the ends of time buckets, up to
+    the end of the key's last bucket; ``last`` holds each key's open-ended final
     observation (``by, _last_start, _last_v``).  Of observations sharing a
     time the greatest ``order`` wins.
+
+    A bucket opens with the last observation before it, so only the observations of one
+    bucket are ever put in order together.
     """
-    pts = right.where(F.col(by).isNotNull() & F.col(time).isNotNull()).groupBy(by, time).agg(
+    pts = right.where(F.col(by).isNotNull() & F.col(time).isNotNull()).groupBy(by, F.col(time).alias("_start")).agg(
         F.max_by(value, order).alias("_v")
+    ).withColumn("_b", F.floor(F.col("_start") / bucket_seconds))
+    closing = pts.groupBy(by, "_b").agg(F.max(F.struct("_start", "_v")).alias("_l"))
+    following = F.lead("_b").over(Window.partitionBy(by).orderBy("_b"))
+    opening = closing.withColumn("_next", following).where(F.col("_next").isNotNull()).select(
+        by, F.explode(F.sequence(F.col("_b") + 1, F.col("_next"))).alias("_b"), "_l._start", "_l._v"
     )
-    w = Window.partitionBy(by).orderBy(time)
-    closed = pts.withColumn("_end", F.lead(time).over(w)).where(F.col("_end").isNotNull())
-    span = F.sequence(F.floor(F.col(time) / bucket_seconds), F.floor((F.col("_end") - 1) / bucket_seconds))
-    intervals = closed.select(
-        by, F.explode(span).alias("_b"), F.col(time).alias("_start"), "_end", "_v"
+    end = F.lead("_start").over(Window.partitionBy(by, "_b").orderBy("_start"))
+    intervals = pts.unionByName(opening).select(
+        by, "_b", "_start", F.coalesce(end, (F.col("_b") + 1) * bucket_seconds).alias("_end"), "_v"
     )
-    last = pts.groupBy(by).agg(F.max(F.struct(time, "_v")).alias("_l")).select(
-        by, F.col(f"_l.{time}").alias("_last_start"), F.col("_l._v").alias("_last_v")
+    last = pts.groupBy(by).agg(F.max(F.struct("_start", "_v")).alias("_l")).select(
+        by, F.col("_l._start").alias("_last_start"), F.col("_l._v").alias("_last_v")
     )
     return intervals, last
 
