@@ -66,3 +66,20 @@ def test_price_lookup_paths_agree(spark):
     a = sorted(tuple(r) for r in small.attach(m.current).select(*cols).collect())
     b = sorted(tuple(r) for r in large.attach(m.current).select(*cols).collect())
     assert a == b
+
+
+def test_price_lookup_ships_one_row_for_many_ticks(spark):
+    from pyspark.sql import functions as F
+
+    from bridgelens.operators.asof import asof_by_intervals, bucket_width, validity_intervals
+
+    # Made up for the test: 20,000 ticks of one asset, one every four seconds.
+    ticks = spark.range(20_000).select(F.lit("a").alias("k"), (F.col("id") * 4).alias("t"), "id", F.col("id").cast("double").alias("price"))
+    calls = spark.range(0, 90_000, 7).select(F.lit("a").alias("k"), F.col("id").alias("at"))
+    width = bucket_width(ticks, "k", "t")
+    assert width == 63
+    found = asof_by_intervals(calls, *validity_intervals(ticks, "k", "t", "id", "price", width), "k", "at", "time", "price", width)
+    assert found.where(F.col("price") != F.least(F.floor(F.col("at") / 4), F.lit(19_999))).count() == 0
+    assert found.count() == calls.count()
+    plan = executed_plan(found).split("+- == Initial Plan ==")[0]
+    assert "collect_list" in plan and "_end" not in plan.split("BroadcastHashJoin")[1][:300]
