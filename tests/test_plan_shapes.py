@@ -83,3 +83,21 @@ def test_price_lookup_ships_one_row_for_many_ticks(spark):
     assert found.count() == calls.count()
     plan = executed_plan(found).split("+- == Initial Plan ==")[0]
     assert "collect_list" in plan and "_end" not in plan.split("BroadcastHashJoin")[1][:300]
+
+
+def test_enriched_rows_are_not_sorted_again(spark):
+    from unittest.mock import patch
+
+    from bridgelens.sources.sinks import materialize
+
+    plans = {}
+
+    def watched(df, path):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(df, path)
+
+    with patch("bridgelens.jobs.materialize", watched):
+        jobs.Models(spark, f"{data_dir()}/sf0.001").enriched
+    assert "Sort [xcall_timestamp" in plans["current_transfers"]
+    assert "RepartitionByExpression [transfer_id" in plans["current_transfers"]
+    assert "Sort [xcall_timestamp" not in plans["enriched_transfers"]
