@@ -101,3 +101,13 @@ def test_enriched_rows_are_not_sorted_again(spark):
     assert "Sort [xcall_timestamp" in plans["current_transfers"]
     assert "RepartitionByExpression [transfer_id" in plans["current_transfers"]
     assert "Sort [xcall_timestamp" not in plans["enriched_transfers"]
+
+
+@pytest.mark.parametrize("name, unread", [("dated_transfers", "canonical_id")])
+def test_single_reads_pick_current_rows_from_few_columns(spark, name, unread):
+    from unittest.mock import patch
+
+    with patch("bridgelens.jobs._SHARED", {}):
+        plan = executed_plan(getattr(jobs, name)(spark, f"{data_dir()}/sf0.001")).split("+- == Initial Plan ==")[0]
+    assert "update_time" in plan and unread not in plan
+    assert len(re.findall(r"Scan parquet \[[^\]]*update_time", plan)) == 1
