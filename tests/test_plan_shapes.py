@@ -103,7 +103,8 @@ def test_enriched_rows_are_not_sorted_again(spark):
     assert "Sort [xcall_timestamp" not in plans["enriched_transfers"]
 
 
-@pytest.mark.parametrize("name, unread", [("dated_transfers", "canonical_id"), ("stuck_transfers", "relayer_fees")])
+@pytest.mark.parametrize("name, unread", [("dated_transfers", "canonical_id"), ("stuck_transfers", "relayer_fees"),
+                                          ("bridge_net_flow_hourly", "relayer_fees")])
 def test_single_reads_pick_current_rows_from_few_columns(spark, name, unread):
     from unittest.mock import patch
 
