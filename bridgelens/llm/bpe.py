@@ -202,13 +202,13 @@ def _encoder(rules: str) -> tuple[PairEncoder, Memory]:
     return encoder, Memory(encoder)
 
 
-def slices(column: pa.Array) -> Iterator[pa.Array]:
-    """Cut a column of texts into runs of rows of about SLICE_CHARS."""
+def slices(column: pa.Array, most: int = SLICE_CHARS) -> Iterator[pa.Array]:
+    """Cut a column of texts into runs of rows of about ``most`` bytes."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(column):
         done = sizes[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(sizes, done + SLICE_CHARS)))
+        last = max(first + 1, int(np.searchsorted(sizes, done + most)))
         yield column.slice(first, last - first)
         first = last
 

@@ -12,6 +12,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.llm.bpe import slices
 from bridgelens.llm.tables import bounded_sample
 
-# Labelled documents of each class to learn from, and scored words that a task remembers.
-SAMPLE_DOCS, REMEMBERED = 1_600, 100_000
+# Labelled documents of each class to learn from, distinct words counted at once, and
+# letters of text scored at once.
+SAMPLE_DOCS, REMEMBERED, SLICE_CHARS = 1_600, 100_000, 2_000_000
+# Size of the table that tells which letter groups may have a weight.
+TABLE_BITS = 20
 # Letters up to here are counted for the letter model: those that marks and digits can
 # stand for are all Latin, and so few have few triples in a corpus of any size.
 LATIN = "\u024f"
@@ -111,12 +116,36 @@ def groups(word: str) -> list[str]:
     return [word, *[word[i : i + 5] for i in range(len(word) - 4)]]
 
 
+def letter_codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def group_marks(codes: np.ndarray) -> np.ndarray:
+    """A hash of each five letters in a row."""
+    n = max(0, len(codes) - 4)
+    mark = np.zeros(n, np.uint64)
+    for i in range(5):
+        mark *= np.uint64(0x9E3779B97F4A7C15)
+        mark += codes[i : i + n]
+    return mark * np.uint64(0xD6E8FEB86659FD93)
+
+
 class Model:
     """Scores texts; small enough to send to every task."""
 
     def __init__(self, letters: LetterModel, weights: dict[str, float], line: np.ndarray):
         self.letters, self.weights, self.line = letters, weights, line
-        self.known: dict[str, float] = {}
+
+    @cached_property
+    def known(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, float]]:
+        """The weighted groups of five letters: a table of where their hashes begin, the
+        hashes in order, and the weights; and the weights of whole words."""
+        fives = [g for g in self.weights if len(g) == 5]
+        marks = group_marks(letter_codes("".join(fives)))[::5]
+        order, table = np.argsort(marks), np.zeros(1 << TABLE_BITS, bool)
+        table[marks >> np.uint64(64 - TABLE_BITS)] = True
+        weights = np.array([self.weights[g] for g in fives])
+        return table, marks[order], weights[order], {g[1:-1]: w for g, w in self.weights.items() if g[0] == "^" and g[-1] == "$"}
 
     def word(self, run: str) -> str:
         bare = run.strip(".,")
@@ -130,19 +159,55 @@ class Model:
         word, known = self.word(run), self.weights
         return max([known.get(g, 0.0) for g in groups(word)]) if word else 0.0
 
-    def features(self, text: str | None) -> list[float]:
-        """A constant, the three strongest words, and how many are strong."""
-        found = runs(text) if text else []
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for run in set(found).difference(self.known):
-            self.known[run] = self.weight(run)
-        own = np.fromiter(map(self.known.__getitem__, found), np.float64, len(found))
-        top = np.sort(np.append(own, [0.0, 0.0, 0.0]))[:-4:-1]
-        return [1.0, *top, math.log1p(float((own > 2).sum()))]
-
-    def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.line @ self.features(text), -30, 30))))
+    def weighted(self, found: set[str]) -> dict[str, float]:
+        """The runs that have a weight, and it.
+
+        Plain words are laid out in one array and looked up together; runs that may be
+        disguised are restored one by one.
+        """
+        plain, bare, left = [], [], []
+        for run in found:
+            word = run.strip(".,")
+            if word.isalpha():
+                plain.append(run)
+                bare.append(word)
+            else:
+                left.append(run)
+        out = {}
+        if plain:
+            table, marks, weights, whole = self.known
+            text = "^" + "$\n^".join(bare) + "$\n"
+            codes, lower = letter_codes(text), text.lower()
+            repeated = np.flatnonzero((codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2]))
+            left += [plain[i] for i in set(np.searchsorted(np.flatnonzero(codes == 10), repeated).tolist())]
+            best = np.array([whole.get(word, 0.0) for word in lower[1:-2].split("$\n^")])
+            codes = letter_codes(lower)
+            own = group_marks(codes)
+            at = np.flatnonzero(table[own >> np.uint64(64 - TABLE_BITS)])
+            if len(at):
+                place = np.minimum(np.searchsorted(marks, own[at]), len(marks) - 1)
+                held = marks[place] == own[at]
+                np.maximum.at(best, np.searchsorted(np.flatnonzero(codes == 10), at[held]), weights[place[held]])
+            at = np.flatnonzero(best)
+            out = dict(zip([plain[i] for i in at.tolist()], best[at].tolist()))
+        out.update((run, self.weight(run)) for run in left)
+        return {run: weight for run, weight in out.items() if weight}
+
+    def features(self, texts: list[str | None]) -> np.ndarray:
+        """Per text: a constant, the three strongest words, and how many are strong."""
+        found = [runs(text) if text else [] for text in texts]
+        weights, rows = self.weighted(set().union(*found)), np.zeros((len(texts), 5))
+        rows[:, 0] = 1
+        for row, own in zip(rows, found):
+            own = np.array([0.0, 0.0, 0.0, *[weights[run] for run in own if run in weights]])
+            row[1:4] = np.sort(own)[:-4:-1]
+            row[4] = math.log1p(np.count_nonzero(own > 2))
+        return rows
+
+    def scores(self, column: pa.Array) -> np.ndarray:
+        """Scores of a column of texts, a few million letters at a time."""
+        rows = [self.features(texts.to_pylist()) for texts in slices(column, SLICE_CHARS)]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros((0, 5)), *rows]) @ self.line, -30, 30)))
 
 
 def count_groups(texts: list[tuple[str, int]], plain: Model) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
@@ -186,9 +251,9 @@ def fit(texts: list[str], toxic: list[int], letters: LetterModel) -> Model:
     x, y = [], []
     for learn, use in ((0, both[1::2]), (1, both[::2])):
         half = Model(letters, weigh(place, counts[learn], docs[learn]), np.zeros(5))
-        x += [half.features(t) for t, _ in use]
+        x.append(half.features([t for t, _ in use]))
         y += [bad for _, bad in use]
-    x, y = np.array(x).reshape(-1, 5), np.array(y, float)
+    x, y = np.concatenate(x), np.array(y, float)
     # The sample has more toxic texts than there are; TOXIC_SHARE sets that right.
     weight = np.where(y == 1, TOXIC_SHARE / max(y.sum(), 1), (1 - TOXIC_SHARE) / max((1 - y).sum(), 1)) * len(y)
     line = np.zeros(5)
@@ -199,6 +264,23 @@ def fit(texts: list[str], toxic: list[int], letters: LetterModel) -> Model:
     return Model(letters, weigh(place, counts.sum(axis=0), docs.sum(axis=0)), line)
 
 
+def triples(words: dict[str, int]) -> Iterator[tuple[str, int]]:
+    """Each three letters in a row in Latin words, and how often the words hold them."""
+    own = [(word, times) for run, times in words.items() if (word := run.strip(".,").lower()).isalpha()]
+    if not own:
+        return
+    codes = letter_codes("".join([f"  {word} " for word, _ in own])).astype(np.int64)
+    sizes = np.array([len(word) + 3 for word, _ in own])
+    first = np.cumsum(sizes) - sizes
+    times = np.where(np.maximum.reduceat(codes, first) <= ord(LATIN), [times for _, times in own], 0)
+    times = np.repeat(times, sizes)
+    times[first[1:] - 1] = times[first[1:] - 2] = 0  # these would reach into the next word
+    kinds, place = np.unique((codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])[times[:-2] > 0], return_inverse=True)
+    total = np.bincount(place, times[:-2][times[:-2] > 0], len(kinds))
+    for kind, often in zip(kinds.tolist(), total.tolist()):
+        yield chr(kind >> 42) + chr(kind >> 21 & 0x1FFFFF) + chr(kind & 0x1FFFFF), int(often)
+
+
 def letter_triples(documents: DataFrame, text_col: str = "text") -> dict[str, int]:
     """How often each three letters follow one another in the words of all texts.
 
@@ -210,12 +292,8 @@ def letter_triples(documents: DataFrame, text_col: str = "text") -> dict[str, in
         words: Counter = Counter()
 
         def count() -> None:
-            for run, times in words.items():
-                word = run.strip(".,").lower()
-                if word.isalpha() and max(word) <= LATIN:
-                    word = f"  {word} "
-                    for i in range(len(word) - 2):
-                        found[word[i : i + 3]] += times
+            for letters, times in triples(words):
+                found[letters] += times
             words.clear()
 
         for batch in batches:
@@ -262,9 +340,7 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.score(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["id", "score"])
-        shared.value.known.clear()  # the worker lives on after the task
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.scores(batch.column(1)))], ["id", "score"])
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = texts.mapInArrow(run, "id long, score double")
@@ -280,7 +356,6 @@ def reject(documents: DataFrame, model: Model, text_col: str = "text") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([shared.value.score(t.as_py()) < 0.5 for t in batch.column(at)], pa.bool_()))
-        shared.value.known.clear()
+            yield batch.filter(pa.array(shared.value.scores(batch.column(at)) < 0.5))
 
     return documents.mapInArrow(run, documents.schema)

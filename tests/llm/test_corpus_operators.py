@@ -271,3 +271,12 @@ def test_copies_count_once_in_a_sample(spark):
 
     rows = frame(spark, [(i, f"text {i % 20}") for i in range(10_000)])
     assert sorted(r.text for r in bounded_sample(rows, 100, "text").collect()) == sorted(f"text {i}" for i in range(20))
+
+
+def test_words_are_weighed_alike_together_and_alone():
+    letters = toxicity.LetterModel(dict(toxicity.triples({"grumblehead": 5, "plain,": 3, "ГУЛ": 2, "x1": 9})))
+    assert letters.three["  g"] == 5 and letters.three["in "] == 3 and len(letters.three) == 18
+    model = toxicity.Model(letters, {"^ill$": 1.5, "^grum": 2.5, "ehead": 3.0, "^ab$": 0.7}, toxicity.np.zeros(5))
+    words = {"grumblehead", "Grumble,", "ill", "ILL.", "illness", "ab", "gr0mblehead", "heaaad", "ahead", "ΣΣΣ", "İab", "x", "...", "7"}
+    assert model.weighted(words) == {w: model.weight(w) for w in words if model.weight(w) > 0}
+    assert model.weight("ill") == 1.5 and model.weight("ahead") == 0
