@@ -117,3 +117,17 @@ def test_legacy_modes(spark):
     assets = spark.createDataFrame([("c1", "1", "2", "0xl", "k", "0xl", "0xd", 6.0, 6.0)], ASSETS)
     assert fast_volume(transfers, assets).collect()[0].amount is None
     assert fast_volume(transfers, assets, unknown_decimals_as_zero=True).collect()[0].amount == 40000000.0
+
+
+def test_latency_quantiles_count_values_without_holding_a_group(spark):
+    from bridgelens.plans.latency import GROUP, QUANTILES, exact_quantiles
+
+    kinds = ", ".join(f"{c} string" for c in GROUP)
+    rows = [("a", None, "1", "t", "2", "d", v % 7 * 10, None if v % 3 else -v) for v in range(40)]
+    rows += [("b", "o", "1", "t", "2", None, None, 5)]
+    df = spark.createDataFrame(rows, f"{kinds}, ttv long, ttr long")
+    got = {r.status: r for r in exact_quantiles(df, QUANTILES).collect()}
+    plain = df.groupBy("status").agg(*[_exact_quantile(m, p).cast("long").alias(f"{n}_{m}") for m in ("ttv", "ttr") for n, p in QUANTILES])
+    for r in plain.collect():
+        assert {c: got[r.status][c] for c in plain.columns} == r.asDict()
+    assert "percentile_disc" not in exact_quantiles(df, QUANTILES)._jdf.queryExecution().toString()
