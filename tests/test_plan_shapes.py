@@ -112,3 +112,9 @@ def test_single_reads_pick_current_rows_from_few_columns(spark, name, unread):
         plan = executed_plan(getattr(jobs, name)(spark, f"{data_dir()}/sf0.001")).split("+- == Initial Plan ==")[0]
     assert "update_time" in plan and unread not in plan
     assert len(re.findall(r"Scan parquet \[[^\]]*update_time", plan)) == 1
+
+
+def test_router_metrics_enrich_without_writing_whole_transfers(spark):
+    m = jobs.Models(spark, f"{data_dir()}/sf0.001")
+    assert "usd_amount" in m.enriched_once.columns
+    assert not {"current", "enriched"} & set(m.__dict__)
