@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.functions.amounts import UINT_PATTERN
-from bridgelens.operators.latest import latest_per_key
 from bridgelens.session import is_missing_path
 from bridgelens.sources.parts import merge_rows, read_parts
 from bridgelens.sources.tables import TRANSFERS
@@ -77,9 +76,10 @@ def sync_transfers(spark: SparkSession, changes: DataFrame, root: str, restart:
         return state["table"]
     version = state["version"] + 1
     order = [F.col("update_time").desc(), F.col("status").desc_nulls_last()]
-    newest = latest_per_key(new.select(*[f.name for f in TRANSFERS.fields]), ["transfer_id"], order)
+    # Dealt by key first, so that whole rows are ordered once and in small parts.
+    dealt = new.select(*[f.name for f in TRANSFERS.fields]).repartition("transfer_id")
     folder = f"{root}/v{version:06d}-{uuid.uuid4().hex}"
-    table, _ = merge_rows(newest, state["table"], ["transfer_id"], folder, call_date(), order, moving=True)
+    table, _ = merge_rows(dealt, state["table"], ["transfer_id"], folder, call_date(), order, moving=True)
     amount_rejects(new).write.parquet(f"{root}/quarantine/v{version:06d}-{uuid.uuid4().hex}")
     _write_state(spark, root, {"version": version, "cursor": int(top), "table": table})
     return table

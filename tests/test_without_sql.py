@@ -110,3 +110,28 @@ def test_funds_in_flight_return_to_zero(spark):
     # Sums of the same amounts in another order leave only rounding residue.
     assert all(abs(r.in_flight) <= 1e-9 * r._scale for r in last.collect())
     assert df.where(F.col("in_flight") < -1e-9 * F.col("_scale")).count() == 0
+
+
+def test_later_models_of_a_build_read_the_written_ones(spark):
+    import datetime as dt
+    from concurrent.futures import Future
+    from types import SimpleNamespace
+
+    from bridgelens.build import _table_models
+
+    m = jobs.Models(spark, f"{data_dir()}/sf0.001")
+    written = Future()
+    written.set_result(jobs.latency_daily(spark, f"{data_dir()}/sf0.001"))
+    later = SimpleNamespace(tables=m.tables, token_dim=m.token_dim, built={"latency_daily": written})  # no transfers
+    as_of = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc)
+    build = {name: build for name, build, _ in _table_models(as_of.date(), as_of)}["latency_labeled"]
+    assert build(later).count() == written.result().count() > 0
+
+
+def test_merge_into_a_new_table_keeps_one_row_per_key(spark, scratch):
+    from bridgelens.sources.parts import merge_rows, read_parts
+
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), (None, 1, "y"), (None, 3, None)], "k string, v int, p string")
+    table, names = merge_rows(rows, None, ["k"], f"{scratch}/new", F.col("p"), [F.col("v").desc()], moving=True)
+    assert names == {"y", "none"}  # the older row's part holds nothing
+    assert sorted((r.k or "", r.v) for r in read_parts(spark, table).collect()) == [("", 3), ("a", 2)]
