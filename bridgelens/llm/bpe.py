@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 # Characters of text encoded at once, and distinct runs remembered by a task.
 SLICE_CHARS = 6_000_000
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 def _byte_letters() -> list[str]:
@@ -170,29 +170,41 @@ class Memory:
         self.place: dict[str, int] = {}
         self.tokens, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after the other, and how many each has."""
-        runs = [_runs(t) if t else [] for t in texts]
+        runs, count = _runs(texts)
+        runs = runs.dictionary_encode()
+        own = runs.dictionary.to_pylist()
         if len(self.place) > REMEMBERED:
             self.clear()
-        new = list(dict.fromkeys(r for own in runs for r in own if r not in self.place))
+        new = [r for r in own if r not in self.place]
         if new:
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             tokens, sizes = self.encode(new)
             self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(sizes) - sizes])
             self.tokens, self.sizes = np.concatenate([self.tokens, tokens]), np.concatenate([self.sizes, sizes])
-        count = np.array([len(own) for own in runs], np.int64)
-        at = np.fromiter((self.place[r] for own in runs for r in own), np.int64, int(count.sum()))
+        at = np.fromiter((self.place[r] for r in own), np.int64, len(own))[runs.indices.to_numpy()]
         sizes = self.sizes[at]
         ends = np.append(0, np.cumsum(sizes))
         return gather(self.tokens, self.starts[at], sizes), np.diff(ends[np.append(0, np.cumsum(count))])
 
 
-def _runs(text: str) -> list[str]:
-    """Runs between white space; str.split also splits at four control characters."""
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return regex.findall(r"\S+", text)
-    return text.split()
+def _runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Runs between white space of all texts, and how many each text has.
+
+    A comma or full stop that ends one after a letter is a run of its own: so there
+    are far fewer different ones.
+    """
+    texts = pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([,.])(\s|$)", r"\1 \2\3")
+    if any(pc.any(pc.match_substring(texts, c)).as_py() for c in "\x1c\x1d\x1e\x1f"):
+        # Splitting would also cut at these four control characters.
+        lists = pa.array([regex.findall(r"\S+", t) for t in texts.to_pylist()], pa.list_(pa.string()))
+    else:
+        lists = pc.utf8_split_whitespace(texts)
+    runs = lists.flatten()
+    full = pc.not_equal(runs, "")  # white space at either end leaves an empty run
+    ends = np.append(0, np.cumsum(full.to_numpy(zero_copy_only=False)))
+    return runs.filter(full), np.diff(ends[np.append(0, np.cumsum(lists.value_lengths().to_numpy()))])
 
 
 @lru_cache(1)
@@ -232,7 +244,7 @@ def encode(documents: DataFrame, rules_path: str | None = None, id_col: str = "d
         for batch in batches:
             first = 0
             for texts in slices(batch.column(1)):
-                ids, sizes = memory.texts(texts.to_pylist())
+                ids, sizes = memory.texts(texts)
                 ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
                 ids = pa.array(ids)
                 decoded = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids)), " ")

@@ -3,9 +3,10 @@
 A file's rows are pages of whole documents.  A page's ids are cut into blocks that
 are coded each on their own and carry a checksum.  Within a block three models
 predict the next id: the id last seen after the same two ids, the one last seen
-after the same id, and how often ids near each other in the vocabulary came so far.  The first two get a share of
-the range as large as they were right of late, the third gets the rest.  All blocks
-of a page advance together, one id at a time, as the lanes of numpy arrays.
+after the same id, and how often each id comes in the page, which the page tells.
+The first two get a share of the range as large as they were right of late, the
+third gets the rest.  All blocks of a page advance together, one id at a time, as
+the lanes of numpy arrays.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,91 +26,82 @@ from bridgelens.llm.bpe import Memory, slices
 
 # Most ids in a block, and blocks coded together.
 BLOCK, LANES = 4096, 1024
-# Places in a block before which the counts of the third model are renewed.
-RENEWALS = (64, 192, 512, 1280, 2560)
-# A count's weight against the one chance that each id has from the start.
-SEEN = 16
-# Lanes whose ids are counted at once.
-COUNTED = 64
-# Binary digits of an id that the third model leaves open: neighbours in the
-# vocabulary are about as frequent, and counting them together keeps blocks small.
-OPEN = 3
+# The third model's shares of the range are counted in 2**SHARES parts.
+SHARES = 20
 BITS = np.uint64(24)
-_WORD, _LOW = np.uint64(32), np.uint64(2**32 - 1)
+# What tells apart runs that are encoded in one text, and how many are.
+MARK, JOINED = "\0", 1000
+_WORD, _LOW, _FIVE = np.uint64(32), np.uint64(2**32 - 1), np.uint64(5)
 _SLOTS_1, _SLOTS_2 = 1024, 2048
 
 PAGE = "part int, page int, doc_ids array<long>, sizes array<int>, blocks array<binary>, checks array<long>, vocabulary int"
 
 
+def count_shares(ids: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Each id's share of 2**SHARES parts; only ids that do not occur have none."""
+    counts = np.bincount(ids, minlength=vocabulary)
+    shares = (counts > 0) + counts * ((1 << SHARES) - np.count_nonzero(counts)) // len(ids)
+    shares[np.argmax(counts)] += (1 << SHARES) - shares.sum()
+    return shares
+
+
 class _Models:
-    """What coder and decoder both know before each id of every lane."""
+    """What coder and decoder both know before each id of every lane.
 
-    def __init__(self, lanes: int, vocabulary: int):
-        self.n, self.lane = (vocabulary >> OPEN) + 1, np.arange(lanes)
-        self.sums = np.zeros(lanes * self.n + 1, np.int32)
+    Ids are told by their places among those that the page uses.
+    """
+
+    def __init__(self, lanes: int, shares: np.ndarray):
+        self.starts = np.append(0, np.cumsum(shares, dtype=np.int64))
+        self.lane_1, self.lane_2 = np.arange(lanes) * _SLOTS_1, np.arange(lanes) * _SLOTS_2
         self.after_1 = np.full(lanes * _SLOTS_1, -1, np.int32)
         self.after_2 = np.full(lanes * _SLOTS_2, -1, np.int32)
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.right_1, self.right_2 = np.full(lanes, 4096), np.full(lanes, 4096)
-        self.renew(np.zeros((lanes, 0), np.int64))
-
-    def renew(self, ids: np.ndarray) -> None:
-        """Count the ids so far; ``sums`` has all lanes behind one another."""
-        lanes, seen = ids.shape
-        self.total = self.n + SEEN * seen
-        self.base = self.lane * self.total
-        for first in range(0, lanes, COUNTED):
-            part = ids[first : first + COUNTED] >> OPEN
-            counts = np.bincount((part + self.lane[: len(part), None] * self.n).ravel(), minlength=len(part) * self.n)
-            counts *= SEEN
-            counts += 1
-            np.cumsum(counts, out=counts)
-            counts += self.base[first]
-            self.sums[first * self.n + 1 : first * self.n + 1 + len(counts)] = counts
-        self.marks = self.sums[::64].copy()  # few enough to stay in a processor's cache
 
     def predict(self) -> None:
-        self.slot_1 = self.lane * _SLOTS_1 + (self.last * 40503 >> 4) % _SLOTS_1
-        self.slot_2 = self.lane * _SLOTS_2 + ((self.last * 40503 + self.before * 60493) >> 3) % _SLOTS_2
-        self.guess_1, self.guess_2 = self.after_1[self.slot_1], self.after_2[self.slot_2]
-        self.share_2 = np.where(self.guess_2 >= 0, (self.right_2 << 7) + 256, 0)
-        self.share_1 = np.where(self.guess_1 >= 0, (self.right_1 << 6) + 256, 0)
+        key = self.last * 40503
+        self.slot_1 = (key >> 4 & _SLOTS_1 - 1) + self.lane_1
+        self.slot_2 = (key + self.before * 60493 >> 3 & _SLOTS_2 - 1) + self.lane_2
+        self.guess_1, self.guess_2 = self.after_1.take(self.slot_1), self.after_2.take(self.slot_2)
+        self.share_2 = ((self.right_2 << 7) + 256) * (self.guess_2 >= 0)
+        self.share_1 = ((self.right_1 << 6) + 256) * (self.guess_1 >= 0)
         self.taken = self.share_1 + self.share_2
         self.rest = (1 << int(BITS)) - self.taken
 
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids' parts of the range."""
-        at = self.lane * self.n + (ids >> OPEN)
-        low = (self.sums[at] - self.base) * self.rest // self.total
-        width = (self.sums[at + 1] - self.base) * self.rest // self.total - low
-        own = ids & ((1 << OPEN) - 1)
-        part = width * own >> OPEN
-        first, second = ids == self.guess_2, ids == self.guess_1
-        start = np.where(first, 0, np.where(second, self.share_2, self.taken + low + part))
-        return start, np.where(first, self.share_2, np.where(second, self.share_1, (width * (own + 1) >> OPEN) - part))
-
-    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids whose parts of the range hold the values, and these parts' start and width."""
-        inside = np.maximum(value - self.taken, 0)
-        wanted = ((inside + 1) * self.total - 1) // self.rest + self.base
-        wanted = wanted.astype(np.int32)
-        at = (np.searchsorted(self.marks, wanted, "right") - 1) * 64
-        for step in (32, 16, 8, 4, 2, 1):
-            at += step * (self.sums.take(at + step, mode="clip") <= wanted)
-        low = (self.sums[at] - self.base) * self.rest // self.total
-        width = (self.sums[at + 1] - self.base) * self.rest // self.total - low
-        own = (((inside - low + 1) << OPEN) - 1) // width
-        ids, part = ((at - self.lane * self.n) << OPEN) + own, width * own >> OPEN
+        low = self.starts.take(ids) * self.rest >> SHARES
+        width = (self.starts.take(ids + 1) * self.rest >> SHARES) - low
+        return self._guessed(ids == self.guess_2, ids == self.guess_1, low, width)
+
+    def _guessed(self, first: np.ndarray, second: np.ndarray, low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        low += self.taken
+        for found, start, share in ((second, self.share_2, self.share_1), (first, 0, self.share_2)):
+            np.copyto(low, start, where=found)
+            np.copyto(width, share, where=found)
+        return low, width
+
+    def find(self, value: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids whose parts of the range hold the values, and these parts' start and width.
+
+        ``owners`` has the id of each of the third model's parts.
+        """
         first, second = value < self.share_2, value < self.taken
-        return (np.where(first, self.guess_2, np.where(second, self.guess_1, ids)),
-                np.where(first, 0, np.where(second, self.share_2, self.taken + low + part)),
-                np.where(first, self.share_2, np.where(second, self.share_1, (width * (own + 1) >> OPEN) - part)))
+        inside = np.maximum(value - self.taken, 0)
+        # Below 2**44, so that the quotient of floats is cut to the right integer.
+        ids = owners.take(((((inside + 1) << SHARES) - 1) / self.rest).astype(np.int64))
+        low = self.starts.take(ids) * self.rest >> SHARES
+        width = (self.starts.take(ids + 1) * self.rest >> SHARES) - low
+        np.copyto(ids, self.guess_1, where=second)
+        np.copyto(ids, self.guess_2, where=first)
+        return ids, *self._guessed(first, second, low, width)
 
     def learn(self, ids: np.ndarray) -> None:
         self.right_2 += (((ids == self.guess_2) << 16) - self.right_2) >> 5
         self.right_1 += (((ids == self.guess_1) << 16) - self.right_1) >> 5
         self.after_1[self.slot_1] = self.after_2[self.slot_2] = ids
-        self.before, self.last = self.last, ids
+        self.before, self.last = self.last, ids.astype(np.int64)
 
 
 def _narrow(low, width, start, part):
@@ -117,51 +110,48 @@ def _narrow(low, width, start, part):
     low, width = low + width * start.view(np.uint64), width * part.view(np.uint64)
     settled = (low ^ (low + width)) <= _LOW
     move = settled | (width <= _LOW)
-    width = np.where(move & ~settled, (~low + np.uint64(1)) & _LOW, width)
+    np.copyto(width, (~low + np.uint64(1)) & _LOW, where=move & ~settled)
     return low, width, move
 
 
-def pack(ids: np.ndarray, vocabulary: int) -> list[bytes]:
-    """Code the rows of a (lanes, length) array of ids."""
+def pack(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
+    """Code the rows of a (lanes, length) array of places of ids."""
     lanes, length = ids.shape
-    models, out = _Models(lanes, vocabulary), np.zeros((lanes, length + 3), np.uint32)
+    models, out = _Models(lanes, shares), np.zeros((lanes, length + 3), np.uint32)
     flat, at = out.reshape(-1), np.arange(lanes) * (length + 3)
     first, low, width = at.copy(), np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    columns = np.ascontiguousarray(ids.T)
-    for i in range(length):
-        if i in RENEWALS:
-            models.renew(ids[:, :i])
+    for own in np.ascontiguousarray(ids.T):
         models.predict()
-        own = columns[i].astype(np.int64)
         low, width, move = _narrow(low, width, *models.span(own))
         flat[at] = low >> _WORD
         at += move
-        low, width = np.where(move, low << _WORD, low), np.where(move, width << _WORD, width)
+        by = move.astype(np.uint64) << _FIVE
+        low, width = low << by, width << by
         models.learn(own)
     flat[at], flat[at + 1] = low >> _WORD, low & _LOW
     return [row[: n + 2].astype("<u4").tobytes() for row, n in zip(out, (at - first).tolist())]
 
 
-def unpack(blocks: list[bytes], length: int, vocabulary: int) -> np.ndarray:
-    """The (lanes, length) array of ids that ``pack`` coded."""
+def unpack(blocks: list[bytes], length: int, shares: np.ndarray) -> np.ndarray:
+    """The (lanes, length) array that ``pack`` coded."""
     lanes = len(blocks)
     sizes = np.array([len(b) // 4 for b in blocks])
-    words = np.append(np.frombuffer(b"".join(blocks), "<u4"), [0, 0]).astype(np.uint64)
+    words = np.append(np.frombuffer(b"".join(blocks), "<u4"), np.zeros(2, np.uint32))
     at = np.cumsum(sizes) - sizes
-    code, at = words[at] << _WORD | words[at + 1], at + 2
-    models, ids = _Models(lanes, vocabulary), np.zeros((length, lanes), np.int32)
+    code, at = words[at].astype(np.uint64) << _WORD | words[at + 1], at + 2
+    models, ids = _Models(lanes, shares), np.zeros((length, lanes), np.int32)
+    owners = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     for i in range(length):
-        if i in RENEWALS:
-            models.renew(ids[:i].T)
         models.predict()
         value = np.minimum((code - low) // (width >> BITS), np.uint64((1 << int(BITS)) - 1)).astype(np.int64)
-        found, start, part = models.find(value)
+        found, start, part = models.find(value, owners)
         ids[i] = found
         low, width, move = _narrow(low, width, start, part)
-        code = np.where(move, code << _WORD | words[np.minimum(at, len(words) - 1)], code)
+        by = move.astype(np.uint64) << _FIVE
+        code = code << by | words.take(at, mode="clip") * move
         at += move
-        low, width = np.where(move, low << _WORD, low), np.where(move, width << _WORD, width)
+        low, width = low << by, width << by
         models.learn(found)
     return ids.T
 
@@ -172,32 +162,45 @@ def block_size(total: int) -> int:
 
 
 def pack_page(ids: np.ndarray, vocabulary: int) -> tuple[list[bytes], list[int]]:
-    """Blocks and checksums of one run of ids."""
+    """Blocks and checksums of one run of ids; the last block tells the ids' shares."""
+    if not len(ids):
+        return [], []
     blocks, checks, size = [], [], block_size(len(ids))
+    shares = count_shares(ids, vocabulary)
+    used = np.flatnonzero(shares)
+    places = np.zeros(vocabulary, np.int32)
+    places[used] = np.arange(len(used))
     for first in range(0, len(ids), size * LANES):
         part = ids[first : first + size * LANES]
         lanes = -(-len(part) // size)
         length = min(size, len(part))
-        # The last block is filled up with zeros; the page's sizes tell its end.
-        full = np.zeros(lanes * length, np.int32)
+        # The last block is filled up with a used id; the page's sizes tell its end.
+        full = np.full(lanes * length, used[0], np.int32)
         full[: len(part)] = part
         full = full.reshape(lanes, length)
-        blocks += pack(full, vocabulary)
+        blocks += pack(places[full], shares[used])
         checks += [zlib.crc32(row.astype("<u4").tobytes()) for row in full]
-    return blocks, checks
+    told = zlib.compress(shares.astype("<u4").tobytes())
+    return [*blocks, told], [*checks, zlib.crc32(told)]
 
 
 def unpack_page(blocks: list[bytes], checks: list[int], total: int, vocabulary: int) -> np.ndarray:
     """The run of ids; raises ValueError if a block does not match its checksum."""
-    parts, size = [], block_size(total)
+    if not total:
+        return np.zeros(0, np.int32)
+    *blocks, told = blocks
+    if zlib.crc32(told) != checks[-1]:
+        raise ValueError("the last block of a page is damaged")
+    shares = np.frombuffer(zlib.decompress(told), "<u4", vocabulary).astype(np.int64)
+    used, parts, size = np.flatnonzero(shares).astype(np.int32), [], block_size(total)
     for first in range(0, len(blocks), LANES):
         left = total - first * size
-        rows = unpack(blocks[first : first + LANES], min(size, left), vocabulary)
+        rows = used[unpack(blocks[first : first + LANES], min(size, left), shares[used])]
         for i, row in enumerate(rows):
             if zlib.crc32(row.astype("<u4").tobytes()) != checks[first + i]:
                 raise ValueError(f"block {first + i} of a page is damaged")
         parts.append(rows.ravel()[:left])
-    return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+    return np.concatenate(parts)
 
 
 @lru_cache(1)
@@ -210,10 +213,21 @@ def _library_memory(rules: str) -> tuple[Memory, int]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    def ids(texts: list[str]) -> list[list[int]]:
+        return [x.ids for first in range(0, len(texts), 10_000) for x in tokenizer.encode_batch_fast(texts[first : first + 10_000], add_special_tokens=False)]
+
+    mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+
     def encode(runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for first in range(0, len(runs), 10_000) for x in tokenizer.encode_batch_fast(runs[first : first + 10_000], add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], np.int64)
-        return np.fromiter((i for x in found for i in x), np.int32, int(sizes.sum())), sizes
+        # Many runs in one text, each with a mark behind it, take half the time.
+        joined = [f" {MARK} ".join([*runs[first : first + JOINED], ""]) for first in range(0, len(runs), JOINED)]
+        found = np.fromiter(chain.from_iterable(ids(joined)), np.int32)
+        ends = np.flatnonzero(found == mark[0]) if len(mark) == 1 else []
+        if len(ends) == len(runs):
+            return np.delete(found, ends), np.diff(ends, prepend=-1) - 1
+        # A run holds the mark, or the tokenizer has no token of its own for it.
+        found = ids(runs)
+        return np.fromiter(chain.from_iterable(found), np.int32), np.array([len(x) for x in found], np.int64)
 
     return Memory(encode), tokenizer.get_vocab_size(with_added_tokens=True)
 
@@ -221,8 +235,8 @@ def _library_memory(rules: str) -> tuple[Memory, int]:
 def write_token_files(documents: DataFrame, path: str, rules_path: str | None = None, end_id: int = 1, partitions: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode whole texts and write their ids, in ascending order of document id.
 
-    The tokenizer must not join words over white space.  ``end_id`` follows each
-    document.  NULL and empty texts hold only that; NULL ids come first; rows that
+    The tokenizer must not join words over white space, nor letters and a comma or full
+    stop that ends the word.  ``end_id`` follows each document.  NULL and empty texts hold only that; NULL ids come first; rows that
     repeat an id lie next to each other, ordered by text.
     """
     with open(rules_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
@@ -240,7 +254,7 @@ def write_token_files(documents: DataFrame, path: str, rules_path: str | None =
         for batch in batches:
             first, part = 0, batch.column(2)[0].as_py() if batch.num_rows else part
             for texts in slices(batch.column(1)):
-                found, own = memory.texts(texts.to_pylist())
+                found, own = memory.texts(texts)
                 for doc, tokens in zip(batch.column(0).slice(first, len(texts)).to_pylist(), np.split(found, np.cumsum(own)[:-1])):
                     if held and held + len(tokens) >= BLOCK * LANES:
                         yield rows()

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,6 +209,33 @@ def test_damaged_blocks_are_noticed():
         token_files.unpack_page([blocks[0][:40] + b"\0\0\0\0" + blocks[0][44:], *blocks[1:]], checks, 5000, 49408)
 
 
+def test_pages_take_little_more_than_the_entropy_of_their_ids():
+    ids = (np.random.default_rng(1).integers(0, 512, 200_000) * 90).astype(np.int32)
+    blocks, checks = token_files.pack_page(ids, 49408)
+    assert 8 * sum(map(len, blocks)) < 9.5 * len(ids)  # 9 bits each
+    assert (token_files.unpack_page(blocks, checks, len(ids), 49408) == ids).all()
+
+
+def test_damaged_shares_are_noticed():
+    blocks, checks = token_files.pack_page(np.arange(5000) % 700, 49408)
+    with pytest.raises(ValueError):
+        token_files.unpack_page([*blocks[:-1], blocks[-1][:-1] + b"?"], checks, 5000, 49408)
+
+
+def test_remembered_runs_encode_as_whole_texts_do():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        rules = file.read()
+    # Made up for the test: final marks, control characters, names of special tokens.
+    texts = ["One, two. Three,four ...", "a\0b \0 c", "q \x1c!\x1d! z", None, "  lead  trail \n", "\u0130, x\u0301. I\u0307.", "a<|endoftext|>b, <|endoftext|>."]
+    expected = [Tokenizer.from_str(rules).encode(t or "", add_special_tokens=False).ids for t in texts]
+    memory, _ = token_files._library_memory(rules)
+    for part in (slice(0, 1), slice(1, None), slice(0, None)):
+        ids, sizes = memory.texts(pa.array(texts[part], pa.string()))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected[part]
+
+
 def test_personal_data_is_found_and_masked(spark):
     # The addresses and numbers are made up for the test.
     text = "a b.c@mail.example.com x 10.0.0.255 y 4111 1111 1111 1111 z +1 (555) 010-9999 q 1.2.3.400 4111111111111112"
