@@ -24,8 +24,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.llm.tables import frugal
+
 # Characters of text encoded at once, and distinct runs remembered by a task.
-SLICE_CHARS = 6_000_000
+SLICE_CHARS = 1_500_000
 REMEMBERED = 300_000
 
 
@@ -253,4 +255,4 @@ def encode(documents: DataFrame, rules_path: str | None = None, id_col: str = "d
         memory.clear()  # the worker lives on after the task, beside other jobs
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, "id long, token_ids array<int>, decoded string").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(frugal(run), "id long, token_ids array<int>, decoded string").withColumnRenamed("id", id_col)

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.llm.tables import keep_texts
+from bridgelens.llm.tables import frugal, keep_texts
 from bridgelens.llm.wordhash import mix, text_slices, word_hashes
 
 # Words of a run that are compared at most.
@@ -141,7 +141,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edits: float = 0.
                 out = [(batch.column(0)[row].as_py(), ids[item], *found) for row, item, *found in _found(batch.column(1), index.value, max_edits)]
                 yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (zip(*out) if out else [[]] * 4)], ["doc", "item", "edits", "first_word"])
 
-        parts.append(texts.mapInArrow(run, "doc long, item long, edits long, first_word long"))
+        parts.append(texts.mapInArrow(frugal(run), "doc long, item long, edits long, first_word long"))
     found = reduce(DataFrame.unionByName, parts)
     return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "edits", "first_word")
 

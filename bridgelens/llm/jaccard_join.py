@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgelens.llm.tables import components, written
+from bridgelens.llm.tables import components, frugal, written
 from bridgelens.llm.wordhash import mix, shingle_sets
 
 # Ratio between the largest and smallest set size that share one segmentation.
@@ -184,7 +184,7 @@ def compare(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFra
     first = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-    found = both.mapInArrow(_compare(k), ", ".join(map(" ".join, COMPARED)))
+    found = both.mapInArrow(frugal(_compare(k)), ", ".join(map(" ".join, COMPARED)))
     return found.withColumn("linked", F.expr(f"100L * (n_a - n_more) >= {percent}L * (n_b + n_more)"))
 
 
@@ -199,7 +199,7 @@ def similar_groups(documents: DataFrame, k: int = 5, percent: int = 80, id_col:
     another row has that text, else NULL.  Repeated rows fall into one group.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    index = written(texts.mapInArrow(_index(k, percent), ", ".join(map(" ".join, INDEX))), "shingle_index")
+    index = written(texts.mapInArrow(frugal(_index(k, percent)), ", ".join(map(" ".join, INDEX))), "shingle_index")
     # Equal sets are one node, named by the smallest id; the rank limit drops
     # copies before the shuffle.
     first = F.row_number().over(Window.partitionBy("set_a", "set_b").orderBy("id"))

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.llm.tables import bounded_sample, rewrite_texts
+from bridgelens.llm.tables import bounded_sample, frugal, rewrite_texts
 
 KINDS = ("email", "ip", "card", "phone")
 # Labelled documents to learn from; characters read around each labelled span.
@@ -319,4 +319,4 @@ def annotate(documents: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["id", "base", "spans"])
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, f"id long, base {SPANS}, spans {SPANS}").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(frugal(run), f"id long, base {SPANS}, spans {SPANS}").withColumnRenamed("id", id_col)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,24 @@ from pyspark.sql import functions as F
 from bridgelens.session import run_folder
 
 
+def frugal(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same function of batches, which leaves no freed memory with Arrow.
+
+    Arrow keeps what it frees for later use.  A Python worker outlives its task, so this
+    would add up with the memory of the jobs after it.
+    """
+
+    @wraps(run)
+    def spared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in run(batches):
+            yield batch
+            batch = None
+            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+
+    return spared
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
@@ -80,7 +99,7 @@ def rewrite_texts(rows: DataFrame, change: Callable[[list[str | None]], list[str
             new = pa.array(change(batch.column(at).to_pylist()), batch.column(at).type)
             yield pa.RecordBatch.from_arrays([new if i == at else c for i, c in enumerate(batch.columns)], batch.schema.names)
 
-    return rows.mapInArrow(run, rows.schema)
+    return rows.mapInArrow(frugal(run), rows.schema)
 
 
 def keep_texts(rows: DataFrame, keep: Callable[[pa.Array], list[bool]], text_col: str) -> DataFrame:
@@ -91,4 +110,4 @@ def keep_texts(rows: DataFrame, keep: Callable[[pa.Array], list[bool]], text_col
         for batch in batches:
             yield batch.filter(pa.array(keep(batch.column(at)), pa.bool_()))
 
-    return rows.mapInArrow(run, rows.schema)
+    return rows.mapInArrow(frugal(run), rows.schema)

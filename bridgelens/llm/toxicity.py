@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.llm.bpe import slices
-from bridgelens.llm.tables import bounded_sample
+from bridgelens.llm.tables import bounded_sample, frugal
 
-# Labelled documents of each class to learn from, distinct words counted at once, and
-# letters of text scored at once.
-SAMPLE_DOCS, REMEMBERED, SLICE_CHARS = 1_600, 100_000, 2_000_000
+# Labelled documents of each class to learn from, distinct words remembered and taken
+# apart at once, and letters of text scored at once.
+SAMPLE_DOCS, REMEMBERED, TAKEN_APART, SLICE_CHARS = 1_600, 100_000, 10_000, 2_000_000
 # Size of the table that tells which letter groups may have a weight.
 TABLE_BITS = 20
 # Letters up to here are counted for the letter model: those that marks and digits can
@@ -265,20 +266,24 @@ def fit(texts: list[str], toxic: list[int], letters: LetterModel) -> Model:
 
 
 def triples(words: dict[str, int]) -> Iterator[tuple[str, int]]:
-    """Each three letters in a row in Latin words, and how often the words hold them."""
-    own = [(word, times) for run, times in words.items() if (word := run.strip(".,").lower()).isalpha()]
-    if not own:
-        return
-    codes = letter_codes("".join([f"  {word} " for word, _ in own])).astype(np.int64)
-    sizes = np.array([len(word) + 3 for word, _ in own])
-    first = np.cumsum(sizes) - sizes
-    times = np.where(np.maximum.reduceat(codes, first) <= ord(LATIN), [times for _, times in own], 0)
-    times = np.repeat(times, sizes)
-    times[first[1:] - 1] = times[first[1:] - 2] = 0  # these would reach into the next word
-    kinds, place = np.unique((codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])[times[:-2] > 0], return_inverse=True)
-    total = np.bincount(place, times[:-2][times[:-2] > 0], len(kinds))
-    for kind, often in zip(kinds.tolist(), total.tolist()):
-        yield chr(kind >> 42) + chr(kind >> 21 & 0x1FFFFF) + chr(kind & 0x1FFFFF), int(often)
+    """Each three letters in a row in Latin words, and how often the words hold them.
+
+    Words are taken apart some at a time, so the same letters may come again.
+    """
+    for some in batched(words.items(), TAKEN_APART):
+        own = [(word, times) for run, times in some if (word := run.strip(".,").lower()).isalpha()]
+        if not own:
+            continue
+        codes = letter_codes("".join([f"  {word} " for word, _ in own])).astype(np.int64)
+        sizes = np.array([len(word) + 3 for word, _ in own])
+        first = np.cumsum(sizes) - sizes
+        times = np.where(np.maximum.reduceat(codes, first) <= ord(LATIN), [times for _, times in own], 0)
+        times = np.repeat(times, sizes)
+        times[first[1:] - 1] = times[first[1:] - 2] = 0  # these would reach into the next word
+        kinds, place = np.unique((codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])[times[:-2] > 0], return_inverse=True)
+        total = np.bincount(place, times[:-2][times[:-2] > 0], len(kinds))
+        for kind, often in zip(kinds.tolist(), total.tolist()):
+            yield chr(kind >> 42) + chr(kind >> 21 & 0x1FFFFF) + chr(kind & 0x1FFFFF), int(often)
 
 
 def letter_triples(documents: DataFrame, text_col: str = "text") -> dict[str, int]:
@@ -304,7 +309,7 @@ def letter_triples(documents: DataFrame, text_col: str = "text") -> dict[str, in
         count()
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["letters", "times"])
 
-    rows = documents.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "letters string, times long")
+    rows = documents.select(F.col(text_col).cast("string").alias("text")).mapInArrow(frugal(run), "letters string, times long")
     return {r.letters: r.times for r in rows.groupBy("letters").agg(F.sum("times").alias("times")).collect()}
 
 
@@ -343,7 +348,7 @@ def score(documents: DataFrame, model: Model, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.scores(batch.column(1)))], ["id", "score"])
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = texts.mapInArrow(run, "id long, score double")
+    found = texts.mapInArrow(frugal(run), "id long, score double")
     return found.select(F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -358,4 +363,4 @@ def reject(documents: DataFrame, model: Model, text_col: str = "text") -> DataFr
         for batch in batches:
             yield batch.filter(pa.array(shared.value.scores(batch.column(at)) < 0.5))
 
-    return documents.mapInArrow(run, documents.schema)
+    return documents.mapInArrow(frugal(run), documents.schema)

@@ -2,6 +2,8 @@
 
 import os
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -308,3 +310,32 @@ def test_words_are_weighed_alike_together_and_alone():
     words = {"grumblehead", "Grumble,", "ill", "ILL.", "illness", "ab", "gr0mblehead", "heaaad", "ahead", "ΣΣΣ", "İab", "x", "...", "7"}
     assert model.weighted(words) == {w: model.weight(w) for w in words if model.weight(w) > 0}
     assert model.weight("ill") == 1.5 and model.weight("ahead") == 0
+
+
+def test_letters_of_many_words_are_counted_in_little_memory():
+    rng = random.Random(1)
+    words = {"".join(rng.choices("abcdefghij", k=9)): 1 for _ in range(100_000)}
+    tracemalloc.start()
+    found = Counter()
+    for letters, times in toxicity.triples(words):
+        found[letters] += times
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == Counter(padded[i : i + 3] for padded in (f"  {w} " for w in words) for i in range(len(padded) - 2))
+    assert peak < 20_000_000
+
+
+def test_freed_memory_does_not_stay_with_arrow(monkeypatch):
+    from bridgelens.llm import tables
+
+    class Pool:
+        released = 0
+
+        def release_unused(self):
+            self.released += 1
+
+    pool = Pool()
+    monkeypatch.setattr(tables.pa, "default_memory_pool", lambda: pool)
+    batches = [pa.RecordBatch.from_pydict({"a": [i]}) for i in range(3)]
+    assert list(tables.frugal(lambda found: (b for b in found))(iter(batches))) == batches
+    assert pool.released == 4
