@@ -162,7 +162,10 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 
 
 class Memory:
-    """Token ids of the runs met so far, kept in one array."""
+    """Token ids of the runs met so far, kept in one array.
+
+    When it is full, runs that were met only once are forgotten.
+    """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
@@ -171,6 +174,17 @@ class Memory:
     def clear(self) -> None:
         self.place: dict[str, int] = {}
         self.tokens, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.met = np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep the runs met again since the last time, if they leave room for new ones."""
+        kept = np.flatnonzero(self.met > 1)
+        if len(kept) > REMEMBERED // 2:
+            return self.clear()
+        names = list(self.place)
+        self.place = {names[i]: at for at, i in enumerate(kept.tolist())}
+        self.tokens, self.sizes = gather(self.tokens, self.starts[kept], self.sizes[kept]), self.sizes[kept]
+        self.starts, self.met = np.cumsum(self.sizes) - self.sizes, np.zeros(len(kept), np.int64)
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after the other, and how many each has."""
@@ -178,14 +192,17 @@ class Memory:
         runs = runs.dictionary_encode()
         own = runs.dictionary.to_pylist()
         if len(self.place) > REMEMBERED:
-            self.clear()
+            self.forget()
         new = [r for r in own if r not in self.place]
         if new:
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
             tokens, sizes = self.encode(new)
             self.starts = np.concatenate([self.starts, len(self.tokens) + np.cumsum(sizes) - sizes])
             self.tokens, self.sizes = np.concatenate([self.tokens, tokens]), np.concatenate([self.sizes, sizes])
-        at = np.fromiter((self.place[r] for r in own), np.int64, len(own))[runs.indices.to_numpy()]
+            self.met = np.concatenate([self.met, np.zeros(len(new), np.int64)])
+        places, indices = np.fromiter((self.place[r] for r in own), np.int64, len(own)), runs.indices.to_numpy()
+        self.met[places] += np.bincount(indices, minlength=len(own))
+        at = places[indices]
         sizes = self.sizes[at]
         ends = np.append(0, np.cumsum(sizes))
         return gather(self.tokens, self.starts[at], sizes), np.diff(ends[np.append(0, np.cumsum(count))])

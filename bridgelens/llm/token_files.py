@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bridgelens.llm.bpe import Memory, slices
+from bridgelens.llm.tables import frugal
 
 # Most ids in a block, and blocks coded together.
 BLOCK, LANES = 4096, 1024
@@ -269,7 +270,7 @@ def write_token_files(documents: DataFrame, path: str, rules_path: str | None =
 
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     texts = texts.repartitionByRange(*([partitions] if partitions else []), "id").sortWithinPartitions("id", "text")
-    texts.withColumn("part", F.spark_partition_id()).mapInArrow(run, PAGE).write.parquet(path)
+    texts.withColumn("part", F.spark_partition_id()).mapInArrow(frugal(run), PAGE).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
@@ -295,7 +296,7 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                 columns = [pa.array(row["doc_ids"], pa.int64()), pa.array([row["part"]] * len(tokens), pa.int32()), pa.array([row["page"]] * len(tokens), pa.int32()), pa.array(ends[:-1]), tokens]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "part", "page", "inside", "token_ids"])
 
-    found = pages.mapInArrow(run, "id long, part int, page int, inside long, token_ids array<int>")
+    found = pages.mapInArrow(frugal(run), "id long, part int, page int, inside long, token_ids array<int>")
     return found.join(F.broadcast(starts), ["part", "page"]).select(F.col("id").alias(id_col), (F.col("start") + F.col("inside")).alias("start"), "token_ids")
 
 
@@ -313,4 +314,4 @@ def checksums(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(ends).astype(np.int64)), pa.array(marks, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"])
 
     rows = found.select(F.col(id_col).alias("id"), "start", "token_ids")
-    return rows.mapInArrow(run, "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(frugal(run), "id long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("id", id_col)

@@ -339,3 +339,19 @@ def test_freed_memory_does_not_stay_with_arrow(monkeypatch):
     batches = [pa.RecordBatch.from_pydict({"a": [i]}) for i in range(3)]
     assert list(tables.frugal(lambda found: (b for b in found))(iter(batches))) == batches
     assert pool.released == 4
+
+
+def test_frequent_words_are_encoded_once_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 100)
+    encoded = Counter()
+
+    def encode(runs):
+        encoded.update(runs)
+        return np.array([int(r[1:]) for r in runs], np.int32), np.ones(len(runs), np.int64)
+
+    memory = bpe.Memory(encode)
+    for first in range(1000, 3000, 50):
+        words = [f"w{i}" for i in [*range(20), *range(first, first + 50), *range(20)]]
+        ids, sizes = memory.texts(pa.array([" ".join(words), None]))
+        assert ids.tolist() == [int(w[1:]) for w in words] and sizes.tolist() == [len(words), 0]
+    assert set(encoded.values()) == {1} and len(memory.place) <= 150
